@@ -1,0 +1,9 @@
+"""DuckDB statements that state what several jobs return, used to test them.
+
+Each statement reads the input tables as views named after them
+(``bar_loads``, ``watchlists`` ...), with every job's default parameters.
+"""
+
+from __future__ import annotations
+
+ALL: dict[str, str] = {}
