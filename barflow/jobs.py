@@ -549,3 +549,123 @@ def watchlist_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def commentary_requests(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """One language-model request per watchlist digest."""
     return reports.commentary_requests(watchlist_digests(spark, data_dir), as_of)
+
+
+# Refresh, storage and streams ------------------------------------------------------------
+
+
+def _work_root(spark: SparkSession, job: str, raw: DataFrame) -> str:
+    """A folder of this job for this input under the session's shared folder."""
+    from barflow.plans.refresh import input_fingerprint
+    from barflow.session import shared_dir
+
+    return f"{shared_dir(spark).rstrip('/')}/barflow/{job}/{input_fingerprint(raw)}"
+
+
+def _params(as_of, benchmark, risk_free, universe):
+    from barflow.config import RefreshParams
+
+    return RefreshParams(as_of, benchmark, risk_free, tuple(universe) if universe else None)
+
+
+def daily_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: _dt.date = config.DEFAULT_AS_OF,
+    benchmark: str = config.DEFAULT_BENCHMARK,
+    risk_free: float = config.DEFAULT_RISK_FREE,
+    universe: Sequence[str] | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """Publish the seven tables and report each one's row count.
+
+    ``root`` is where the tables are published; by default a folder of this
+    input under the session's shared folder (``spark.checkpoint.dir``).
+    """
+    from barflow.plans import refresh
+
+    raw = src.read_bar_loads(spark, data_dir)
+    root = root or _work_root(spark, "refresh", raw)
+    return refresh.refresh(spark, raw, root, _params(as_of, benchmark, risk_free, universe))
+
+
+def refresh_restart(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: _dt.date = config.DEFAULT_AS_OF,
+    benchmark: str = config.DEFAULT_BENCHMARK,
+    risk_free: float = config.DEFAULT_RISK_FREE,
+    universe: Sequence[str] | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """Resume the refresh published under ``root``, then check that running it again changes nothing.
+
+    Whatever an earlier, stopped run left behind is completed; the second
+    run must find every table published and report the same counts.
+    """
+    from barflow.plans import publish, refresh
+
+    raw = src.read_bar_loads(spark, data_dir)
+    root = root or _work_root(spark, "refresh", raw)
+    params = _params(as_of, benchmark, risk_free, universe)
+    first = sorted(refresh.refresh(spark, raw, root, params).collect())
+    entries = publish.catalog(spark, root).count()
+    second = refresh.refresh(spark, raw, root, params)
+    if sorted(second.collect()) != first or publish.catalog(spark, root).count() != entries:
+        raise RuntimeError("rerunning the refresh with unchanged input changed the published tables")
+    return second
+
+
+def export_bars_csv(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: _dt.date = config.DEFAULT_AS_OF
+) -> DataFrame:
+    """Write the lookback bars as CSV with a header and return the rows read back.
+
+    Each export is a new version under ``target``; readers take the latest
+    (:func:`barflow.sources.csv_files.read_bars_csv`).
+    """
+    from barflow.sources import csv_files
+
+    prices = _prices(spark, data_dir, as_of)
+    target = target or _work_root(spark, "export", src.read_bar_loads(spark, data_dir))
+    csv_files.write_bars_csv(prices, target)
+    return csv_files.read_bars_csv(spark, target).orderBy("ticker", "date")
+
+
+def merge_bar_loads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge every load not merged yet into the stored bars table and return the table."""
+    from barflow.plans import merge
+
+    raw = src.read_bar_loads(spark, data_dir)
+    root = root or _work_root(spark, "merge", raw)
+    merge.merge_loads(spark, raw, root)
+    return merge.stored_bars(spark, root)
+
+
+def _stream(spark: SparkSession, data_dir: str, root: str | None, name: str) -> DataFrame:
+    from barflow.streaming import bars as stream
+
+    root = root or _work_root(spark, "stream", src.read_bar_loads(spark, data_dir))
+    stream.run_until_caught_up(spark, data_dir, root, files="bar_loads.parquet")
+    return stream.current(spark, root, name)
+
+
+def stream_bar_loads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the raw deliveries into the stored bars table and return it once caught up."""
+    from barflow.streaming import bars as stream
+
+    return _stream(spark, data_dir, root, stream.STORED)
+
+
+def stream_daily_returns(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Daily returns maintained by the delivery stream, over the whole stored history."""
+    from barflow.streaming import bars as stream
+
+    return _stream(spark, data_dir, root, stream.RETURNS)
+
+
+def stream_latest_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The summary scorecard maintained by the delivery stream."""
+    from barflow.streaming import bars as stream
+
+    return _stream(spark, data_dir, root, stream.SUMMARY)
