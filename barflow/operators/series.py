@@ -108,9 +108,26 @@ def moving_average(n: int, keys: Sequence[str] = KEYS, x: str = "close") -> Colu
 
 
 def with_moving_averages(
-    df: DataFrame, windows: Sequence[int] = config.SMA_WINDOWS, keys: Sequence[str] = KEYS
+    df: DataFrame, windows: Sequence[int] = config.SMA_WINDOWS, keys: Sequence[str] = KEYS, x: str = "close"
 ) -> DataFrame:
-    return df.withColumns({f"ma_{n}": moving_average(n, keys) for n in windows})
+    """Simple moving averages of ``x`` over each window, NULL until the window is full.
+
+    A sliding frame is re-aggregated row by row, which costs window-length
+    work per bar.  Long windows instead take the difference of one running
+    sum and its value ``n`` bars earlier: one pass whatever the windows.
+    The running sum stays within a few ulps of the exact sum for series of
+    daily bars, far below the precision of a price.  ``x`` must have no
+    NULLs (clean bars always have a close).
+    """
+    w = series_window(keys)
+    df = df.withColumns(
+        {"_ma_sum": F.sum(x).over(running(keys)), "_ma_n": F.row_number().over(w)}
+    )
+    averages = {}
+    for n in windows:
+        before = F.coalesce(F.lag("_ma_sum", n).over(w), F.lit(0.0))
+        averages[f"ma_{n}"] = F.when(F.col("_ma_n") >= n, (F.col("_ma_sum") - before) / F.lit(float(n)))
+    return df.withColumns(averages).drop("_ma_sum", "_ma_n")
 
 
 def with_bollinger(

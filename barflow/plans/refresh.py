@@ -48,15 +48,25 @@ def assert_unique_bars(bars: DataFrame) -> None:
 def refresh(spark: SparkSession, raw: DataFrame, root: str, params: RefreshParams = RefreshParams()) -> DataFrame:
     """Build and publish the seven tables under ``root``; return (table_name, row_count)."""
     version = f"{params.tag()}-{input_fingerprint(raw)}"
+    # One read of the catalog tells which tables this version already has.
+    done = {
+        r["name"]: int(r["row_count"])
+        for r in publish.catalog(spark, root)
+        .where(F.col("version") == version)
+        .orderBy(F.col("published_at").desc())
+        .collect()
+    }
 
-    if publish.entry(spark, root, "prices", version) is None:
+    if "prices" not in done:
         prices = tables.prices_table(raw, params.as_of)
         assert_unique_bars(prices)
-        publish.publish(prices, root, "prices", version)
+        done["prices"] = publish.publish(prices, root, "prices", version)
     prices = publish.read_published(spark, root, "prices", version)
 
-    if publish.entry(spark, root, "enriched_bars", version) is None:
-        publish.publish(tables.enriched_stocks(prices, params.benchmark), root, "enriched_bars", version)
+    if "enriched_bars" not in done:
+        done["enriched_bars"] = publish.publish(
+            tables.enriched_stocks(prices, params.benchmark), root, "enriched_bars", version
+        )
     enriched = publish.read_published(spark, root, "enriched_bars", version)
 
     builders = {
@@ -69,12 +79,11 @@ def refresh(spark: SparkSession, raw: DataFrame, root: str, params: RefreshParam
         ),
         "anomalies": lambda: tables.anomalies_table(prices, params.benchmark, enriched=enriched),
     }
-    counts = {"prices": publish.entry(spark, root, "prices", version)["row_count"]}
     for name, build in builders.items():
-        found = publish.entry(spark, root, name, version)
-        counts[name] = int(found["row_count"]) if found is not None else publish.publish(build(), root, name, version)
+        if name not in done:
+            done[name] = publish.publish(build(), root, name, version)
     return spark.createDataFrame(
-        [(name, int(counts[name])) for name in TABLE_NAMES], "table_name string, row_count bigint"
+        [(name, done[name]) for name in TABLE_NAMES], "table_name string, row_count bigint"
     )
 
 
