@@ -82,7 +82,7 @@ def upsert_batch(
             table = fresh
         else:
             kept = publish.read_published(spark, root, name, str(prev)).join(touched, "ticker", "left_anti")
-            table = kept.unionByName(fresh)
+            table = kept.select(*fresh.columns).unionByName(fresh)
         publish.publish_once(table, root, name, version)
 
 
