@@ -275,6 +275,14 @@ def latest_indicators(spark: SparkSession, data_dir: str, benchmark: str = confi
     )
 
 
+def rolling_beta(
+    spark: SparkSession, data_dir: str, window: int = 60, benchmark: str = config.DEFAULT_BENCHMARK
+) -> DataFrame:
+    """Rolling beta of each stock's daily returns against the benchmark's."""
+    returns = tables.returns_table(_prices(spark, data_dir), benchmark)
+    return metrics.rolling_beta(returns, window)
+
+
 def benchmark_coverage(spark: SparkSession, data_dir: str, benchmark: str = config.DEFAULT_BENCHMARK) -> DataFrame:
     """Per stock, the sessions on which the benchmark has no bar."""
     return metrics.benchmark_coverage(_prices(spark, data_dir), benchmark)
