@@ -11,7 +11,7 @@ arrives with every load) never gathers in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.functions.numeric import nan_to_null, ratio_minus_one, whole_number
@@ -72,48 +72,32 @@ def rejected_bar_rows(raw: DataFrame) -> DataFrame:
     included); ``superseded`` for a row of another load.  Output rows plus
     clean rows equal the raw row count.
 
-    The kept row of each key is joined back by key (a shuffle join that AQE
-    can split when one key is hot).  Copies of the kept row are counted with
-    an aggregate rather than numbered, so no key is sorted as one group.
+    Exact copies are first counted by an aggregate (combined map-side, so a
+    key delivered by every load never travels as one group of rows); the
+    kept row is the largest distinct row of its key among those with a
+    close, and each distinct row is emitted as many times as it occurred,
+    once less for the kept one.
     """
-    winners = current_rows(raw).select(
-        *KEY, F.struct(*[F.col(c) for c in PICK_ORDER]).alias("kept")
-    )
-    row = F.struct(*[F.col(f"r.{c}") for c in PICK_ORDER])
-    joined = raw.alias("r").join(winners.alias("k"), on=list(KEY), how="left").select(
-        "r.*", F.col("k.kept").alias("kept"), row.eqNullSafe(F.col("k.kept")).alias("is_kept_copy")
+    whole = F.struct(*[F.col(c) for c in PICK_ORDER])
+    distinct_rows = raw.groupBy(*KEY, whole.alias("row")).agg(F.count(F.lit(1)).alias("copies"))
+    valid = F.col("row.close").isNotNull() & ~F.isnan("row.close")
+    kept = F.max(F.when(valid, F.col("row"))).over(Window.partitionBy(*KEY))
+    flagged = distinct_rows.withColumn("kept", kept)
+    is_kept = valid & (F.col("row") == F.col("kept"))
+    reason = (
+        F.when(~valid, F.lit("missing_close"))
+        .when(F.col("row.load_id") == F.col("kept.load_id"), F.lit("duplicate"))
+        .otherwise(F.lit("superseded"))
     )
-    out_cols = [
-        "load_id",
-        "loaded_at",
+    emitted = F.col("copies") - F.when(is_kept, F.lit(1)).otherwise(F.lit(0))
+    return flagged.where(emitted > 0).select(
+        F.col("row.load_id").alias("load_id"),
+        F.col("row.loaded_at").alias("loaded_at"),
         "date",
         "ticker",
-        nan_to_null("close").alias("close"),
-    ]
-    others = joined.where(~F.col("is_kept_copy")).select(
-        *out_cols,
-        F.when(~has_close(), F.lit("missing_close"))
-        .when(F.col("load_id") == F.col("kept.load_id"), F.lit("duplicate"))
-        .otherwise(F.lit("superseded"))
-        .alias("reason"),
-    )
-    extra_copies = (
-        joined.where(F.col("is_kept_copy"))
-        .groupBy("load_id", "loaded_at", "date", "ticker", "close")
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
-        .select(
-            "load_id",
-            "loaded_at",
-            "date",
-            "ticker",
-            "close",
-            F.explode(F.array_repeat(F.lit("duplicate"), (F.col("copies") - 1).cast("int"))).alias(
-                "reason"
-            ),
-        )
+        nan_to_null("row.close").alias("close"),
+        F.explode(F.array_repeat(reason, emitted.cast("int"))).alias("reason"),
     )
-    return others.unionByName(extra_copies)
 
 
 def load_duplicate_keys(raw: DataFrame) -> DataFrame:

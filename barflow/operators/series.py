@@ -147,3 +147,25 @@ def with_bollinger(
         .withColumn("bb_lower", F.col("bb_mid") - F.lit(float(width)) * F.col("_bb_sd"))
         .drop("_bb_sd")
     )
+
+
+def select_tickers(df: DataFrame, tickers: Sequence[str] | None = None, exclude: Sequence[str] | None = None) -> DataFrame:
+    """Rows of the listed tickers (all when None), without the excluded ones (such as the benchmark)."""
+    if tickers is not None:
+        df = df.where(F.col("ticker").isin(list(tickers)))
+    if exclude:
+        df = df.where(~F.col("ticker").isin(list(exclude)))
+    return df
+
+
+def sort_bars(df: DataFrame) -> DataFrame:
+    """Bars in (ticker, date) order, for output; windows sort for themselves."""
+    return df.orderBy("ticker", "date")
+
+
+def combine_bars(*frames: DataFrame) -> DataFrame:
+    """Append bar frames with the same columns, keeping duplicates."""
+    out = frames[0]
+    for other in frames[1:]:
+        out = out.unionByName(other)
+    return out

@@ -63,8 +63,14 @@ def entry(spark: SparkSession, root: str, name: str, version: str | None = None)
     return rows.orderBy(*order).first()
 
 
-def publish(df: DataFrame, root: str, name: str, version: str, fmt: str = "parquet", **options) -> int:
-    """Write ``df`` as a new attempt of ``name`` at ``version`` and register it; return its row count."""
+def publish(
+    df: DataFrame, root: str, name: str, version: str, fmt: str = "parquet", validate=None, **options
+) -> int:
+    """Write ``df`` as a new attempt of ``name`` at ``version`` and register it; return its row count.
+
+    ``validate``, when given, is called with the written copy before it is
+    registered; raising there leaves the attempt invisible.
+    """
     spark = df.sparkSession
     path = f"{root.rstrip('/')}/{name}/version={version}/attempt={uuid.uuid4().hex}"
     observed = Observation(f"publish_{name}_{uuid.uuid4().hex[:8]}")
@@ -72,6 +78,8 @@ def publish(df: DataFrame, root: str, name: str, version: str, fmt: str = "parqu
         **options
     ).save(path)
     rows = int(observed.get["rows"])
+    if validate is not None:
+        validate(spark.read.format(fmt).options(**options).load(path))
     record = spark.createDataFrame(
         [(name, version, path, rows, _dt.datetime.now(_dt.timezone.utc))], CATALOG_SCHEMA
     )

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.config import RefreshParams
-from barflow.operators import metrics
+from barflow.operators import correlation, metrics
 from barflow.plans import publish, tables
 
 TABLE_NAMES = ("prices", "returns", "technicals", "risk", "summary", "correlation", "anomalies")
@@ -59,8 +59,7 @@ def refresh(spark: SparkSession, raw: DataFrame, root: str, params: RefreshParam
 
     if "prices" not in done:
         prices = tables.prices_table(raw, params.as_of)
-        assert_unique_bars(prices)
-        done["prices"] = publish.publish(prices, root, "prices", version)
+        done["prices"] = publish.publish(prices, root, "prices", version, validate=assert_unique_bars)
     prices = publish.read_published(spark, root, "prices", version)
 
     if "enriched_bars" not in done:
@@ -69,14 +68,21 @@ def refresh(spark: SparkSession, raw: DataFrame, root: str, params: RefreshParam
         )
     enriched = publish.read_published(spark, root, "enriched_bars", version)
 
+    def pairs() -> DataFrame:
+        # The long pairs are written once, so the matrix's column names and
+        # its rows come from the same small table instead of two computations.
+        if "correlation_pairs" not in done:
+            universe = list(params.universe) if params.universe else None
+            long = correlation.return_correlation(tables.stocks_of(prices, params.benchmark), universe)
+            done["correlation_pairs"] = publish.publish(long, root, "correlation_pairs", version)
+        return publish.read_published(spark, root, "correlation_pairs", version)
+
     builders = {
         "returns": lambda: tables.returns_from_enriched(enriched, prices, params.benchmark),
         "technicals": lambda: enriched.select(*tables.TECHNICALS_COLUMNS),
         "risk": lambda: enriched.select(*tables.RISK_COLUMNS),
         "summary": lambda: metrics.summary_rows(enriched, params.risk_free).select(*tables.SUMMARY_COLUMNS),
-        "correlation": lambda: tables.correlation_table(
-            prices, params.benchmark, list(params.universe) if params.universe else None
-        ),
+        "correlation": lambda: correlation.to_matrix(pairs()),
         "anomalies": lambda: tables.anomalies_table(prices, params.benchmark, enriched=enriched),
     }
     for name, build in builders.items():

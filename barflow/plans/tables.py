@@ -171,6 +171,11 @@ def correlation_table(
     (:mod:`barflow.operators.correlation`); only the final pivot names one
     column per stock, as a heatmap table needs.
     """
+    from barflow.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(prices.sparkSession)
     stocks = stocks_of(prices, benchmark)
     pairs = correlation.return_correlation(stocks, universe, fill)
-    return correlation.to_matrix(pairs)
+    # Cut the lineage so that naming the columns and filling them read the
+    # pairs once; the checkpoint goes to the session's shared folder.
+    return correlation.to_matrix(pairs.checkpoint(eager=True))

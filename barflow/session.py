@@ -51,3 +51,11 @@ def shared_dir(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", value)
     spark.sparkContext.setCheckpointDir(os.path.join(value, "rdd-checkpoints"))
     return value
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the shared folder unless the context already has a folder."""
+    root = shared_dir(spark)
+    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
+        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+    return root

@@ -80,3 +80,34 @@ def require_rows(bars: DataFrame) -> DataFrame:
     if bars.isEmpty():
         raise NoVendorRows("the vendor frame yielded no bar for any symbol")
     return bars
+
+
+# Vendor field names and the bar column each becomes.
+VENDOR_FIELDS = {
+    "Date": "date",
+    "Open": "open",
+    "High": "high",
+    "Low": "low",
+    "Close": "close",
+    "Volume": "volume",
+    "Ticker": "ticker",
+}
+
+
+def normalize_bars(frame: DataFrame) -> DataFrame:
+    """Bars schema from a vendor-named long frame: renamed fields, the session as a date.
+
+    Keeps the seven bar columns; NaN prices become NULL and volume a whole
+    number.  Rows without a close are kept, for :func:`barflow.operators.cleaning.has_close`
+    to drop where a job wants them dropped.
+    """
+    renamed = frame.withColumnsRenamed({k: v for k, v in VENDOR_FIELDS.items() if k in frame.columns})
+    return renamed.select(
+        F.to_date("date").alias("date"),
+        "ticker",
+        nan_to_null("open").alias("open"),
+        nan_to_null("high").alias("high"),
+        nan_to_null("low").alias("low"),
+        nan_to_null("close").alias("close"),
+        whole_number("volume").alias("volume"),
+    )

@@ -12,6 +12,7 @@ T1 = dt.datetime(2025, 1, 2, 10, tzinfo=dt.timezone.utc)
 T2 = dt.datetime(2025, 2, 2, 10, tzinfo=dt.timezone.utc)
 D1, D2, D3 = dt.date(2024, 12, 30), dt.date(2024, 12, 31), dt.date(2025, 1, 1)
 
+# Made-up deliveries for the test, one case per row comment.
 RAW = [
     # load 1: A on D1 twice (exact copies), A on D2, B on D1 with NaN close
     (1, T1, D1, "A", 10.0, 11.0, 9.0, 10.5, 100.0),
