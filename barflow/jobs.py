@@ -562,12 +562,16 @@ def commentary_requests(spark: SparkSession, data_dir: str, as_of: _dt.date = co
 # Refresh, storage and streams ------------------------------------------------------------
 
 
+# Layout of the folders the writing jobs keep; a new layout never reads an older one's state.
+STATE_LAYOUT = 3
+
+
 def _work_root(spark: SparkSession, job: str, raw: DataFrame) -> str:
     """A folder of this job for this input under the session's shared folder."""
     from barflow.plans.refresh import input_fingerprint
     from barflow.session import shared_dir
 
-    return f"{shared_dir(spark).rstrip('/')}/barflow/{job}/{input_fingerprint(raw)}"
+    return f"{shared_dir(spark).rstrip('/')}/barflow/layout-{STATE_LAYOUT}/{job}/{input_fingerprint(raw)}"
 
 
 def _params(as_of, benchmark, risk_free, universe):

@@ -27,6 +27,7 @@ CATALOG_SCHEMA = T.StructType(
         T.StructField("path", T.StringType()),
         T.StructField("row_count", T.LongType()),
         T.StructField("published_at", T.TimestampType()),
+        T.StructField("part", T.IntegerType()),
     ]
 )
 
@@ -80,13 +81,17 @@ def publish(
     rows = int(observed.get["rows"])
     if validate is not None:
         validate(spark.read.format(fmt).options(**options).load(path))
-    record = spark.createDataFrame(
-        [(name, version, path, rows, _dt.datetime.now(_dt.timezone.utc))], CATALOG_SCHEMA
-    )
-    record.coalesce(1).write.mode("append").json(_catalog_path(root))
+    register(spark, root, [(name, version, path, rows, None)])
     return rows
 
 
+def register(spark: SparkSession, root: str, entries) -> None:
+    """Append catalog entries ``(name, version, path, row_count, part)`` in one small write."""
+    now = _dt.datetime.now(_dt.timezone.utc)
+    rows = [(n, v, p, c, now, part) for n, v, p, c, part in entries]
+    spark.createDataFrame(rows, CATALOG_SCHEMA).coalesce(1).write.mode("append").json(_catalog_path(root))
+
+
 def publish_once(df: DataFrame, root: str, name: str, version: str, fmt: str = "parquet", **options) -> int:
     """Publish unless ``name`` already has a complete entry at ``version``; return the row count."""
     found = entry(df.sparkSession, root, name, version)

@@ -1,17 +1,21 @@
 """Keeping the bars, their daily returns and the summary current as deliveries stream in.
 
-Raw deliveries are read as a file stream with the declared schema.  Each
-micro-batch is upserted into the stored bars table (the same merge as
-:mod:`barflow.plans.merge`), and then only the tickers the batch touched
-are recomputed: their daily returns over the whole stored history (a
-late bar or a correction changes its own return and the next bar's) and
-their summary row over the lookback (whole-period volatility and drawdown
-read every bar, so any change can move any column of its stock).
+Raw deliveries are read as a file stream with the declared schema.  The
+three maintained tables are stored in ticker-hash buckets
+(:mod:`barflow.plans.buckets`).  Each micro-batch upserts its rows into
+the stored bars of the buckets it touches (the same merge as
+:mod:`barflow.plans.merge`), then recomputes, for the tickers of those
+buckets only, the daily returns over the whole stored history (a late bar
+or a correction changes its own return and the next bar's) and the
+summary over the lookback (whole-period volatility and drawdown read every
+bar, so any change can move any column of its stock).  A batch therefore
+rewrites the buckets it touches, not the whole table.
 
 Exactly-once across restarts comes from two things: the stream's
-checkpoint records which input files each batch read, and every table
-written for a batch is published at the batch id as its version, so a
-replayed batch finds its tables already published and skips them.
+checkpoint records which input files each batch read, and a batch's
+tables count only once its commit entry is registered, under the batch id;
+a replayed batch that was committed is skipped, one that was not is
+written again into fresh attempt folders.
 """
 
 from __future__ import annotations
@@ -21,33 +25,53 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from barflow import config
 from barflow.operators import series
-from barflow.operators.cleaning import has_close
-from barflow.plans import merge, publish, tables
+from barflow.operators.cleaning import PICK_ORDER, has_close
+from barflow.plans import buckets, merge, tables
 from barflow.sources.tables import BAR_LOADS_SCHEMA
 
 STORED = merge.STORED
 RETURNS = "stream_daily_returns"
 SUMMARY = "stream_summary"
 OUTPUTS = (STORED, RETURNS, SUMMARY)
-
-
-def _latest_complete(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """The newest batch version for which every output table was published."""
-    cat = publish.catalog(spark, root).where(F.col("name").isin(*OUTPUTS))
+BUCKETS = 64
+
+STORED_SCHEMA = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("pick", T.StructType([BAR_LOADS_SCHEMA[c] for c in PICK_ORDER])),
+    ]
+)
+RETURNS_SCHEMA = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        T.StructField("ticker", T.StringType()),
+        T.StructField("close", T.DoubleType()),
+        T.StructField("daily_return", T.DoubleType()),
+    ]
+)
+SUMMARY_SCHEMA = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        *[
+            T.StructField(c, T.StringType() if c in ("macd_signal", "signal_scorecard") else T.DoubleType())
+            for c in tables.SUMMARY_COLUMNS[1:]
+        ],
+    ]
+)
+SCHEMAS = {STORED: STORED_SCHEMA, RETURNS: RETURNS_SCHEMA, SUMMARY: SUMMARY_SCHEMA}
+
+
+def _latest_committed(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    versions = buckets.committed_versions(spark, root, STORED)
     if before is not None:
-        cat = cat.where(F.col("version").cast("bigint") < before)
-    row = (
-        cat.groupBy("version")
-        .agg(F.count_distinct("name").alias("n"))
-        .where(F.col("n") == len(OUTPUTS))
-        .agg(F.max(F.col("version").cast("bigint")).alias("v"))
-        .first()
-    )
-    return None if row is None or row["v"] is None else int(row["v"])
+        versions = [v for v in versions if v < before]
+    return versions[-1] if versions else None
 
 
 def upsert_batch(
@@ -57,33 +81,33 @@ def upsert_batch(
     as_of: _dt.date = config.DEFAULT_AS_OF,
     benchmark: str = config.DEFAULT_BENCHMARK,
     risk_free: float = config.DEFAULT_RISK_FREE,
+    bucket_count: int = BUCKETS,
 ) -> None:
-    """Merge one micro-batch of raw deliveries and refresh the tickers it touched."""
+    """Merge one micro-batch of raw deliveries into the buckets it touches and refresh them."""
     spark = batch.sparkSession
-    rows = batch.where(has_close())
-    if rows.isEmpty():
+    if batch_id in buckets.committed_versions(spark, root, STORED):
+        return  # replay of a batch whose tables are already committed
+    rows = batch.where(has_close()).withColumn(buckets.BUCKET, buckets.bucket_of("ticker", bucket_count))
+    touched = sorted(r[buckets.BUCKET] for r in rows.select(buckets.BUCKET).distinct().collect())
+    if not touched:
         return
-    version = str(batch_id)
-    prev = _latest_complete(spark, root, before=batch_id)
-    prev_stored = publish.read_published(spark, root, STORED, str(prev)) if prev is not None else None
+    prev = _latest_committed(spark, root, before=batch_id)
+    old = buckets.read_current(spark, root, STORED, STORED_SCHEMA, up_to=prev, parts=touched) if prev is not None else None
 
-    publish.publish_once(merge.merge_rows(prev_stored, rows), root, STORED, version)
-    bars = merge.bars_of(publish.read_published(spark, root, STORED, version))
-    touched = rows.select("ticker").distinct()
-    touched_bars = bars.join(touched, "ticker", "left_semi").select("ticker", "date", "open", "high", "low", "close", "volume")
+    merged = merge.merge_rows(old, rows.drop(buckets.BUCKET))
+    merged = merged.withColumn(buckets.BUCKET, buckets.bucket_of("ticker", bucket_count))
+    entries = buckets.write_buckets(merged, root, STORED, batch_id, touched)
+    new_paths = [e[2] for e in entries if e[2]]
+    bars = merge.bars_of(spark.read.schema(STORED_SCHEMA).parquet(*new_paths)).select(*tables.BAR_COLUMNS)
 
-    fresh_returns = series.with_daily_return(touched_bars.select("ticker", "date", "close")).select(
-        "date", "ticker", "close", "daily_return"
+    fresh_returns = series.with_daily_return(bars.select("ticker", "date", "close")).select(
+        *[f.name for f in RETURNS_SCHEMA.fields]
     )
-    prices = tables.lookback(touched_bars, as_of).select(*tables.BAR_COLUMNS)
-    fresh_summary = tables.summary_table(prices, benchmark, risk_free)
+    fresh_summary = tables.summary_table(tables.lookback(bars, as_of), benchmark, risk_free)
     for name, fresh in ((RETURNS, fresh_returns), (SUMMARY, fresh_summary)):
-        if prev is None:
-            table = fresh
-        else:
-            kept = publish.read_published(spark, root, name, str(prev)).join(touched, "ticker", "left_anti")
-            table = kept.select(*fresh.columns).unionByName(fresh)
-        publish.publish_once(table, root, name, version)
+        keyed = fresh.withColumn(buckets.BUCKET, buckets.bucket_of("ticker", bucket_count))
+        entries += buckets.write_buckets(keyed, root, name, batch_id, touched)
+    buckets.commit(spark, root, list(OUTPUTS), batch_id, entries)
 
 
 def start(
@@ -119,9 +143,8 @@ def run_until_caught_up(spark: SparkSession, source: str, root: str, **kwargs) -
 
 
 def current(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A maintained table as of the newest complete batch."""
-    version = _latest_complete(spark, root)
-    if version is None:
-        raise LookupError(f"the stream under {root} has not completed a batch")
-    table = publish.read_published(spark, root, name, str(version))
+    """A maintained table as of the newest committed batch."""
+    if _latest_committed(spark, root) is None:
+        raise LookupError(f"the stream under {root} has not committed a batch")
+    table = buckets.read_current(spark, root, name, SCHEMAS[name])
     return merge.bars_of(table) if name == STORED else table

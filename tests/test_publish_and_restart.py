@@ -112,7 +112,7 @@ def test_stream_survives_a_restart(spark, small_dir, scratch):
     while query.isActive and len(query.recentProgress) < files // 2 and time.time() < deadline:
         time.sleep(0.5)
     query.stop()  # stopped part way
-    assert stream._latest_complete(spark, root) is not None
+    assert stream._latest_committed(spark, root) is not None
     # Started again from its saved progress: nothing is lost or doubled.
     stream.run_until_caught_up(spark, deliveries, root, files="bar_loads-*.parquet", max_files_per_trigger=2)
 
