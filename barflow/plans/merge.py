@@ -4,22 +4,37 @@ The stored table keeps, per key, the winning raw fields in pick order
 (``loaded_at``, ``load_id``, close, volume, ...).  Merging a batch of loads
 is then a union with the batch's own winners and a ``max`` per key: an
 aggregate that Spark combines map-side, and that gives the same table
-whatever order loads arrive in and however often one is merged.  Each
-merge publishes a new version of the table together with the cumulative
-list of merged load ids (:mod:`barflow.plans.publish`), so a load already
-in the list is skipped and a merge that stopped part way is never visible.
+whatever order loads arrive in and however often one is merged.
+
+The table is kept in ticker-hash buckets (:mod:`barflow.plans.buckets`):
+a merge rewrites only the buckets its loads touch, records the ids of the
+loads it merged, and becomes visible with one commit entry.  A load whose
+id is already recorded is skipped, and a merge that stopped part way is
+never visible.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barflow.operators.cleaning import KEY, PICK_ORDER, current_rows, has_close, to_bars
-from barflow.plans import publish
+from barflow.plans import buckets
+from barflow.sources.tables import BAR_LOADS_SCHEMA
 
 STORED = "stored_bars"
 MERGED = "merged_loads"
+BUCKETS = 64
+
+STORED_SCHEMA = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("pick", T.StructType([BAR_LOADS_SCHEMA[c] for c in PICK_ORDER])),
+    ]
+)
+MERGED_SCHEMA = T.StructType([T.StructField("load_id", T.LongType())])
 
 
 def stored_form(rows: DataFrame) -> DataFrame:
@@ -28,11 +43,11 @@ def stored_form(rows: DataFrame) -> DataFrame:
 
 
 def merge_rows(stored: DataFrame | None, loads: DataFrame) -> DataFrame:
-    """The stored table after upserting ``loads`` (raw bar rows) into it."""
+    """The stored rows after upserting ``loads`` (raw bar rows) into them."""
     incoming = stored_form(current_rows(loads))
     if stored is None:
         return incoming
-    return stored.unionByName(incoming).groupBy(*KEY).agg(F.max("pick").alias("pick"))
+    return stored.select(*KEY, "pick").unionByName(incoming).groupBy(*KEY).agg(F.max("pick").alias("pick"))
 
 
 def bars_of(stored: DataFrame) -> DataFrame:
@@ -41,42 +56,47 @@ def bars_of(stored: DataFrame) -> DataFrame:
 
 
 def _latest_version(spark: SparkSession, root: str) -> int:
-    """The newest version whose table and load list were both published (0 before any merge)."""
-    cat = publish.catalog(spark, root)
-    both = (
-        cat.where(F.col("name").isin(STORED, MERGED))
-        .groupBy("version")
-        .agg(F.count_distinct("name").alias("n"))
-        .where(F.col("n") == 2)
-        .agg(F.max(F.col("version").cast("int")).alias("v"))
-        .first()
-    )
-    return int(both["v"]) if both is not None and both["v"] is not None else 0
-
-
-def merge_loads(spark: SparkSession, raw: DataFrame, root: str, load_ids: DataFrame | None = None) -> int:
+    versions = buckets.committed_versions(spark, root, STORED)
+    return versions[-1] if versions else 0
+
+
+def merged_load_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Ids of every load merged so far."""
+    return buckets.read_current(spark, root, MERGED, MERGED_SCHEMA)
+
+
+def merge_loads(
+    spark: SparkSession, raw: DataFrame, root: str, load_ids: DataFrame | None = None, bucket_count: int = BUCKETS
+) -> int:
     """Merge the loads of ``raw`` not merged yet (or only ``load_ids``); return the new version.
 
     Returns the current version unchanged when every load was merged before.
     """
     current = _latest_version(spark, root)
-    merged = publish.read_published(spark, root, MERGED, str(current)) if current else None
     candidates = raw.select("load_id").distinct()
     if load_ids is not None:
         candidates = candidates.join(load_ids.select("load_id").distinct(), "load_id")
-    pending = candidates if merged is None else candidates.join(merged, "load_id", "left_anti")
+    pending = candidates.join(merged_load_ids(spark, root), "load_id", "left_anti")
     if pending.isEmpty():
         return current
-    batch = raw.join(pending, "load_id", "left_semi")
-    stored = publish.read_published(spark, root, STORED, str(current)) if current else None
-    new_version = str(current + 1)
-    publish.publish_once(merge_rows(stored, batch.where(has_close())), root, STORED, new_version)
-    log = pending if merged is None else merged.unionByName(pending).distinct()
-    publish.publish_once(log, root, MERGED, new_version)
-    return current + 1
+    version = current + 1
+    rows = raw.join(pending, "load_id", "left_semi").where(has_close())
+    rows = rows.withColumn(buckets.BUCKET, buckets.bucket_of("ticker", bucket_count))
+    touched = sorted(r[buckets.BUCKET] for r in rows.select(buckets.BUCKET).distinct().collect())
+    entries = []
+    if touched:
+        old = buckets.read_current(spark, root, STORED, STORED_SCHEMA, parts=touched)
+        merged = merge_rows(old, rows.drop(buckets.BUCKET)).withColumn(
+            buckets.BUCKET, buckets.bucket_of("ticker", bucket_count)
+        )
+        entries += buckets.write_buckets(merged, root, STORED, version, touched)
+    # The load list is one more bucketed table whose buckets are the merges themselves.
+    log = pending.withColumn(buckets.BUCKET, F.lit(version).cast("int"))
+    entries += buckets.write_buckets(log, root, MERGED, version, [version])
+    buckets.commit(spark, root, [STORED, MERGED], version, entries)
+    return version
 
 
 def stored_bars(spark: SparkSession, root: str) -> DataFrame:
     """The current bars of the stored table."""
-    version = _latest_version(spark, root)
-    return bars_of(publish.read_published(spark, root, STORED, str(version)))
+    return bars_of(buckets.read_current(spark, root, STORED, STORED_SCHEMA))

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barflow import config
 from barflow.operators import series
-from barflow.operators.cleaning import PICK_ORDER, has_close
+from barflow.operators.cleaning import has_close
 from barflow.plans import buckets, merge, tables
 from barflow.sources.tables import BAR_LOADS_SCHEMA
 
@@ -40,13 +40,7 @@ SUMMARY = "stream_summary"
 OUTPUTS = (STORED, RETURNS, SUMMARY)
 BUCKETS = 64
 
-STORED_SCHEMA = T.StructType(
-    [
-        T.StructField("ticker", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("pick", T.StructType([BAR_LOADS_SCHEMA[c] for c in PICK_ORDER])),
-    ]
-)
+STORED_SCHEMA = merge.STORED_SCHEMA
 RETURNS_SCHEMA = T.StructType(
     [
         T.StructField("date", T.DateType()),
