@@ -436,7 +436,7 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ticker_summaries(prices: DataFrame) -> DataFrame:
     """Summary figures of every ticker, with the Sharpe inputs kept apart for per-watchlist rates."""
-    enriched = tables.enriched_stocks(prices, benchmark="")
+    enriched = tables.summary_inputs(prices, benchmark="")
     return enriched.groupBy("ticker").agg(
         metrics.last_bar(["close", "_close_year_ago", "rsi_14", "macd", "macd_signal", "ma_50"]).alias("last"),
         metrics.annualised_volatility_pct().alias("annualised_volatility_pct"),

@@ -139,3 +139,34 @@ def commentary_requests(digest_rows: DataFrame, as_of: _dt.date = config.DEFAULT
         F.lit(400).cast("int").alias("max_tokens"),
         F.lit(0.3).alias("temperature"),
     )
+
+
+COMMENTARY_SCHEMA = "watchlist_id bigint, title string, commentary string, error string"
+
+
+def market_commentary(requests: DataFrame, complete) -> DataFrame:
+    """Send each request row to a language model and keep its reply.
+
+    ``complete(system_text, user_text, max_tokens, temperature) -> str`` is
+    the caller's client for a hosted model; it runs on the executors, one
+    partition of requests at a time, so the calls spread over the cluster.
+    A failed call leaves ``commentary`` NULL and records the error, so one
+    failure does not lose the other watchlists' replies.
+    """
+    import pandas as pd
+
+    def call(batches):
+        for pdf in batches:
+            texts, errors = [], []
+            for row in pdf.itertuples(index=False):
+                try:
+                    texts.append(complete(row.system_text, row.user_text, int(row.max_tokens), float(row.temperature)))
+                    errors.append(None)
+                except Exception as exc:
+                    texts.append(None)
+                    errors.append(f"{type(exc).__name__}: {exc}")
+            yield pd.DataFrame(
+                {"watchlist_id": pdf["watchlist_id"], "title": pdf["title"], "commentary": texts, "error": errors}
+            )
+
+    return requests.mapInPandas(call, COMMENTARY_SCHEMA)

@@ -106,6 +106,16 @@ def enriched_stocks(prices: DataFrame, benchmark: str = config.DEFAULT_BENCHMARK
     return indicators.with_technicals(df, keys)
 
 
+def summary_inputs(prices: DataFrame, benchmark: str = config.DEFAULT_BENCHMARK, keys: Sequence[str] = ("ticker",)) -> DataFrame:
+    """Only the per-bar columns the summary reads: return, drawdown, year-ago close, ma_50, RSI and MACD."""
+    df = stocks_of(prices, benchmark).select(*keys, "date", "close")
+    df = series.with_daily_return(df, keys)
+    df = series.with_drawdown(df, keys)
+    df = series.with_moving_averages(df, windows=(50,), keys=keys)
+    df = metrics.with_year_ago_close(df, keys)
+    return indicators.with_technicals(df, keys)
+
+
 def returns_table(prices: DataFrame, benchmark: str = config.DEFAULT_BENCHMARK) -> DataFrame:
     stocks = stocks_of(prices, benchmark).select("ticker", "date", "close")
     stocks = series.with_cumulative_return(series.with_daily_return(stocks))
@@ -143,7 +153,7 @@ def summary_table(
     risk_free: float = config.DEFAULT_RISK_FREE,
     enriched: DataFrame | None = None,
 ) -> DataFrame:
-    enriched = enriched if enriched is not None else enriched_stocks(prices, benchmark)
+    enriched = enriched if enriched is not None else summary_inputs(prices, benchmark)
     return metrics.summary_rows(enriched, risk_free).select(*SUMMARY_COLUMNS)
 
 

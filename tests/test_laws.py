@@ -70,3 +70,20 @@ def test_fan_out_join_salts_a_hot_ticker(spark):
     joined = watchlists.fan_out_join(targets, bars)
     assert joined.count() == 3000
     assert joined.select("watchlist_id").distinct().count() == 300
+
+
+def test_market_commentary_keeps_replies_and_errors(spark, small_dir):
+    from barflow import jobs
+    from barflow.operators import reports
+
+    requests = jobs.commentary_requests(spark, small_dir)
+
+    def fake_model(system_text, user_text, max_tokens, temperature):
+        # A made-up model for the test: it fails on purpose for one watchlist.
+        if "Signal:" not in user_text:
+            raise ValueError("no digest")
+        return f"{max_tokens}:{temperature}:{len(user_text)}"
+
+    rows = reports.market_commentary(requests, fake_model).collect()
+    assert len(rows) == requests.count()
+    assert all(r.commentary and r.commentary.startswith("400:0.3:") and r.error is None for r in rows)
