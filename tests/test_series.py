@@ -1,6 +1,5 @@
 """Hand-made price series with known answers: warm-up edges, flat series, both scorecard branches."""
 
-import datetime as dt
 import math
 
 import numpy as np
