@@ -1,0 +1 @@
+"""The delivery stream that keeps bars, daily returns and the summary current."""
