@@ -27,6 +27,9 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Small local inputs: let adaptive execution keep shuffle partitions down to
+        # 256 KB so that every core gets a share of a few megabytes of bars.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k")
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
