@@ -32,14 +32,31 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 # Ingest and data quality -----------------------------------------------------
 
 
-def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current bar per (ticker, date) from every raw delivery."""
-    return _clean(spark, data_dir)
+def _publish_new(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
+    """Publish ``df`` as a new version of ``name`` under ``root`` and return the written rows."""
+    from barflow.plans import publish
 
+    version = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    publish.publish(df, root, name, version)
+    return publish.read_published(spark, root, name, version, schema=df.schema)
 
-def rejected_bar_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw rows the clean bars leave out, with the reason, for quarantine."""
-    return cleaning.rejected_bar_rows(src.read_bar_loads(spark, data_dir))
+
+def clean_bars(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One current bar per (ticker, date) from every raw delivery, written as the bars table.
+
+    Each run publishes a new version of ``bars`` under ``root`` (by default a
+    folder of this input under the shared folder) and returns it.
+    """
+    raw = src.read_bar_loads(spark, data_dir)
+    root = root or _work_root(spark, "bars", raw)
+    return _publish_new(spark, cleaning.clean_bars(raw), root, "bars")
+
+
+def rejected_bar_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The raw rows the clean bars leave out, with the reason, written apart as ``quarantine``."""
+    raw = src.read_bar_loads(spark, data_dir)
+    root = root or _work_root(spark, "bars", raw)
+    return _publish_new(spark, cleaning.rejected_bar_rows(raw), root, "quarantine")
 
 
 def load_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
