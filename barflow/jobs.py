@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow import config
+from barflow.functions import labels
+from barflow.functions.numeric import round_half_even
 from barflow.operators import cleaning, correlation, indicators, metrics, reports, series, watchlists
 from barflow.plans import tables
 from barflow.sources import tables as src
@@ -285,7 +287,7 @@ def latest_indicators(spark: SparkSession, data_dir: str, benchmark: str = confi
         F.col("l.date").alias("last_date"),
         F.col("l.close").alias("close"),
         F.col("l.rsi_14").alias("rsi_14"),
-        metrics.round_half_even("l.rsi_14", 1).alias("current_rsi"),
+        round_half_even("l.rsi_14", 1).alias("current_rsi"),
         F.col("l.macd").alias("macd"),
         F.col("l.macd_signal").alias("macd_signal"),
         F.col("l.ma_50").alias("ma_50"),
@@ -399,8 +401,8 @@ def signal_history(
     return df.select(
         "date",
         "ticker",
-        reports.macd_trend().alias("macd_trend"),
-        reports.scorecard(buy_rsi=buy_rsi, sell_rsi=sell_rsi).alias("scorecard"),
+        labels.macd_trend().alias("macd_trend"),
+        labels.scorecard(buy_rsi=buy_rsi, sell_rsi=sell_rsi).alias("scorecard"),
     )
 
 
@@ -471,16 +473,16 @@ def watchlist_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "watchlist_id",
         "position",
         "ticker",
-        metrics.round_half_even("last.close", 2).alias("current_price"),
+        round_half_even("last.close", 2).alias("current_price"),
         metrics.one_year_return_pct(F.col("last.close"), F.col("last._close_year_ago")).alias("return_1y_pct"),
         "annualised_volatility_pct",
         metrics.sharpe_ratio("annualised_return_pct", "annualised_volatility_pct", F.col("risk_free")).alias(
             "sharpe_ratio"
         ),
-        metrics.round_half_even(F.col("_min_drawdown") * F.lit(100.0), 2).alias("max_drawdown_pct"),
-        metrics.round_half_even("last.rsi_14", 1).alias("current_rsi"),
-        reports.macd_trend("last.macd", "last.macd_signal").alias("macd_signal"),
-        reports.scorecard("last.rsi_14", "last.macd", "last.macd_signal", "last.close", "last.ma_50").alias(
+        round_half_even(F.col("_min_drawdown") * F.lit(100.0), 2).alias("max_drawdown_pct"),
+        round_half_even("last.rsi_14", 1).alias("current_rsi"),
+        labels.macd_trend("last.macd", "last.macd_signal").alias("macd_signal"),
+        labels.scorecard("last.rsi_14", "last.macd", "last.macd_signal", "last.close", "last.ma_50").alias(
             "signal_scorecard"
         ),
     )
