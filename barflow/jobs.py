@@ -582,7 +582,7 @@ def commentary_requests(spark: SparkSession, data_dir: str, as_of: _dt.date = co
 
 
 # Layout of the folders the writing jobs keep; a new layout never reads an older one's state.
-STATE_LAYOUT = 4
+STATE_LAYOUT = 5
 
 
 def _work_root(spark: SparkSession, job: str, raw: DataFrame) -> str:

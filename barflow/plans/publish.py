@@ -64,13 +64,14 @@ def entry(spark: SparkSession, root: str, name: str, version: str | None = None)
     return rows.orderBy(*order).first()
 
 
-def publish(
+def write_attempt(
     df: DataFrame, root: str, name: str, version: str, fmt: str = "parquet", validate=None, **options
-) -> int:
-    """Write ``df`` as a new attempt of ``name`` at ``version`` and register it; return its row count.
+) -> tuple[str, int]:
+    """Write ``df`` into a fresh attempt folder of ``name`` at ``version``; return (path, rows).
 
-    ``validate``, when given, is called with the written copy before it is
-    registered; raising there leaves the attempt invisible.
+    Nothing is registered, so the attempt stays invisible until
+    :func:`register` names it.  ``validate``, when given, is called with the
+    written copy; raising there leaves the attempt unregistered.
     """
     spark = df.sparkSession
     path = f"{root.rstrip('/')}/{name}/version={version}/attempt={uuid.uuid4().hex}"
@@ -81,7 +82,15 @@ def publish(
     rows = int(observed.get["rows"])
     if validate is not None:
         validate(spark.read.format(fmt).options(**options).load(path))
-    register(spark, root, [(name, version, path, rows, None)])
+    return path, rows
+
+
+def publish(
+    df: DataFrame, root: str, name: str, version: str, fmt: str = "parquet", validate=None, **options
+) -> int:
+    """Write ``df`` as a new attempt of ``name`` at ``version`` and register it; return its row count."""
+    path, rows = write_attempt(df, root, name, version, fmt, validate, **options)
+    register(df.sparkSession, root, [(name, version, path, rows, None)])
     return rows
 
 

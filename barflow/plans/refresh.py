@@ -16,6 +16,7 @@ returns, technicals, risk, summary and anomalies tables.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ from barflow.config import RefreshParams
 from barflow.operators import correlation, metrics
 from barflow.plans import publish, tables
 
+# Tables of one refresh written at the same time once the shared inputs exist.
+PARALLEL_WRITES = 4
+
 TABLE_NAMES = ("prices", "returns", "technicals", "risk", "summary", "correlation", "anomalies")
 
 
@@ -62,32 +66,47 @@ def refresh(spark: SparkSession, raw: DataFrame, root: str, params: RefreshParam
         done["prices"] = publish.publish(prices, root, "prices", version, validate=assert_unique_bars)
     prices = publish.read_published(spark, root, "prices", version)
 
-    if "enriched_bars" not in done:
-        done["enriched_bars"] = publish.publish(
-            tables.enriched_stocks(prices, params.benchmark), root, "enriched_bars", version
-        )
-    enriched = publish.read_published(spark, root, "enriched_bars", version)
-
-    def pairs() -> DataFrame:
-        # The long pairs are written once, so the matrix's column names and
-        # its rows come from the same small table instead of two computations.
-        if "correlation_pairs" not in done:
-            universe = list(params.universe) if params.universe else None
-            long = correlation.return_correlation(tables.stocks_of(prices, params.benchmark), universe)
-            done["correlation_pairs"] = publish.publish(long, root, "correlation_pairs", version)
-        return publish.read_published(spark, root, "correlation_pairs", version)
-
-    builders = {
-        "returns": lambda: tables.returns_from_enriched(enriched, prices, params.benchmark),
-        "technicals": lambda: enriched.select(*tables.TECHNICALS_COLUMNS),
-        "risk": lambda: enriched.select(*tables.RISK_COLUMNS),
-        "summary": lambda: metrics.summary_rows(enriched, params.risk_free).select(*tables.SUMMARY_COLUMNS),
-        "correlation": lambda: correlation.to_matrix(pairs()),
-        "anomalies": lambda: tables.anomalies_table(prices, params.benchmark, enriched=enriched),
-    }
-    for name, build in builders.items():
-        if name not in done:
-            done[name] = publish.publish(build(), root, name, version)
+    written: list[tuple] = []
+
+    def write(name: str, build) -> None:
+        path, rows = publish.write_attempt(build(), root, name, version)
+        written.append((name, version, path, rows, None))
+
+    def correlation_matrix() -> DataFrame:
+        # The long pairs are written first, so the matrix's column names and its
+        # rows come from the same small table instead of two computations.
+        universe = list(params.universe) if params.universe else None
+        long = correlation.return_correlation(tables.stocks_of(prices, params.benchmark), universe)
+        path, rows = publish.write_attempt(long, root, "correlation_pairs", version)
+        written.append(("correlation_pairs", version, path, rows, None))
+        return correlation.to_matrix(spark.read.parquet(path))
+
+    # Tables are independent once their inputs exist, so they are written side
+    # by side, each into its own attempt folder, and registered together from
+    # this thread once all have committed.  The correlation needs only the
+    # prices and runs while the windowed stock frame is built.
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        futures = []
+        if "correlation" not in done:
+            futures.append(pool.submit(write, "correlation", correlation_matrix))
+        if "enriched_bars" not in done:
+            done["enriched_bars"] = publish.publish(
+                tables.enriched_stocks(prices, params.benchmark), root, "enriched_bars", version
+            )
+        enriched = publish.read_published(spark, root, "enriched_bars", version)
+        builders = {
+            "returns": lambda: tables.returns_from_enriched(enriched, prices, params.benchmark),
+            "technicals": lambda: enriched.select(*tables.TECHNICALS_COLUMNS),
+            "risk": lambda: enriched.select(*tables.RISK_COLUMNS),
+            "summary": lambda: metrics.summary_rows(enriched, params.risk_free).select(*tables.SUMMARY_COLUMNS),
+            "anomalies": lambda: tables.anomalies_table(prices, params.benchmark, enriched=enriched),
+        }
+        futures += [pool.submit(write, name, build) for name, build in builders.items() if name not in done]
+        for future in futures:
+            future.result()
+    if written:
+        publish.register(spark, root, written)
+    done.update({name: rows for name, _, _, rows, _ in written})
     return spark.createDataFrame(
         [(name, done[name]) for name in TABLE_NAMES], "table_name string, row_count bigint"
     )
