@@ -224,6 +224,11 @@ def running_max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select("date", "ticker", "max_drawdown")
 
 
+def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fall below a running peak per ticker: peak, trough, depth and recovery."""
+    return series.drawdown_episodes(_all_series(spark, data_dir))
+
+
 def monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compounded return per ticker and calendar month."""
     return metrics.monthly_returns(series.with_daily_return(_all_series(spark, data_dir)))

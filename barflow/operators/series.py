@@ -169,3 +169,44 @@ def combine_bars(*frames: DataFrame) -> DataFrame:
     for other in frames[1:]:
         out = out.unionByName(other)
     return out
+
+
+def drawdown_episodes(bars: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Each fall below a running peak, with its trough and the bar that recovered it.
+
+    A bar whose close reaches the running peak starts a new segment; a
+    segment with at least one bar below its peak is an episode.  The trough
+    is the lowest close of the segment (the earliest, if repeated); the
+    recovery is the first bar of the next segment, NULL while the fall is
+    still open.  ``depth_pct`` is the trough's fall from the peak in percent,
+    rounded half to even to 2 decimals.  Segments are numbered by a running
+    count inside the ticker's window, so the whole report stays on the
+    ticker partitioning.
+    """
+    from barflow.functions.numeric import round_half_even
+
+    w = series_window(keys)
+    df = bars.select(*keys, "date", "close")
+    df = df.withColumn("_peak", F.max("close").over(running(keys)))
+    df = df.withColumn("_bar", F.row_number().over(w))
+    df = df.withColumn("_segment", F.sum((F.col("close") >= F.col("_peak")).cast("int")).over(running(keys)))
+    segments = df.groupBy(*keys, "_segment").agg(
+        F.min_by(F.struct("date", "close", "_bar"), "date").alias("start"),
+        F.min_by(F.struct("date", "close", "_bar"), F.struct("close", "date")).alias("trough"),
+        F.count_if(F.col("close") < F.col("_peak")).alias("_under"),
+    )
+    nxt = Window.partitionBy(*keys).orderBy("_segment")
+    segments = segments.withColumn("_next", F.lead("start").over(nxt))
+    return segments.where(F.col("_under") > 0).select(
+        *keys,
+        F.col("start.date").alias("peak_date"),
+        F.col("start.close").alias("peak_close"),
+        F.col("trough.date").alias("trough_date"),
+        F.col("trough.close").alias("trough_close"),
+        round_half_even(F.try_divide(F.col("trough.close"), F.col("start.close")) * F.lit(100.0) - F.lit(100.0), 2).alias(
+            "depth_pct"
+        ),
+        F.col("_next.date").alias("recovery_date"),
+        (F.col("trough._bar") - F.col("start._bar")).cast("bigint").alias("bars_to_trough"),
+        (F.col("_next._bar") - F.col("start._bar")).cast("bigint").alias("bars_to_recovery"),
+    )

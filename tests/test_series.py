@@ -163,3 +163,18 @@ def test_shuffled_input_changes_nothing(prices):
     a = sorted(tables.technicals_table(prices).collect())
     b = sorted(tables.technicals_table(prices.repartition(7).orderBy(F.rand(3))).collect())
     assert a == b
+
+
+def test_drawdown_episodes(spark):
+    closes = [100, 90, 80, 95, 100, 110, 105, 120, 100]
+    df = spark.createDataFrame(series_rows("E", closes), "ticker string, date date, close double")
+    rows = series.drawdown_episodes(df).orderBy("peak_date").collect()
+    got = [
+        (r.peak_close, r.trough_close, r.depth_pct, r.recovery_date is not None, r.bars_to_trough, r.bars_to_recovery)
+        for r in rows
+    ]
+    assert got == [
+        (100.0, 80.0, -20.0, True, 2, 4),
+        (110.0, 105.0, -4.55, True, 1, 2),
+        (120.0, 100.0, -16.67, False, 1, None),
+    ]
