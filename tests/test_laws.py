@@ -87,3 +87,22 @@ def test_market_commentary_keeps_replies_and_errors(spark, small_dir):
     rows = reports.market_commentary(requests, fake_model).collect()
     assert len(rows) == requests.count()
     assert all(r.commentary and r.commentary.startswith("400:0.3:") and r.error is None for r in rows)
+
+
+def test_global_sharpe_rank_matches_the_definition(spark):
+    import random
+
+    from barflow.operators import metrics
+
+    rnd = random.Random(5)
+    values = [round(rnd.uniform(-3, 3), 2) for _ in range(300)] + [None] * 7 + [1.0] * 5
+    rows = [(f"T{i}", v) for i, v in enumerate(values)]
+    points = spark.createDataFrame(rows, "ticker string, sharpe_ratio double")
+    known = [v for v in values if v is not None]
+    for ranges in (1, 8, 64):
+        got = {r.ticker: r.rank for r in metrics.sharpe_ranking(points, ranges=ranges).collect()}
+        for ticker, v in rows:
+            want = len(known) + 1 if v is None else 1 + sum(1 for k in known if k > v)
+            assert got[ticker] == want, (ranges, ticker)
+    top = metrics.sharpe_ranking(points, top=3).collect()
+    assert all(r.rank <= 3 for r in top) and len(top) >= 3
