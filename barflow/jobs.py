@@ -324,21 +324,21 @@ def anomaly_monthly_counts(spark: SparkSession, data_dir: str, benchmark: str =
 
 
 def close_grid(spark: SparkSession, data_dir: str, tickers: Sequence[str] | None = None) -> DataFrame:
-    """Date-by-ticker closes on the union calendar, gaps NULL."""
+    """Date-by-ticker closes on the union calendar, gaps NULL; ``tickers`` None means every ticker."""
     return correlation.close_grid(_prices(spark, data_dir), tickers)
 
 
 def aligned_returns(
     spark: SparkSession, data_dir: str, tickers: Sequence[str] | None = None, fill: str = "forward"
 ) -> DataFrame:
-    """Returns on the common calendar, listwise complete."""
+    """Returns on the common calendar, listwise complete; ``tickers`` None means every ticker, indices included."""
     return correlation.aligned_returns(_prices(spark, data_dir), tickers, fill)
 
 
 def return_correlation(
     spark: SparkSession, data_dir: str, tickers: Sequence[str] | None = None, fill: str = "forward"
 ) -> DataFrame:
-    """Pairwise return correlations of a ticker set, as long rows."""
+    """Pairwise return correlations of a ticker set, as long rows; ``tickers`` None means every ticker."""
     return correlation.return_correlation(_prices(spark, data_dir), tickers, fill)
 
 
