@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import os
 
-from barflow.llm import language, quality, texts
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+
+from barflow.llm import identifiers, language, packing, quality, shingle_join, texts
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -27,3 +29,29 @@ def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3)
     model = quality.train(docs, _read(spark, data_dir, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality(model, "text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def document_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the spans by format, and all spans."""
+    found = identifiers.identifiers(_read(spark, data_dir, "documents"))
+
+    def listed(spans) -> Column:
+        """``kind:start:end`` of each span, by kind and start."""
+        order = F.create_map(*[F.lit(x) for k, kind in enumerate(identifiers.KINDS) for x in (kind, k)])
+        ordered = F.array_sort(F.transform(spans, lambda s: F.struct(order[s.kind].alias("k"), s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"))))
+        return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    kinds = F.transform("spans", lambda s: s.kind)
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in identifiers.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("spans")), 256).alias("base_sha256"), listed(F.concat("spans", "added")).alias("spans"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Pieces of all documents, packed into sequences of 4096 tokens."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return packing.packed(_read(spark, data_dir, "documents"), f"{folder}/word_bpe_49k.json")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return shingle_join.similar_groups(_read(spark, data_dir, "documents"), words=3, percent=90)

@@ -12,9 +12,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from barflow.session import shared_dir
+from barflow.session import ensure_checkpoint_dir
 
 SLICE_BYTES = 2 << 20
 
@@ -36,17 +36,10 @@ def remainder(key: str | Column, parts: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % parts
 
 
-def stored(spark: SparkSession, frame, name: str):
-    """Write ``frame`` as Parquet in the cluster's shared folder and read it back.
-
-    Later steps then restart from the files when an executor is lost.
-    """
-    import uuid
-
-    path = f"{shared_dir(spark)}/barflow-llm/{name}-{uuid.uuid4().hex}"
-    schema = frame.schema
-    frame.write.parquet(path)
-    return spark.read.schema(schema).parquet(path)
+def restartable(frame: DataFrame) -> DataFrame:
+    """Checkpoint ``frame`` in the cluster's shared folder, so that lost executors cost no earlier work."""
+    ensure_checkpoint_dir(frame.sparkSession)
+    return frame.checkpoint()
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
