@@ -24,6 +24,17 @@ CACHED_WORDS = 400_000
 _workers: dict = {}
 
 
+def _parts(word: bytes) -> tuple[bytes, ...]:
+    """A word as parts with the same ids: small letters, and a final comma or full stop after a letter by itself.
+
+    The tokenizer puts everything in lower case and keeps letters and signs
+    apart.  Only plain ASCII is lowered here, as accents may compose differently.
+    """
+    if word[-1:] in b".," and word[-2:-1].isalpha():
+        return (*_parts(word[:-1]), word[-1:])
+    return (word.lower() if word.isascii() else word,)
+
+
 def _token_bytes(tokenizer: str, column: pa.Array, end_id: int):
     """Little-endian 32-bit ids of each text, then ``end_id``.
 
@@ -41,12 +52,14 @@ def _token_bytes(tokenizer: str, column: pa.Array, end_id: int):
     texts = column.cast(pa.large_binary()).to_pylist()
     for start in range(0, len(texts), 256):
         split = [(text or b"").split() for text in texts[start : start + 256]]
-        new = list({word for words in split for word in words if word not in known})
-        if len(known) + len(new) > CACHED_WORDS:
+        if len(known) > CACHED_WORDS:
             known.clear()
-            new = list({word for words in split for word in words})
-        for word, found in zip(new, model.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            known[word] = np.array(found.ids, "<u4").tobytes()
+        new = {word: _parts(word) for words in split for word in words if word not in known}
+        parts = list({part for parts in new.values() for part in parts if part not in known})
+        for part, found in zip(parts, model.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)):
+            known[part] = np.array(found.ids, "<u4").tobytes()
+        for word, parts in new.items():
+            known[word] = b"".join([known[part] for part in parts])
         for words in split:
             yield b"".join([known[word] for word in words]) + end
 

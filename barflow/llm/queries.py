@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from barflow.llm import identifiers, language, packing, quality, shingle_join, texts
+from barflow.llm import byte_bpe, identifiers, language, neighbours, packing, quality, shingle_join, spot_signatures, texts
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -55,3 +57,32 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizers: str | None
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return shingle_join.similar_groups(_read(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Token ids of every document and the text they decode to, as counts and digests."""
+    ranks = f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken"
+    ids = _read(spark, data_dir, "documents").select("doc_id", byte_bpe.encoded("text", ranks).alias("ids"))
+    joined = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(joined, 256).alias("ids_sha256"),
+                      F.sha2(byte_bpe.decoded("ids", ranks), 256).alias("decoded_sha256"))
+
+
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike the fingerprint of each document is to that of an edited copy, and to that of another document.
+
+    The edited copy has its second half replaced by the start of the next document.
+    """
+    def compare(run: list[str]) -> list[dict]:
+        pairs = list(zip(run, run[1:]))
+        edited = [a[: len(a) - len(a) // 2] + b[: len(a) // 2] for a, b in pairs]
+        data = [text.encode() for text in run + edited]
+        offsets = np.concatenate([[0], np.cumsum([len(x) for x in data])])
+        prints = spot_signatures.written(*spot_signatures.signatures(np.frombuffer(b"".join(data), np.uint8), offsets))
+        own, changed = prints[: len(run)], prints[len(run) :]
+        return [{"n_chars": len(a), "edited_sha256": hashlib.sha256(e.encode()).hexdigest(), "fingerprint": x, "edited_fingerprint": y,
+                 "near_edited": spot_signatures.likeness(x, y), "near_next": spot_signatures.likeness(x, z)}
+                for (a, _), e, x, y, z in zip(pairs, edited, own, changed, own[1:])]
+
+    result = "n_chars bigint,edited_sha256 string,fingerprint string,edited_fingerprint string,near_edited double,near_next double"
+    return neighbours.with_following(_read(spark, data_dir, "documents"), "doc_id", "text", compare, result)

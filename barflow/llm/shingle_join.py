@@ -9,6 +9,8 @@ only documents that occur in them often enough are looked up in the long ones.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -19,6 +21,9 @@ from barflow.llm.components import connected
 # Shingles that one task searches among; larger gatherings are split over several tasks.
 TASK_SHINGLES = 1_000_000
 
+# From the bytes and row offsets of texts to sorted hashes and the row offsets of the sets.
+Sets = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
 
 def size_classes(largest: int) -> np.ndarray:
     """Lower bounds of the ranges of set sizes that share their segments: each half as large again."""
@@ -75,7 +80,7 @@ def segment_keys(values: np.ndarray, offsets: np.ndarray, percent: int) -> tuple
     return np.concatenate(keys)[order], np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=rows))])
 
 
-def described(text: str, words: int, percent: int) -> Column:
+def described(text: str, sets: Sets, percent: int) -> Column:
     """Struct (shingles, set_id, segments) of a text; equal sets have equal ids.
 
     Within a batch only the first of several equal sets carries its segments.
@@ -84,7 +89,7 @@ def described(text: str, words: int, percent: int) -> Column:
     def describe(column: pa.Array) -> pa.Array:
         sizes, ids, lists, counts, seen = [], [], [], [], set()
         for start, stop in texts.slices(column):
-            values, offsets = texts.shingles(*texts.utf8(column[start:stop]), words)
+            values, offsets = sets(*texts.utf8(column[start:stop]))
             size = np.diff(offsets)
             sums = np.concatenate([[np.uint64(0)], np.cumsum(texts.mix(values))])
             name = texts.mix(sums[offsets[1:]] - sums[offsets[:-1]] + size.astype(np.uint64)).view(np.int64)
@@ -149,16 +154,19 @@ def divide_skip(values: np.ndarray, offsets: np.ndarray, percent: int) -> np.nda
     return label
 
 
-def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80,
+                   of_text: Sets | None = None) -> DataFrame:
     """Rows (key, n_shingles, component_id): documents connected by ``100 * shared >= percent * union``.
 
     A document's set holds its distinct shingles of ``words`` words, lower-cased
     in A-Z; a shorter text is one shingle, and a text without words or a null
     text has none and stays alone.  ``component_id`` is the smallest key of the
     group.  Equal sets are joined by their 64-bit id before any search.
+    ``of_text`` makes other sets than shingles from the bytes of texts.
     """
+    of_text = of_text or (lambda data, offsets: texts.shingles(data, offsets, words))
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    rows = texts.restartable(docs.select("key", described("text", words, percent).alias("d")).select("key", "d.*"))
+    rows = texts.restartable(docs.select("key", described("text", of_text, percent).alias("d")).select("key", "d.*"))
     sets = rows.where("shingles > 0").groupBy("set_id").agg(F.min("key").alias("key"), F.first("shingles").alias("shingles"))
     together = Window.partitionBy("segment")
     gathered = (rows.select("set_id", F.explode("segments").alias("segment"))
@@ -176,7 +184,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     def search(table: pa.Table) -> pa.Table:
         column = table["text"].combine_chunks()
         ids = table["set_id"].to_numpy()
-        values, offsets = texts.shingles(*texts.utf8(column), words)
+        values, offsets = of_text(*texts.utf8(column))
         full = np.diff(offsets) > 0
         label = divide_skip(values, np.append(offsets[:-1][full], offsets[-1]), percent)
         ids = ids[full]
