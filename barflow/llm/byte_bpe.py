@@ -89,6 +89,7 @@ class Vocabulary:
         pairs = sorted((int(rank), base64.b64decode(token)) for token, rank in (line.split() for line in lines.splitlines() if line))
         self.ranks = [rank for rank, _ in pairs]
         self.tokens = dict(pairs)
+        self.merges = {token: rank for rank, token in pairs}
         self.hash = PerfectHash([token for _, token in pairs])
         self.pre_tokens = regex.compile(PRE_TOKENS)
         self.units = regex.compile(UNITS)
@@ -96,10 +97,10 @@ class Vocabulary:
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of a pre-token: the adjacent pair of lowest rank is merged first, the leftmost among equals."""
-        find, n = self.hash.find, len(piece)
+        rank_of, n = self.merges.get, len(piece)
         stop = list(range(1, n + 1))  # end of the part that starts here, 0 inside a part
         before = list(range(-1, n))
-        heap = [(rank, i, i + 2) for i in range(n - 1) if (rank := find(piece[i : i + 2])) >= 0]
+        heap = [(rank, i, i + 2) for i in range(n - 1) if (rank := rank_of(piece[i : i + 2])) is not None]
         heapq.heapify(heap)
         while heap:
             _, start, end = heapq.heappop(heap)
@@ -109,26 +110,30 @@ class Vocabulary:
             stop[start], stop[middle] = end, 0
             if end < n:
                 before[end] = start
-                if (rank := find(piece[start : stop[end]])) >= 0:
+                if (rank := rank_of(piece[start : stop[end]])) is not None:
                     heapq.heappush(heap, (rank, start, stop[end]))
-            if start and (rank := find(piece[before[start] : end])) >= 0:
+            if start and (rank := rank_of(piece[before[start] : end])) is not None:
                 heapq.heappush(heap, (rank, before[start], end))
-        return [self.ranks[find(piece[i:e])] for i, e in enumerate(stop) if e]
+        return [rank_of(piece[i:e]) for i, e in enumerate(stop) if e]
+
+    def pre_token(self, text: str) -> bytes:
+        """Ids of one pre-token: its own if it is a token, else those of its merged bytes."""
+        ids = self.known.get(text)
+        if ids is None:
+            piece = text.encode()
+            whole = self.hash.find(piece)
+            ids = self.known[text] = np.array([self.ranks[whole]] if whole >= 0 else self.merge(piece), "<i4").tobytes()
+        return ids
 
     def encode(self, text: str) -> bytes:
-        """Little-endian 32-bit ids; the ids of a word are remembered."""
+        """Little-endian 32-bit ids; the ids of words and pre-tokens are remembered."""
         known, parts = self.known, []
+        if len(known) > CACHED_UNITS:
+            known.clear()
         for unit in self.units.findall(text):
             ids = known.get(unit)
             if ids is None:
-                found: list[int] = []
-                for pre_token in self.pre_tokens.findall(unit):
-                    piece = pre_token.encode()
-                    whole = self.hash.find(piece)
-                    found += [self.ranks[whole]] if whole >= 0 else self.merge(piece)
-                if len(known) >= CACHED_UNITS:
-                    known.clear()
-                ids = known[unit] = np.array(found, "<i4").tobytes()
+                ids = known[unit] = b"".join([self.pre_token(x) for x in self.pre_tokens.findall(unit)])
             parts.append(ids)
         return b"".join(parts)
 

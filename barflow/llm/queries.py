@@ -8,7 +8,8 @@ import os
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from barflow.llm import byte_bpe, identifiers, language, neighbours, packing, quality, shingle_join, spot_signatures, texts
+from barflow.llm import (byte_bpe, context_tree, identifiers, language, neighbours, packing, quality, shingle_join,
+                         spot_signatures, texts, word_counts)
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -86,3 +87,14 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
     result = "n_chars bigint,edited_sha256 string,fingerprint string,edited_fingerprint string,near_edited double,near_next double"
     return neighbours.with_following(_read(spark, data_dir, "documents"), "doc_id", "text", compare, result)
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every document is to a byte model and to a plain word model, both without a seventh of the corpus."""
+    docs = _read(spark, data_dir, "documents")
+    held_out = texts.remainder("doc_id", 7) == 2
+    training = docs.where(~held_out)
+    model = context_tree.train(training)
+    words = word_counts.unigram_scores(docs, training)
+    scores = docs.select("doc_id", held_out.alias("held_out"), context_tree.log_probability(model, "text").alias("score"))
+    return scores.join(words, "doc_id").select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
