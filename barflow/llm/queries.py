@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from barflow.llm import (byte_bpe, context_tree, identifiers, language, neighbours, packing, quality, shingle_join,
-                         spot_signatures, texts, word_counts)
+                         spot_signatures, texts, vector_links, word_counts)
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -98,3 +98,8 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     words = word_counts.unigram_scores(docs, training)
     scores = docs.select("doc_id", held_out.alias("held_out"), context_tree.log_probability(model, "text").alias("score"))
     return scores.join(words, "doc_id").select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.95."""
+    return vector_links.linked_vectors(_read(spark, data_dir, "embeddings"))
