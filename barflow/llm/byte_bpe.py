@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import base64
 import heapq
+import re
 import zlib
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkContext
 from pyspark.sql import Column, functions as F
@@ -24,7 +26,7 @@ PRE_TOKENS = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L
               rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 # A word with the white space before it: pre-tokens never reach from one into the next.
 UNITS = rf"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+"
-CACHED_UNITS = 400_000
+CACHED_UNITS = 300_000
 
 
 def _code(key: bytes) -> int:
@@ -92,7 +94,7 @@ class Vocabulary:
         self.merges = {token: rank for rank, token in pairs}
         self.hash = PerfectHash([token for _, token in pairs])
         self.pre_tokens = regex.compile(PRE_TOKENS)
-        self.units = regex.compile(UNITS)
+        self.units = re.compile(UNITS)
         self.known: dict[str, bytes] = {}
 
     def merge(self, piece: bytes) -> list[int]:
@@ -154,7 +156,7 @@ def encoded(text: str | Column, rank_file: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
         vocabulary = shared.value
-        ids = [vocabulary.encode(text or "") for text in column.to_pylist()]
+        ids = [vocabulary.encode(text.as_py() or "") for text in column]
         offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(ids), "<i4")))
 
@@ -169,6 +171,8 @@ def decoded(ids: str | Column, rank_file: str) -> Column:
     @F.arrow_udf("binary")
     def decode(column: pa.Array) -> pa.Array:
         tokens = shared.value.tokens
-        return pa.array([b"".join([tokens[k] for k in row or ()]) for row in column.to_pylist()], pa.binary())
+        column = pc.fill_null(column, [])
+        ids, offsets = column.values.to_numpy(), column.offsets.to_pylist()
+        return pa.array((b"".join([tokens[k] for k in ids[a:b].tolist()]) for a, b in zip(offsets, offsets[1:])), pa.binary())
 
     return decode(F.col(ids) if isinstance(ids, str) else ids)

@@ -75,20 +75,25 @@ class Model:
         return self.table[row, code & 255]
 
 
-def _bit_counts(context: np.ndarray, byte: np.ndarray, number: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones seen at every node of the byte's binary tree (1 is its root), per context."""
-    zeros, ones = np.zeros(size * 256), np.zeros(size * 256)
+def _bit_counts(context: np.ndarray, byte: np.ndarray, number: np.ndarray, size: int, column: np.ndarray) -> list[np.ndarray]:
+    """Zeros and ones seen at the nodes of the byte's binary tree (node 1 is its root), per context; ``column`` places a node."""
+    width = int(column.max()) + 1
+    found = [np.zeros(size * width), np.zeros(size * width)]
     for k in range(8):
-        node = context * 256 + ((1 << k) | (byte >> (8 - k)))
-        bit = (byte >> (7 - k)) & 1 == 1
-        ones += np.bincount(node[bit], number[bit], size * 256)
-        zeros += np.bincount(node[~bit], number[~bit], size * 256)
-    return zeros.reshape(size, 256), ones.reshape(size, 256)
+        cell = context * width + column[(1 << k) | (byte >> (8 - k))]
+        for bit in range(2):
+            some = ((byte >> (7 - k)) & 1) == bit
+            found[bit] += np.bincount(cell[some], number[some], size * width)
+    return [x.reshape(size, width).astype(np.float32) for x in found]
 
 
 def _evidence(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability that the KT estimator gives to a sequence with these counts."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - 1.1447298858494002
+    result = np.empty(zeros.shape, np.float32)
+    for k in range(0, len(zeros), 1024):  # double precision for a few contexts at a time
+        a, b = zeros[k : k + 1024].astype(float), ones[k : k + 1024].astype(float)
+        result[k : k + 1024] = log_gamma(a + 0.5) + log_gamma(b + 0.5) - log_gamma(a + b + 1) - 1.1447298858494002
+    return result
 
 
 def weigh(levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Model:
@@ -101,42 +106,44 @@ def weigh(levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Model:
     contexts = [np.unique(c) for c, _, _ in levels]
     if not len(contexts[0]):
         return Model([np.zeros(1, np.int64)], [np.zeros(1, np.int64)], np.full((1, 256), -np.log10(256)))
-    counts = [_bit_counts(np.searchsorted(known, c), b, n, len(known)) for known, (c, b, n) in zip(contexts, levels)]
+    byte = np.arange(256)
+    reached = np.unique([(1 << k) | (levels[0][1] >> (8 - k)) for k in range(8)])
+    column = np.zeros(256, np.int64)  # nodes that no text reaches share the first column, which stays empty
+    column[reached] = 1 + np.arange(len(reached))
+    counts = [_bit_counts(np.searchsorted(known, c), b, n, len(known), column) for known, (c, b, n) in zip(contexts, levels)]
     parents = [None, *(np.searchsorted(short, long & ((1 << 8 * d) - 1)) for d, (short, long) in enumerate(zip(contexts, contexts[1:])))]
     weights: list = [None] * len(levels)
     below = None
     for d in reversed(range(len(levels))):
-        zeros, ones = counts[d]
-        own = _evidence(zeros, ones)
-        whole, weights[d] = own, np.ones(own.shape)
+        whole = own = _evidence(*counts[d])
         if below is not None:
-            rest = [x.copy() for x in (zeros, ones)]
+            rest = [x.copy() for x in counts[d]]
             for part, longer in zip(rest, counts[d + 1]):
                 np.subtract.at(part, parents[d + 1], longer)
-            split = _evidence(*(np.maximum(x, 0) for x in rest))
+                np.maximum(part, 0, out=part)
+            split = _evidence(*rest)
             np.add.at(split, parents[d + 1], below)
-            whole = np.logaddexp(own, split) - np.log(2)
-            weights[d] = np.exp(own - np.log(2) - whole)
+            whole = np.logaddexp(own, split) - np.float32(np.log(2))
+        weights[d] = np.exp(own - np.float32(np.log(2)) * (below is not None) - whole)
         below = whole
-    tables, rows, first = [], [], 0
+    size = sum(map(len, contexts))
+    table, rows, first = np.zeros((size, 256), np.float32), [], 0
     mixed = open_ = final = None
     for d, (zeros, ones) in enumerate(counts):
         one = (ones + 0.5) / (zeros + ones + 1)
         up = parents[d]
         before = (0 * one, 1 + 0 * one, 0.5 + 0 * one) if up is None else (mixed[up], open_[up], final[up])
-        reached = zeros + ones > 0
-        mixed = np.where(reached, before[0] + before[1] * weights[d] * one, before[0])
-        open_ = np.where(reached, before[1] * (1 - weights[d]), before[1])
-        final = np.where(reached, before[0] + before[1] * one, before[2])
-        byte = np.arange(256)
-        total = np.zeros((len(one), 256))
+        seen = zeros + ones > 0
+        mixed = np.where(seen, before[0] + before[1] * weights[d] * one, before[0])
+        open_ = np.where(seen, before[1] * (1 - weights[d]), before[1])
+        final = np.where(seen, before[0] + before[1] * one, before[2])
+        part = table[first : first + len(one)]
+        bits = np.log10(np.clip(np.stack([1 - final, final]), 1e-9, 1))
         for k in range(8):
-            p = final[:, (1 << k) | (byte >> (8 - k))]
-            total += np.log10(np.where((byte >> (7 - k)) & 1 == 1, p, 1 - p))
-        tables.append(total.astype(np.float32))
+            part += bits[(byte >> (7 - k)) & 1, :, column[(1 << k) | (byte >> (8 - k))]].T
         rows.append(first + np.arange(len(one)))
         first += len(one)
-    return Model(contexts, rows, np.concatenate(tables))
+    return Model(contexts, rows, table)
 
 
 def train(docs: DataFrame, text: str = "text", depth: int = DEPTH, max_contexts: int = MAX_CONTEXTS) -> Model:

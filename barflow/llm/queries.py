@@ -57,7 +57,7 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizers: str | None
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
-    return shingle_join.similar_groups(_read(spark, data_dir, "documents"), words=3, percent=90)
+    return shingle_join.similar_groups(_read(spark, data_dir, "documents"), words=3, percent=90, agreement=0)
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:

@@ -155,7 +155,7 @@ def divide_skip(values: np.ndarray, offsets: np.ndarray, percent: int) -> np.nda
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80,
-                   of_text: Sets | None = None) -> DataFrame:
+                   of_text: Sets | None = None, agreement: float = 0.05) -> DataFrame:
     """Rows (key, n_shingles, component_id): documents connected by ``100 * shared >= percent * union``.
 
     A document's set holds its distinct shingles of ``words`` words, lower-cased
@@ -163,17 +163,24 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     text has none and stays alone.  ``component_id`` is the smallest key of the
     group.  Equal sets are joined by their 64-bit id before any search.
     ``of_text`` makes other sets than shingles from the bytes of texts.
+
+    ``agreement`` is the share of a set's segments in which it must agree with
+    those it is gathered with.  With 0 every link is found.  Sets at the
+    least similarity agree in about a third of their segments, so the default
+    loses none in practice, and it keeps apart texts that merely quote the same
+    passage, of which there are many at low similarities.
     """
     of_text = of_text or (lambda data, offsets: texts.shingles(data, offsets, words))
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     rows = texts.restartable(docs.select("key", described("text", of_text, percent).alias("d")).select("key", "d.*"))
     sets = rows.where("shingles > 0").groupBy("set_id").agg(F.min("key").alias("key"), F.first("shingles").alias("shingles"))
     together = Window.partitionBy("segment")
-    gathered = (rows.select("set_id", F.explode("segments").alias("segment"))
-                .select("set_id", F.min("set_id").over(together).alias("lead"), F.max("set_id").over(together).alias("last"))
-                .where("lead < last").select("lead", "set_id").distinct())
+    gathered = (rows.select("set_id", F.size("segments").alias("all"), F.explode("segments").alias("segment"))
+                .select("set_id", "all", F.min("set_id").over(together).alias("lead"), F.max("set_id").over(together).alias("last"))
+                .where("lead < last").groupBy("lead", "set_id").agg(F.count("*").alias("agreed"), F.max("all").alias("all"))
+                .where((F.col("agreed") > F.floor(F.col("all") * agreement)) | (F.col("lead") == F.col("set_id"))).select("lead", "set_id"))
     members = texts.restartable(gathered.join(sets, "set_id"))
-    parts = members.groupBy("lead").agg(F.ceil(F.sum("shingles") / TASK_SHINGLES).cast("int").alias("parts"))
+    parts = members.groupBy("lead").agg(F.ceil(F.sum("shingles") / TASK_SHINGLES).cast("int").alias("parts"), F.count("*").alias("members")).where("members > 1")
     # A gathering too large for one task is split, and every two parts meet in a task of their own.
     part = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
     placed = (members.join(parts, "lead").select("lead", "set_id", "key", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
