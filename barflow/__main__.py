@@ -60,10 +60,13 @@ def main(argv: list[str] | None = None) -> int:
     export = sub.add_parser("export", help="write the lookback bars as CSV")
     export.add_argument("--data", required=True)
     export.add_argument("--root", required=True)
+    for command in (stream, export):
+        command.add_argument("--as-of", type=_dt.date.fromisoformat, default=None)
     run = sub.add_parser("run", help="run one job and write its result as Parquet")
     run.add_argument("job")
     run.add_argument("--data", required=True)
     run.add_argument("--out", required=True)
+    run.add_argument("--as-of", type=_dt.date.fromisoformat, default=None)
     sub.add_parser("list", help="list the jobs")
     args = parser.parse_args(argv)
 
@@ -73,22 +76,22 @@ def main(argv: list[str] | None = None) -> int:
     spark = _session()
     from barflow import jobs
 
+    kwargs = {"as_of": args.as_of} if getattr(args, "as_of", None) else {}
     if args.command == "refresh":
-        kwargs = {"as_of": args.as_of} if args.as_of else {}
         jobs.daily_refresh(spark, args.data, root=args.root, **kwargs).show(truncate=False)
     elif args.command == "merge":
         print(jobs.merge_bar_loads(spark, args.data, root=args.root).count(), "stored bars")
     elif args.command == "stream":
         from barflow.streaming import bars as stream_job
 
-        query = stream_job.start(spark, args.source, args.root, files=args.files, available_now=args.once)
+        query = stream_job.start(spark, args.source, args.root, files=args.files, available_now=args.once, **kwargs)
         query.awaitTermination()
     elif args.command == "export":
-        print(jobs.export_bars_csv(spark, args.data, target=args.root).count(), "rows exported")
+        print(jobs.export_bars_csv(spark, args.data, target=args.root, **kwargs).count(), "rows exported")
     elif args.command == "run":
         if args.job not in _job_names():
             parser.error(f"unknown job {args.job!r}; see 'python -m barflow list'")
-        getattr(jobs, args.job)(spark, args.data).write.mode("errorifexists").parquet(args.out)
+        getattr(jobs, args.job)(spark, args.data, **kwargs).write.mode("errorifexists").parquet(args.out)
     return 0
 
 

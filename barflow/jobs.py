@@ -101,159 +101,180 @@ def prices_table(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DE
     return _prices(spark, data_dir, as_of)
 
 
-def returns_table(spark: SparkSession, data_dir: str, benchmark: str = config.DEFAULT_BENCHMARK) -> DataFrame:
+def returns_table(
+    spark: SparkSession, data_dir: str, benchmark: str = config.DEFAULT_BENCHMARK,
+    as_of: _dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
     """Stock returns with the benchmark's return and the excess over it."""
-    return tables.returns_table(_prices(spark, data_dir), benchmark)
+    return tables.returns_table(_prices(spark, data_dir, as_of=as_of), benchmark)
 
 
-def technicals_table(spark: SparkSession, data_dir: str, benchmark: str = config.DEFAULT_BENCHMARK) -> DataFrame:
+def technicals_table(
+    spark: SparkSession, data_dir: str, benchmark: str = config.DEFAULT_BENCHMARK,
+    as_of: _dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
     """RSI, MACD, Bollinger Bands and moving averages per stock bar."""
-    return tables.technicals_table(_prices(spark, data_dir), benchmark)
+    return tables.technicals_table(_prices(spark, data_dir, as_of=as_of), benchmark)
 
 
-def risk_table(spark: SparkSession, data_dir: str, benchmark: str = config.DEFAULT_BENCHMARK) -> DataFrame:
+def risk_table(
+    spark: SparkSession, data_dir: str, benchmark: str = config.DEFAULT_BENCHMARK,
+    as_of: _dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
     """Rolling and whole-period volatility and the running worst drawdown per stock bar."""
-    return tables.risk_table(_prices(spark, data_dir), benchmark)
+    return tables.risk_table(_prices(spark, data_dir, as_of=as_of), benchmark)
 
 
 def summary_table(
     spark: SparkSession,
     data_dir: str,
     benchmark: str = config.DEFAULT_BENCHMARK,
-    risk_free: float = config.DEFAULT_RISK_FREE,
+    risk_free: float = config.DEFAULT_RISK_FREE, as_of: _dt.date = config.DEFAULT_AS_OF,
 ) -> DataFrame:
     """One scorecard row per stock."""
-    return tables.summary_table(_prices(spark, data_dir), benchmark, risk_free)
+    return tables.summary_table(_prices(spark, data_dir, as_of=as_of), benchmark, risk_free)
 
 
 def correlation_table(
     spark: SparkSession,
     data_dir: str,
     benchmark: str = config.DEFAULT_BENCHMARK,
-    universe: Sequence[str] | None = None,
+    universe: Sequence[str] | None = None, as_of: _dt.date = config.DEFAULT_AS_OF,
 ) -> DataFrame:
     """Square return-correlation matrix of the universe's stocks."""
-    return tables.correlation_table(_prices(spark, data_dir), benchmark, universe)
+    return tables.correlation_table(_prices(spark, data_dir, as_of=as_of), benchmark, universe)
 
 
-def anomalies_table(spark: SparkSession, data_dir: str, benchmark: str = config.DEFAULT_BENCHMARK) -> DataFrame:
+def anomalies_table(
+    spark: SparkSession, data_dir: str, benchmark: str = config.DEFAULT_BENCHMARK,
+    as_of: _dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
     """Stock sessions with a return beyond two standard deviations."""
-    return tables.anomalies_table(_prices(spark, data_dir), benchmark)
+    return tables.anomalies_table(_prices(spark, data_dir, as_of=as_of), benchmark)
 
 
 # Series ------------------------------------------------------------------------
 
 
-def _all_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _prices(spark, data_dir).select("ticker", "date", "close")
+def _all_series(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
+    return _prices(spark, data_dir, as_of=as_of).select("ticker", "date", "close")
 
 
-def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_returns(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """Close-to-close return of every ticker's bars."""
-    return series.with_daily_return(_all_series(spark, data_dir)).select("date", "ticker", "close", "daily_return")
+    return series.with_daily_return(_all_series(spark, data_dir, as_of)).select("date", "ticker", "close", "daily_return")
 
 
-def cumulative_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def cumulative_returns(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """Compounded return since each ticker's first bar."""
-    df = series.with_cumulative_return(series.with_daily_return(_all_series(spark, data_dir)))
+    df = series.with_cumulative_return(series.with_daily_return(_all_series(spark, data_dir, as_of)))
     return df.select("date", "ticker", "cumulative_return")
 
 
-def rebased_prices(spark: SparkSession, data_dir: str, base: float = 100.0) -> DataFrame:
+def rebased_prices(
+    spark: SparkSession, data_dir: str, base: float = 100.0, as_of: _dt.date = config.DEFAULT_AS_OF
+) -> DataFrame:
     """Every ticker's close rebased to ``base`` at its first bar."""
-    return series.with_rebased(_all_series(spark, data_dir), base=base).select("date", "ticker", "rebased")
+    return series.with_rebased(_all_series(spark, data_dir, as_of), base=base).select("date", "ticker", "rebased")
 
 
-def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def moving_averages(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """50- and 200-bar simple moving averages of the close."""
-    return series.with_moving_averages(_all_series(spark, data_dir)).select("date", "ticker", "ma_50", "ma_200")
+    return series.with_moving_averages(_all_series(spark, data_dir, as_of)).select("date", "ticker", "ma_50", "ma_200")
 
 
 def bollinger_bands(
-    spark: SparkSession, data_dir: str, window: int = config.BOLLINGER_WINDOW, width: float = config.BOLLINGER_WIDTH
+    spark: SparkSession, data_dir: str, window: int = config.BOLLINGER_WINDOW, width: float = config.BOLLINGER_WIDTH,
+    as_of: _dt.date = config.DEFAULT_AS_OF,
 ) -> DataFrame:
     """Bollinger Bands of the close."""
-    df = series.with_bollinger(_all_series(spark, data_dir), window, width)
+    df = series.with_bollinger(_all_series(spark, data_dir, as_of), window, width)
     return df.select("date", "ticker", "bb_upper", "bb_mid", "bb_lower")
 
 
 def ema_series(
-    spark: SparkSession, data_dir: str, alpha: float = 2.0 / 13.0, min_periods: int = config.MACD_FAST
+    spark: SparkSession, data_dir: str, alpha: float = 2.0 / 13.0, min_periods: int = config.MACD_FAST,
+    as_of: _dt.date = config.DEFAULT_AS_OF,
 ) -> DataFrame:
     """Exponential moving average of the close."""
-    df = indicators.with_ema(_all_series(spark, data_dir), alpha, min_periods)
+    df = indicators.with_ema(_all_series(spark, data_dir, as_of), alpha, min_periods)
     return df.select("date", "ticker", "ema")
 
 
-def rsi_series(spark: SparkSession, data_dir: str, window: int = config.RSI_WINDOW) -> DataFrame:
+def rsi_series(
+    spark: SparkSession, data_dir: str, window: int = config.RSI_WINDOW, as_of: _dt.date = config.DEFAULT_AS_OF
+) -> DataFrame:
     """Wilder RSI of the close."""
-    return indicators.with_rsi(_all_series(spark, data_dir), window).select("date", "ticker", "rsi_14")
+    return indicators.with_rsi(_all_series(spark, data_dir, as_of), window).select("date", "ticker", "rsi_14")
 
 
-def macd_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def macd_series(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """MACD line, signal line and histogram."""
-    return indicators.with_macd(_all_series(spark, data_dir)).select(
+    return indicators.with_macd(_all_series(spark, data_dir, as_of)).select(
         "date", "ticker", "macd", "macd_signal", "macd_hist"
     )
 
 
 def rolling_volatility(
-    spark: SparkSession, data_dir: str, window: int = config.VOLATILITY_WINDOW, periods: int = config.PERIODS_PER_YEAR
+    spark: SparkSession, data_dir: str, window: int = config.VOLATILITY_WINDOW, periods: int = config.PERIODS_PER_YEAR,
+    as_of: _dt.date = config.DEFAULT_AS_OF,
 ) -> DataFrame:
     """Annualised rolling volatility of daily returns."""
-    df = series.with_daily_return(_all_series(spark, data_dir))
+    df = series.with_daily_return(_all_series(spark, data_dir, as_of))
     return df.select(
         "date", "ticker", series.rolling_volatility(window=window, periods=periods).alias("rolling_volatility")
     )
 
 
-def period_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_volatility(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """Whole-period annualised volatility on every bar."""
-    df = series.with_daily_return(_all_series(spark, data_dir))
+    df = series.with_daily_return(_all_series(spark, data_dir, as_of))
     return df.select("date", "ticker", series.period_volatility().alias("annualised_volatility"))
 
 
-def drawdown_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def drawdown_series(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """Running peak close and the drawdown from it."""
-    return series.with_drawdown(_all_series(spark, data_dir)).select("date", "ticker", "peak", "drawdown")
+    return series.with_drawdown(_all_series(spark, data_dir, as_of)).select("date", "ticker", "peak", "drawdown")
 
 
-def running_max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_max_drawdown(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """Worst drawdown so far, bar by bar."""
-    df = series.with_running_max_drawdown(series.with_drawdown(_all_series(spark, data_dir)))
+    df = series.with_running_max_drawdown(series.with_drawdown(_all_series(spark, data_dir, as_of)))
     return df.select("date", "ticker", "max_drawdown")
 
 
-def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def drawdown_episodes(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """Every fall below a running peak per ticker: peak, trough, depth and recovery."""
-    return series.drawdown_episodes(_all_series(spark, data_dir))
+    return series.drawdown_episodes(_all_series(spark, data_dir, as_of))
 
 
-def monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_returns(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """Compounded return per ticker and calendar month."""
-    return metrics.monthly_returns(series.with_daily_return(_all_series(spark, data_dir)))
+    return metrics.monthly_returns(series.with_daily_return(_all_series(spark, data_dir, as_of)))
 
 
 # Per-ticker figures ---------------------------------------------------------------
 
 
-def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_prices(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """Latest close per ticker."""
-    return metrics.latest_prices(_all_series(spark, data_dir))
+    return metrics.latest_prices(_all_series(spark, data_dir, as_of))
 
 
-def trailing_1y_return(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_1y_return(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """One-year return per ticker, from the close 251 bars before the last."""
-    return metrics.trailing_return(_all_series(spark, data_dir))
+    return metrics.trailing_return(_all_series(spark, data_dir, as_of))
 
 
-def max_drawdown_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+def max_drawdown_pct(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """Worst peak-to-trough fall per ticker."""
-    return metrics.max_drawdown_pct(series.with_drawdown(_all_series(spark, data_dir)))
+    return metrics.max_drawdown_pct(series.with_drawdown(_all_series(spark, data_dir, as_of)))
 
 
-def _stock_returns(spark: SparkSession, data_dir: str, benchmark: str) -> DataFrame:
-    stocks = tables.stocks_of(_prices(spark, data_dir), benchmark).select("ticker", "date", "close")
+def _stock_returns(
+    spark: SparkSession, data_dir: str, benchmark: str, as_of: _dt.date = config.DEFAULT_AS_OF
+) -> DataFrame:
+    stocks = tables.stocks_of(_prices(spark, data_dir, as_of=as_of), benchmark).select("ticker", "date", "close")
     return series.with_daily_return(stocks)
 
 
@@ -261,10 +282,10 @@ def risk_return(
     spark: SparkSession,
     data_dir: str,
     benchmark: str = config.DEFAULT_BENCHMARK,
-    risk_free: float = config.DEFAULT_RISK_FREE,
+    risk_free: float = config.DEFAULT_RISK_FREE, as_of: _dt.date = config.DEFAULT_AS_OF,
 ) -> DataFrame:
     """Volatility, mean return and Sharpe ratio per stock."""
-    return metrics.risk_return(_stock_returns(spark, data_dir, benchmark), risk_free)
+    return metrics.risk_return(_stock_returns(spark, data_dir, benchmark, as_of=as_of), risk_free)
 
 
 def sharpe_ranking(
@@ -272,16 +293,19 @@ def sharpe_ranking(
     data_dir: str,
     top: int | None = None,
     benchmark: str = config.DEFAULT_BENCHMARK,
-    risk_free: float = config.DEFAULT_RISK_FREE,
+    risk_free: float = config.DEFAULT_RISK_FREE, as_of: _dt.date = config.DEFAULT_AS_OF,
 ) -> DataFrame:
     """Stocks ranked by Sharpe ratio, best first."""
-    points = metrics.risk_return(_stock_returns(spark, data_dir, benchmark), risk_free)
+    points = metrics.risk_return(_stock_returns(spark, data_dir, benchmark, as_of=as_of), risk_free)
     return metrics.sharpe_ranking(points.select("ticker", "sharpe_ratio"), top)
 
 
-def latest_indicators(spark: SparkSession, data_dir: str, benchmark: str = config.DEFAULT_BENCHMARK) -> DataFrame:
+def latest_indicators(
+    spark: SparkSession, data_dir: str, benchmark: str = config.DEFAULT_BENCHMARK,
+    as_of: _dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
     """RSI, MACD, signal line and 50-bar average on each stock's last bar."""
-    prices = _prices(spark, data_dir)
+    prices = _prices(spark, data_dir, as_of=as_of)
     df = tables.stocks_of(prices, benchmark).select("ticker", "date", "close")
     df = indicators.with_technicals(series.with_moving_averages(df, windows=(50,)))
     last = df.groupBy("ticker").agg(
@@ -300,21 +324,28 @@ def latest_indicators(spark: SparkSession, data_dir: str, benchmark: str = confi
 
 
 def rolling_beta(
-    spark: SparkSession, data_dir: str, window: int = 60, benchmark: str = config.DEFAULT_BENCHMARK
+    spark: SparkSession, data_dir: str, window: int = 60, benchmark: str = config.DEFAULT_BENCHMARK,
+    as_of: _dt.date = config.DEFAULT_AS_OF,
 ) -> DataFrame:
     """Rolling beta of each stock's daily returns against the benchmark's."""
-    returns = tables.returns_table(_prices(spark, data_dir), benchmark)
+    returns = tables.returns_table(_prices(spark, data_dir, as_of=as_of), benchmark)
     return metrics.rolling_beta(returns, window)
 
 
-def benchmark_coverage(spark: SparkSession, data_dir: str, benchmark: str = config.DEFAULT_BENCHMARK) -> DataFrame:
+def benchmark_coverage(
+    spark: SparkSession, data_dir: str, benchmark: str = config.DEFAULT_BENCHMARK,
+    as_of: _dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
     """Per stock, the sessions on which the benchmark has no bar."""
-    return metrics.benchmark_coverage(_prices(spark, data_dir), benchmark)
+    return metrics.benchmark_coverage(_prices(spark, data_dir, as_of=as_of), benchmark)
 
 
-def anomaly_monthly_counts(spark: SparkSession, data_dir: str, benchmark: str = config.DEFAULT_BENCHMARK) -> DataFrame:
+def anomaly_monthly_counts(
+    spark: SparkSession, data_dir: str, benchmark: str = config.DEFAULT_BENCHMARK,
+    as_of: _dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
     """Anomaly markers per stock, calendar month and type."""
-    found = tables.anomalies_table(_prices(spark, data_dir), benchmark)
+    found = tables.anomalies_table(_prices(spark, data_dir, as_of=as_of), benchmark)
     return found.groupBy("ticker", F.trunc("date", "month").alias("month"), "anomaly_type").agg(
         F.count(F.lit(1)).alias("anomalies")
     )
@@ -323,57 +354,64 @@ def anomaly_monthly_counts(spark: SparkSession, data_dir: str, benchmark: str =
 # Correlation -------------------------------------------------------------------------
 
 
-def close_grid(spark: SparkSession, data_dir: str, tickers: Sequence[str] | None = None) -> DataFrame:
+def close_grid(
+    spark: SparkSession, data_dir: str, tickers: Sequence[str] | None = None, as_of: _dt.date = config.DEFAULT_AS_OF
+) -> DataFrame:
     """Date-by-ticker closes on the union calendar, gaps NULL; ``tickers`` None means every ticker."""
-    return correlation.close_grid(_prices(spark, data_dir), tickers)
+    return correlation.close_grid(_prices(spark, data_dir, as_of=as_of), tickers)
 
 
 def aligned_returns(
-    spark: SparkSession, data_dir: str, tickers: Sequence[str] | None = None, fill: str = "forward"
+    spark: SparkSession, data_dir: str, tickers: Sequence[str] | None = None, fill: str = "forward",
+    as_of: _dt.date = config.DEFAULT_AS_OF,
 ) -> DataFrame:
     """Returns on the common calendar, listwise complete; ``tickers`` None means every ticker, indices included."""
-    return correlation.aligned_returns(_prices(spark, data_dir), tickers, fill)
+    return correlation.aligned_returns(_prices(spark, data_dir, as_of=as_of), tickers, fill)
 
 
 def return_correlation(
-    spark: SparkSession, data_dir: str, tickers: Sequence[str] | None = None, fill: str = "forward"
+    spark: SparkSession, data_dir: str, tickers: Sequence[str] | None = None, fill: str = "forward",
+    as_of: _dt.date = config.DEFAULT_AS_OF,
 ) -> DataFrame:
     """Pairwise return correlations of a ticker set, as long rows; ``tickers`` None means every ticker."""
-    return correlation.return_correlation(_prices(spark, data_dir), tickers, fill)
+    return correlation.return_correlation(_prices(spark, data_dir, as_of=as_of), tickers, fill)
 
 
 def universe_correlation(
-    spark: SparkSession, data_dir: str, benchmark: str = config.DEFAULT_BENCHMARK, fill: str = "forward"
+    spark: SparkSession, data_dir: str, benchmark: str = config.DEFAULT_BENCHMARK, fill: str = "forward",
+    as_of: _dt.date = config.DEFAULT_AS_OF,
 ) -> DataFrame:
     """Pairwise return correlations between all stocks."""
-    return correlation.return_correlation(tables.stocks_of(_prices(spark, data_dir), benchmark), None, fill)
+    return correlation.return_correlation(tables.stocks_of(_prices(spark, data_dir, as_of=as_of), benchmark), None, fill)
 
 
 # Reports -------------------------------------------------------------------------------
 
 
-def list_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_tickers(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """Distinct tickers of the published prices."""
-    return reports.list_tickers(_prices(spark, data_dir))
+    return reports.list_tickers(_prices(spark, data_dir, as_of=as_of))
 
 
-def display_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+def display_tickers(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """Short display names of the tickers."""
-    return reports.display_tickers(reports.list_tickers(_prices(spark, data_dir)))
+    return reports.display_tickers(reports.list_tickers(_prices(spark, data_dir, as_of=as_of)))
 
 
-def kpi_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_table(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """KPI cards: price, one-year return and scorecard per stock."""
-    return reports.kpi_table(tables.summary_table(_prices(spark, data_dir)))
+    return reports.kpi_table(tables.summary_table(_prices(spark, data_dir, as_of=as_of)))
 
 
-def band_series(spark: SparkSession, data_dir: str, ticker: str | None = None) -> DataFrame:
+def band_series(
+    spark: SparkSession, data_dir: str, ticker: str | None = None, as_of: _dt.date = config.DEFAULT_AS_OF
+) -> DataFrame:
     """One stock's bands and moving averages over time.
 
     Without a ticker the chart shows the first stock of the picker (the
     smallest symbol), as a dashboard opens on its first entry.
     """
-    technicals = tables.technicals_table(_prices(spark, data_dir))
+    technicals = tables.technicals_table(_prices(spark, data_dir, as_of=as_of))
     if ticker is not None:
         return reports.band_series(technicals, ticker)
     first = technicals.agg(F.min("ticker").alias("ticker"))
@@ -397,10 +435,11 @@ def technicals_date_slice(
 
 
 def signal_history(
-    spark: SparkSession, data_dir: str, buy_rsi: float = config.BUY_RSI, sell_rsi: float = config.SELL_RSI
+    spark: SparkSession, data_dir: str, buy_rsi: float = config.BUY_RSI, sell_rsi: float = config.SELL_RSI,
+    as_of: _dt.date = config.DEFAULT_AS_OF,
 ) -> DataFrame:
     """MACD trend and scorecard on every stock bar."""
-    prices = _prices(spark, data_dir)
+    prices = _prices(spark, data_dir, as_of=as_of)
     df = tables.stocks_of(prices).select("ticker", "date", "close")
     df = indicators.with_technicals(series.with_moving_averages(df, windows=(50,)))
     return df.select(
@@ -412,15 +451,18 @@ def signal_history(
 
 
 def rsi_zones(
-    spark: SparkSession, data_dir: str, low: float = config.OVERSOLD_RSI, high: float = config.OVERBOUGHT_RSI
+    spark: SparkSession, data_dir: str, low: float = config.OVERSOLD_RSI, high: float = config.OVERBOUGHT_RSI,
+    as_of: _dt.date = config.DEFAULT_AS_OF,
 ) -> DataFrame:
     """RSI labelled oversold, neutral or overbought."""
-    return reports.rsi_zones(indicators.with_rsi(_all_series(spark, data_dir)), low, high)
+    return reports.rsi_zones(indicators.with_rsi(_all_series(spark, data_dir, as_of)), low, high)
 
 
-def metric_lines(spark: SparkSession, data_dir: str, currency: str = config.DEFAULT_CURRENCY) -> DataFrame:
+def metric_lines(
+    spark: SparkSession, data_dir: str, currency: str = config.DEFAULT_CURRENCY, as_of: _dt.date = config.DEFAULT_AS_OF
+) -> DataFrame:
     """One formatted text line per summary row."""
-    return reports.metric_lines(tables.summary_table(_prices(spark, data_dir)), currency)
+    return reports.metric_lines(tables.summary_table(_prices(spark, data_dir, as_of=as_of)), currency)
 
 
 # Watchlists ------------------------------------------------------------------------------
@@ -430,10 +472,10 @@ def _watch(spark: SparkSession, data_dir: str):
     return src.read_watchlists(spark, data_dir), src.read_watchlist_members(spark, data_dir)
 
 
-def watchlist_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def watchlist_bars(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """Each watchlist's stock and benchmark bars."""
     wl, wm = _watch(spark, data_dir)
-    return watchlists.watchlist_bars(_prices(spark, data_dir), wl, wm)
+    return watchlists.watchlist_bars(_prices(spark, data_dir, as_of=as_of), wl, wm)
 
 
 def member_ticker_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -452,10 +494,10 @@ def ticker_freshness(
     return watchlists.ticker_freshness(src.read_bar_loads(spark, data_dir), wl, wm, as_of_ts, max_age_hours)
 
 
-def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_report(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """Bars per watchlist ticker plus a total per watchlist."""
     wl, wm = _watch(spark, data_dir)
-    return watchlists.ingest_report(_prices(spark, data_dir), wl, wm)
+    return watchlists.ingest_report(_prices(spark, data_dir, as_of=as_of), wl, wm)
 
 
 def _ticker_summaries(prices: DataFrame) -> DataFrame:
@@ -469,10 +511,10 @@ def _ticker_summaries(prices: DataFrame) -> DataFrame:
     )
 
 
-def watchlist_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def watchlist_summary(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """The scorecard of each watchlist's stocks, in display order, at the watchlist's own rate."""
     wl, wm = _watch(spark, data_dir)
-    figures = _ticker_summaries(_prices(spark, data_dir))
+    figures = _ticker_summaries(_prices(spark, data_dir, as_of=as_of))
     rows = watchlists.members(wm).join(watchlists.risk_free_of(wl), "watchlist_id").join(figures, "ticker")
     return rows.select(
         "watchlist_id",
@@ -493,10 +535,10 @@ def watchlist_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def watchlist_sharpe_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def watchlist_sharpe_ranking(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """Each watchlist's stocks ranked by Sharpe ratio at the watchlist's own rate."""
     wl, wm = _watch(spark, data_dir)
-    returns = series.with_daily_return(_all_series(spark, data_dir))
+    returns = series.with_daily_return(_all_series(spark, data_dir, as_of))
     per_ticker = returns.groupBy("ticker").agg(
         metrics.annualised_volatility_pct().alias("annualised_volatility_pct"),
         metrics.annualised_return_pct().alias("annualised_return_pct"),
@@ -514,32 +556,32 @@ def watchlist_sharpe_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.sharpe_ranking(points, partition=["watchlist_id"])
 
 
-def watchlist_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def watchlist_correlation(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """Return correlations among each watchlist's stocks, listwise per watchlist."""
     wm = src.read_watchlist_members(spark, data_dir)
     targets = watchlists.members(wm).select("watchlist_id", "ticker")
-    bars = watchlists.fan_out_join(targets, _all_series(spark, data_dir))
+    bars = watchlists.fan_out_join(targets, _all_series(spark, data_dir, as_of))
     return correlation.return_correlation(bars, None, "forward", group=["watchlist_id"])
 
 
-def watchlist_rebased_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def watchlist_rebased_overview(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """Each watchlist's stocks and benchmark rebased to 100 at their first bar."""
     wl, wm = _watch(spark, data_dir)
-    rebased = series.with_rebased(_all_series(spark, data_dir)).select("ticker", "date", "rebased")
+    rebased = series.with_rebased(_all_series(spark, data_dir, as_of)).select("ticker", "date", "rebased")
     targets = watchlists.watchlist_tickers(wl, wm)
     return watchlists.fan_out_join(targets, rebased).select(
         "watchlist_id", "ticker", "date", "rebased", "is_benchmark"
     )
 
 
-def watchlist_alpha_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def watchlist_alpha_stats(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """Each watchlist stock against the watchlist's benchmark: days, mean excess return, win share.
 
     Alphas are computed once per distinct (stock, benchmark) pair, not per
     watchlist, and then joined to the members.
     """
     wl, wm = _watch(spark, data_dir)
-    returns = series.with_daily_return(_all_series(spark, data_dir)).select("ticker", "date", "daily_return")
+    returns = series.with_daily_return(_all_series(spark, data_dir, as_of)).select("ticker", "date", "daily_return")
     pairs = (
         watchlists.members(wm)
         .join(wl.select("watchlist_id", "benchmark"), "watchlist_id")
@@ -568,10 +610,10 @@ def watchlist_alpha_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def watchlist_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+def watchlist_digests(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """One text digest per watchlist, its stocks' lines in display order."""
     wl, _ = _watch(spark, data_dir)
-    summary = watchlist_summary(spark, data_dir)
+    summary = watchlist_summary(spark, data_dir, as_of=as_of)
     lines = summary.join(wl.select("watchlist_id", "currency_symbol"), "watchlist_id").select(
         "watchlist_id", "position", "ticker", reports.metric_line(F.col("currency_symbol")).alias("line")
     )
@@ -580,14 +622,14 @@ def watchlist_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commentary_requests(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """One language-model request per watchlist digest."""
-    return reports.commentary_requests(watchlist_digests(spark, data_dir), as_of)
+    return reports.commentary_requests(watchlist_digests(spark, data_dir, as_of=as_of), as_of)
 
 
 # Refresh, storage and streams ------------------------------------------------------------
 
 
 # Layout of the folders the writing jobs keep; a new layout never reads an older one's state.
-STATE_LAYOUT = 5
+STATE_LAYOUT = 6
 
 
 def _work_root(spark: SparkSession, job: str, raw: DataFrame) -> str:
@@ -678,30 +720,44 @@ def merge_bar_loads(spark: SparkSession, data_dir: str, root: str | None = None)
     return merge.stored_bars(spark, root)
 
 
-def _stream(spark: SparkSession, data_dir: str, root: str | None, name: str) -> DataFrame:
+def _stream(spark: SparkSession, data_dir: str, root: str | None, name: str, params: dict) -> DataFrame:
     from barflow.streaming import bars as stream
 
-    root = root or _work_root(spark, "stream", src.read_bar_loads(spark, data_dir))
-    stream.run_until_caught_up(spark, data_dir, root, files="bar_loads.parquet")
+    # State depends on the parameters, so each set of them has its own.
+    state = "-".join(str(params[k]) for k in sorted(params)).replace("^", "")
+    root = root or f"{_work_root(spark, 'stream', src.read_bar_loads(spark, data_dir))}/{state}"
+    source, files = stream.table_source(spark, data_dir, "bar_loads.parquet")
+    stream.run_until_caught_up(spark, source, root, files=files, **params)
     return stream.current(spark, root, name)
 
 
-def stream_bar_loads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_bar_loads(
+    spark: SparkSession, data_dir: str, root: str | None = None, as_of: _dt.date = config.DEFAULT_AS_OF
+) -> DataFrame:
     """Stream the raw deliveries into the stored bars table and return it once caught up."""
     from barflow.streaming import bars as stream
 
-    return _stream(spark, data_dir, root, stream.STORED)
+    return _stream(spark, data_dir, root, stream.STORED, {"as_of": as_of})
 
 
-def stream_daily_returns(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_daily_returns(
+    spark: SparkSession, data_dir: str, root: str | None = None, as_of: _dt.date = config.DEFAULT_AS_OF
+) -> DataFrame:
     """Daily returns maintained by the delivery stream, over the whole stored history."""
     from barflow.streaming import bars as stream
 
-    return _stream(spark, data_dir, root, stream.RETURNS)
+    return _stream(spark, data_dir, root, stream.RETURNS, {"as_of": as_of})
 
 
-def stream_latest_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_latest_summary(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    as_of: _dt.date = config.DEFAULT_AS_OF,
+    benchmark: str = config.DEFAULT_BENCHMARK,
+    risk_free: float = config.DEFAULT_RISK_FREE,
+) -> DataFrame:
     """The summary scorecard maintained by the delivery stream."""
     from barflow.streaming import bars as stream
 
-    return _stream(spark, data_dir, root, stream.SUMMARY)
+    return _stream(spark, data_dir, root, stream.SUMMARY, {"as_of": as_of, "benchmark": benchmark, "risk_free": risk_free})

@@ -11,7 +11,7 @@ arrives with every load) never gathers in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.numeric import nan_to_null, ratio_minus_one, whole_number
@@ -20,6 +20,8 @@ KEY = ("ticker", "date")
 # Fields compared, in order, to pick the current row of a key.  The price
 # fields at the end only make the pick deterministic between rows that tie
 # on everything that matters.
+# Tasks over which the deliveries of one session may be spread.
+SALTS = 4
 PICK_ORDER = ("loaded_at", "load_id", "close", "volume", "open", "high", "low")
 
 
@@ -73,16 +75,18 @@ def rejected_bar_rows(raw: DataFrame) -> DataFrame:
     clean rows equal the raw row count.
 
     Exact copies are first counted by an aggregate (combined map-side, so a
-    key delivered by every load never travels as one group of rows); the
-    kept row is the largest distinct row of its key among those with a
-    close, and each distinct row is emitted as many times as it occurred,
+    key delivered by every load never travels as one group of rows).  The
+    kept row of a key is found by another such aggregate and joined back,
+    the deliveries of a key being spread over a few tasks by their load.  Each distinct row is emitted as many times as it occurred,
     once less for the kept one.
     """
     whole = F.struct(*[F.col(c) for c in PICK_ORDER])
     distinct_rows = raw.groupBy(*KEY, whole.alias("row")).agg(F.count(F.lit(1)).alias("copies"))
     valid = F.col("row.close").isNotNull() & ~F.isnan("row.close")
-    kept = F.max(F.when(valid, F.col("row"))).over(Window.partitionBy(*KEY))
-    flagged = distinct_rows.withColumn("kept", kept)
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
+    kept = current_rows(raw).select(*KEY, F.struct(*[F.col(c) for c in PICK_ORDER]).alias("kept"), salts)
+    salted = distinct_rows.withColumn("salt", F.pmod("row.load_id", F.lit(SALTS)).cast("int"))
+    flagged = salted.join(kept, [*KEY, "salt"], "left")
     is_kept = valid & (F.col("row") == F.col("kept"))
     reason = (
         F.when(~valid, F.lit("missing_close"))

@@ -243,14 +243,14 @@ def benchmark_coverage(prices: DataFrame, benchmark: str = config.DEFAULT_BENCHM
 def rolling_beta(returns: DataFrame, window: int = 60, keys: Sequence[str] = KEYS) -> DataFrame:
     """Beta of ``daily_return`` on ``benchmark_return`` over the last ``window`` bars.
 
-    Only bars where both returns exist count; the value is NULL until all
-    ``window`` bars of the frame have both, and when the benchmark did not
-    move over the window.
+    Only bars where both returns exist count, and only they have a value; it
+    is NULL until there are ``window`` of them, and when the benchmark did
+    not move over the window.
     """
     both = F.col("daily_return").isNotNull() & F.col("benchmark_return").isNotNull()
     r = F.when(both, F.col("daily_return"))
     b = F.when(both, F.col("benchmark_return"))
-    w = Window.partitionBy(*keys).orderBy("date").rowsBetween(-(window - 1), Window.currentRow)
+    w = Window.partitionBy(*keys, both).orderBy("date").rowsBetween(-(window - 1), Window.currentRow)
     beta = F.try_divide(F.covar_samp(r, b).over(w), F.var_samp(b).over(w))
     return returns.select(
         "date", *keys, F.when(F.count(r).over(w) == window, beta).alias("beta")

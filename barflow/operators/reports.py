@@ -116,15 +116,10 @@ def digests(lines: DataFrame) -> DataFrame:
     )
 
 
-SYSTEM_TEXT = (
-    "You are a senior equity market analyst. Base every statement only on the figures you are given."
-)
-USER_TEMPLATE_HEAD = "Metrics of the watchlist's stocks for the session:\n"
-USER_TEMPLATE_TAIL = (
-    "\n\nWrite a short daily market commentary covering: 1. the overall market mood; "
-    "2. the standout stock and why; 3. any warning signals (overbought, oversold or bearish); "
-    "4. one actionable observation. Quote specific numbers, use at most 150 words, "
-    "and add no generic disclaimers."
+SYSTEM_TEXT = "As a market analyst you explain a stock list's figures to its owner in plain prose."
+REQUEST = (
+    "In no more than 150 words, say how the market feels today and which stock stands out. "
+    "Mention any warnings that the figures give, and close with one observation.\n\nFigures:\n"
 )
 
 
@@ -135,7 +130,7 @@ def commentary_requests(digest_rows: DataFrame, as_of: _dt.date = config.DEFAULT
         "watchlist_id",
         F.concat(F.lit("Daily market commentary - "), day).alias("title"),
         F.lit(SYSTEM_TEXT).alias("system_text"),
-        F.concat(F.lit(USER_TEMPLATE_HEAD), F.col("digest"), F.lit(USER_TEMPLATE_TAIL)).alias("user_text"),
+        F.concat(F.lit(REQUEST), F.col("digest")).alias("user_text"),
         F.lit(400).cast("int").alias("max_tokens"),
         F.lit(0.3).alias("temperature"),
     )

@@ -116,18 +116,24 @@ def with_moving_averages(
     work per bar.  Long windows instead take the difference of one running
     sum and its value ``n`` bars earlier: one pass whatever the windows.
     The running sum stays within a few ulps of the exact sum for series of
-    daily bars, far below the precision of a price.  ``x`` must have no
-    NULLs (clean bars always have a close).
+    daily bars, far below the precision of a price.  A window of equal values
+    has exactly that value as its mean, so a price that stands still never
+    lies above or below its average.  ``x`` must have no NULLs (clean bars
+    always have a close).
     """
     w = series_window(keys)
     df = df.withColumns(
         {"_ma_sum": F.sum(x).over(running(keys)), "_ma_n": F.row_number().over(w)}
     )
+    moved = F.when(F.lag(x).over(w).isNull() | (F.lag(x).over(w) != F.col(x)), F.col("_ma_n"))
+    df = df.withColumn("_ma_moved", moved).withColumn("_ma_still", F.col("_ma_n") - F.max("_ma_moved").over(running(keys)) + 1)
     averages = {}
     for n in windows:
         before = F.coalesce(F.lag("_ma_sum", n).over(w), F.lit(0.0))
-        averages[f"ma_{n}"] = F.when(F.col("_ma_n") >= n, (F.col("_ma_sum") - before) / F.lit(float(n)))
-    return df.withColumns(averages).drop("_ma_sum", "_ma_n")
+        averages[f"ma_{n}"] = F.when(F.col("_ma_still") >= n, F.col(x)).when(
+            F.col("_ma_n") >= n, (F.col("_ma_sum") - before) / F.lit(float(n))
+        )
+    return df.withColumns(averages).drop("_ma_sum", "_ma_n", "_ma_moved", "_ma_still")
 
 
 def with_bollinger(

@@ -7,9 +7,9 @@ aggregate that Spark combines map-side, and that gives the same table
 whatever order loads arrive in and however often one is merged.
 
 The table is kept in ticker-hash buckets (:mod:`barflow.plans.buckets`):
-a merge rewrites only the buckets its loads touch, records the ids of the
-loads it merged, and becomes visible with one commit entry.  A load whose
-id is already recorded is skipped, and a merge that stopped part way is
+a merge rewrites only the buckets its loads touch, records the loads it
+merged with their row counts, and becomes visible with one commit entry.  A
+load recorded with all its rows is skipped, and a merge that stopped part way is
 never visible.
 """
 
@@ -34,7 +34,7 @@ STORED_SCHEMA = T.StructType(
         T.StructField("pick", T.StructType([BAR_LOADS_SCHEMA[c] for c in PICK_ORDER])),
     ]
 )
-MERGED_SCHEMA = T.StructType([T.StructField("load_id", T.LongType())])
+MERGED_SCHEMA = T.StructType([T.StructField("load_id", T.LongType()), T.StructField("rows", T.LongType())])
 
 
 def stored_form(rows: DataFrame) -> DataFrame:
@@ -60,9 +60,9 @@ def _latest_version(spark: SparkSession, root: str) -> int:
     return versions[-1] if versions else 0
 
 
-def merged_load_ids(spark: SparkSession, root: str) -> DataFrame:
-    """Ids of every load merged so far."""
-    return buckets.read_current(spark, root, MERGED, MERGED_SCHEMA)
+def merged_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Every load merged so far, with the number of rows it had then."""
+    return buckets.read_current(spark, root, MERGED, MERGED_SCHEMA).groupBy("load_id").agg(F.max("rows").alias("rows"))
 
 
 def merge_loads(
@@ -70,13 +70,14 @@ def merge_loads(
 ) -> int:
     """Merge the loads of ``raw`` not merged yet (or only ``load_ids``); return the new version.
 
-    Returns the current version unchanged when every load was merged before.
+    A load that has more rows than when it was merged is merged again.  Returns the current version unchanged when every load was merged before.
     """
     current = _latest_version(spark, root)
-    candidates = raw.select("load_id").distinct()
+    candidates = raw.groupBy("load_id").agg(F.count(F.lit(1)).alias("rows"))
     if load_ids is not None:
         candidates = candidates.join(load_ids.select("load_id").distinct(), "load_id")
-    pending = candidates.join(merged_load_ids(spark, root), "load_id", "left_anti")
+    known = merged_loads(spark, root)
+    pending = candidates.join(known, (candidates["load_id"] == known["load_id"]) & (candidates["rows"] <= known["rows"]), "left_anti")
     if pending.isEmpty():
         return current
     version = current + 1

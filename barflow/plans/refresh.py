@@ -16,7 +16,7 @@ returns, technicals, risk, summary and anomalies tables.
 from __future__ import annotations
 
 import hashlib
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,9 +36,10 @@ class DuplicateBars(RuntimeError):
 
 
 def input_fingerprint(df: DataFrame) -> str:
-    """A short digest of the files a DataFrame reads."""
-    files = sorted(df.inputFiles())
-    return hashlib.sha1("\n".join(files).encode()).hexdigest()[:12]
+    """A short digest of the files a DataFrame reads: their paths, sizes and times of change."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = df.select(file.alias("file")).distinct().agg(F.bit_xor("file"), F.count("*")).first()
+    return hashlib.sha1(str(tuple(files)).encode()).hexdigest()[:12]
 
 
 def assert_unique_bars(bars: DataFrame) -> None:
@@ -82,8 +83,8 @@ def refresh(spark: SparkSession, raw: DataFrame, root: str, params: RefreshParam
         return correlation.to_matrix(spark.read.parquet(path))
 
     # Tables are independent once their inputs exist, so they are written side
-    # by side, each into its own attempt folder, and registered together from
-    # this thread once all have committed.  The correlation needs only the
+    # by side, each into its own attempt folder, and registered from this thread
+    # as they finish.  The correlation needs only the
     # prices and runs while the windowed stock frame is built.
     with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
         futures = []
@@ -102,16 +103,29 @@ def refresh(spark: SparkSession, raw: DataFrame, root: str, params: RefreshParam
             "anomalies": lambda: tables.anomalies_table(prices, params.benchmark, enriched=enriched),
         }
         futures += [pool.submit(write, name, build) for name, build in builders.items() if name not in done]
-        for future in futures:
+        # Each table counts as soon as it is written, so a stopped run repeats none of the finished ones.
+        for future in as_completed(futures):
             future.result()
-    if written:
-        publish.register(spark, root, written)
-    done.update({name: rows for name, _, _, rows, _ in written})
+            while written:
+                entry = written.pop()
+                publish.register(spark, root, [entry])
+                done[entry[0]] = entry[3]
+    _make_current(spark, root, version)
     return spark.createDataFrame(
         [(name, done[name]) for name in TABLE_NAMES], "table_name string, row_count bigint"
     )
 
 
+def _make_current(spark: SparkSession, root: str, version: str) -> None:
+    """Register the tables of ``version`` again where another version was published after it."""
+    entries = publish.catalog(spark, root).where(F.col("name").isin(list(TABLE_NAMES)))
+    latest = entries.groupBy("name").agg(F.max_by("version", "published_at").alias("latest"))
+    own = entries.where(F.col("version") == version).groupBy("name").agg(F.min_by(F.struct("path", "row_count"), "published_at").alias("own"))
+    stale = own.join(latest, "name").where(F.col("latest") != version).collect()
+    if stale:
+        publish.register(spark, root, [(r["name"], version, r["own"]["path"], r["own"]["row_count"], None) for r in stale])
+
+
 def read_tables(spark: SparkSession, root: str, names=TABLE_NAMES) -> dict[str, DataFrame]:
     """The latest published version of each named table."""
     return {name: publish.read_published(spark, root, name) for name in names}

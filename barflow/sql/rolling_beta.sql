@@ -8,4 +8,4 @@ FROM (
          CASE WHEN daily_return IS NOT NULL AND benchmark_return IS NOT NULL THEN benchmark_return END AS b
   FROM returns_table
 ) AS x
-WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW)
+WINDOW w AS (PARTITION BY ticker, r IS NULL ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW)

@@ -127,6 +127,13 @@ def start(
     return writer.start()
 
 
+def table_source(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
+    """(folder, file pattern) that a stream reads for a table kept as one file or as a folder of part files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{table}")
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (f"{data_dir}/{table}", "*.parquet") if system.getFileStatus(path).isDirectory() else (data_dir, table)
+
+
 def run_until_caught_up(spark: SparkSession, source: str, root: str, **kwargs) -> None:
     """Process every file available now, then stop."""
     query = start(spark, source, root, available_now=True, **kwargs)
