@@ -17,16 +17,16 @@ from pyspark.sql import DataFrame, functions as F
 # Identifier of each licence and the words of its usual notice.
 TEMPLATES = {
     "Apache-2.0": "licensed under the apache license version 2.0",
-    "MIT": "released under the mit license permission is hereby granted free of charge",
+    "MIT": "released under the mit license",
     "GPL-3.0": "this work is licensed under the gnu general public license version 3",
     "GPL-2.0": "this program is licensed under the gnu general public license version 2",
     "LGPL-3.0": "licensed under the gnu lesser general public license version 3",
     "AGPL-3.0": "licensed under the gnu affero general public license version 3",
-    "BSD-3-Clause": "released under the bsd 3-clause license redistribution and use in source and binary forms",
+    "BSD-3-Clause": "released under the bsd 3-clause license",
     "MPL-2.0": "subject to the terms of the mozilla public license version 2.0",
-    "CC-BY-4.0": "licensed under cc by 4.0 creative commons attribution",
-    "CC-BY-SA-4.0": "licensed under cc by-sa 4.0 creative commons attribution sharealike",
-    "CC-BY-NC-4.0": "licensed under cc by-nc 4.0 creative commons attribution noncommercial",
+    "CC-BY-4.0": "licensed under cc by 4.0",
+    "CC-BY-SA-4.0": "licensed under cc by-sa 4.0",
+    "CC-BY-NC-4.0": "licensed under cc by-nc 4.0",
 }
 _NOTICE = re.compile(r"^.*(?:licen[cs]e|copyright|spdx).*$", re.IGNORECASE | re.MULTILINE)
 _WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
