@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, functions as F
 TEMPLATES = {
     "Apache-2.0": "licensed under the apache license version 2.0",
     "MIT": "released under the mit license",
-    "GPL-3.0": "this work is licensed under the gnu general public license version 3",
-    "GPL-2.0": "this program is licensed under the gnu general public license version 2",
+    "GPL-3.0": "licensed under the gnu general public license version 3",
+    "GPL-2.0": "licensed under the gnu general public license version 2",
     "LGPL-3.0": "licensed under the gnu lesser general public license version 3",
     "AGPL-3.0": "licensed under the gnu affero general public license version 3",
     "BSD-3-Clause": "released under the bsd 3-clause license",

@@ -173,13 +173,14 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     of_text = of_text or (lambda data, offsets: texts.shingles(data, offsets, words))
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     rows = texts.restartable(docs.select("key", described("text", of_text, percent).alias("d")).select("key", "d.*"))
-    sets = rows.where("shingles > 0").groupBy("set_id").agg(F.min("key").alias("key"), F.first("shingles").alias("shingles"))
+    sets = rows.where("shingles > 0").groupBy("set_id").agg(F.min("key").alias("key"), F.first("shingles").alias("shingles"),
+                                                             F.max(F.size("segments")).alias("all"))
     together = Window.partitionBy("segment")
-    gathered = (rows.select("set_id", F.size("segments").alias("all"), F.explode("segments").alias("segment"))
-                .select("set_id", "all", F.min("set_id").over(together).alias("lead"), F.max("set_id").over(together).alias("last"))
-                .where("lead < last").groupBy("lead", "set_id").agg(F.count("*").alias("agreed"), F.max("all").alias("all"))
-                .where((F.col("agreed") > F.floor(F.col("all") * agreement)) | (F.col("lead") == F.col("set_id"))).select("lead", "set_id"))
-    members = texts.restartable(gathered.join(sets, "set_id"))
+    gathered = (rows.select("set_id", F.explode("segments").alias("segment"))
+                .select("set_id", F.min("set_id").over(together).alias("lead"), F.max("set_id").over(together).alias("last"))
+                .where("lead < last").groupBy("lead", "set_id").agg(F.count("*").alias("agreed")))
+    enough = (F.col("agreed") > F.floor(F.col("all") * agreement)) | (F.col("lead") == F.col("set_id"))
+    members = texts.restartable(gathered.join(sets, "set_id").where(enough).select("lead", "set_id", "key", "shingles"))
     parts = members.groupBy("lead").agg(F.ceil(F.sum("shingles") / TASK_SHINGLES).cast("int").alias("parts"), F.count("*").alias("members")).where("members > 1")
     # A gathering too large for one task is split, and every two parts meet in a task of their own.
     part = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
