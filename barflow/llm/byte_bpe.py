@@ -27,6 +27,7 @@ PRE_TOKENS = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L
 # A word with the white space before it: pre-tokens never reach from one into the next.
 UNITS = rf"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+"
 CACHED_UNITS = 300_000
+_known: dict[int, dict[str, bytes]] = {}
 
 
 def _code(key: bytes) -> int:
@@ -95,7 +96,12 @@ class Vocabulary:
         self.hash = PerfectHash([token for _, token in pairs])
         self.pre_tokens = regex.compile(PRE_TOKENS)
         self.units = re.compile(UNITS)
-        self.known: dict[str, bytes] = {}
+        self.name = zlib.crc32(lines.encode())
+
+    @property
+    def known(self) -> dict[str, bytes]:
+        """Ids of words and pre-tokens seen by this process, kept apart from the object so that copies share them."""
+        return _known.setdefault(self.name, {})
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of a pre-token: the adjacent pair of lowest rank is merged first, the leftmost among equals."""
@@ -120,11 +126,12 @@ class Vocabulary:
 
     def pre_token(self, text: str) -> bytes:
         """Ids of one pre-token: its own if it is a token, else those of its merged bytes."""
-        ids = self.known.get(text)
+        known = self.known
+        ids = known.get(text)
         if ids is None:
             piece = text.encode()
             whole = self.hash.find(piece)
-            ids = self.known[text] = np.array([self.ranks[whole]] if whole >= 0 else self.merge(piece), "<i4").tobytes()
+            ids = known[text] = np.array([self.ranks[whole]] if whole >= 0 else self.merge(piece), "<i4").tobytes()
         return ids
 
     def encode(self, text: str) -> bytes:
