@@ -14,6 +14,8 @@ from math import log, sqrt
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from barflow.llm.texts import restartable
+
 # Identifier of each licence and the words of its usual notice.
 TEMPLATES = {
     "Apache-2.0": "licensed under the apache license version 2.0",
@@ -75,15 +77,16 @@ def file_licenses(files: DataFrame, path: str = "path", text: str = "text", leas
         return pa.array(rows, pa.struct([("license", pa.string()), ("score", pa.float64())]))
 
     found = F.arrow_udf(read, "struct<license:string,score:double>").asNondeterministic()(F.col(text))
-    rows = files.select(F.col(path).alias("path"), found.alias("found")).select("path", "found.*")
     folder = F.regexp_replace("path", "[^/]*$", "")
-    folders = (rows.where(F.col("path").rlike(LICENCE_FILE) & F.col("license").isNotNull()).groupBy(folder.alias("folder"))
-               .agg(F.max(F.struct("score", "license")).alias("of_folder")))
-    steps = F.split(folder, "/")
+    rows = restartable(files.select(F.col(path).alias("path"), found.alias("found")).select("path", folder.alias("folder"), "found.*"))
+    licensed = (rows.where(F.col("path").rlike(LICENCE_FILE) & F.col("license").isNotNull()).groupBy(F.col("folder").alias("above"))
+                .agg(F.max(F.struct("score", "license")).alias("of_folder")))
+    # Directories are few beside their files, so the nearest licence is looked up once for each.
+    steps = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda n: F.concat(F.array_join(F.slice(steps, 1, n - 1), "/"), F.when(n > 1, "/").otherwise("")))
-    bare = rows.where("license is null").select("path", F.explode(F.array_distinct(above)).alias("folder")).distinct()
-    nearest = bare.join(folders, "folder").groupBy("path").agg(F.max(F.struct(F.length("folder"), "folder", "of_folder")).alias("near"))
-    return rows.join(nearest, "path", "left").select(
+    folders = rows.where("license is null").select("folder").distinct().select("folder", F.explode(F.array_distinct(above)).alias("above"))
+    nearest = folders.join(licensed, "above").groupBy("folder").agg(F.max(F.struct(F.length("above"), "above", "of_folder")).alias("near"))
+    return rows.join(nearest, "folder", "left").select(
         F.col("path").alias(path), F.coalesce("license", "near.of_folder.license").alias("license"),
         F.when(F.col("license").isNotNull(), F.col("score")).otherwise(F.coalesce("near.of_folder.score", F.lit(0.0))).alias("score"),
-        F.when(F.col("license").isNull(), F.col("near.folder")).alias("inherited_from"))
+        F.when(F.col("license").isNull(), F.col("near.above")).alias("inherited_from"))
