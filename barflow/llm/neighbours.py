@@ -4,59 +4,54 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from barflow.llm.texts import restartable
-
 
 def with_following(docs: DataFrame, key: str, text: str, compare: Callable[[list[str]], list[dict]], result: str) -> DataFrame:
     """``compare`` of every text and the next one in descending key order; the first text follows the last.
 
     ``compare`` takes a run of n + 1 texts and returns n results with the
-    fields of ``result``.  Ranges of keys are read in order, a batch at a time.
-    Only the first and the last text of a range are kept, to be matched across
-    the borders.  Null texts count as empty.  Equal keys are ordered by the
-    hash of their text.
+    fields of ``result``.  Numeric keys are cut into as many ranges as the
+    session has shuffle partitions.  Each range also gets the first text of the
+    next one, and is read in order, a batch at a time, so texts are shuffled
+    once and nothing else is stored.  Null texts count as empty, and null keys
+    come last.  Equal keys are ordered by the hash of their text.
     """
-    fields = [part.split(" ")[0] for part in result.split(",")]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = None
-        held: list[tuple[int, str]] = []
+    kind = docs.schema[key].dataType.simpleString()
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = np.array(docs.select(F.col(key).cast("double").alias("key")).approxQuantile("key", [k / ranges for k in range(1, ranges)], 0.1 / ranges))
 
-        def edge(row: tuple[int, str], last: bool) -> dict:
-            return {"key": row[0], "edge": last, "text": row[1]}
+    @F.arrow_udf("int")
+    def place(keys: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(bounds, keys.to_numpy(zero_copy_only=False), "right"), pa.int32())
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema, held = None, []
         for batch in batches:
-            keys = batch.column(0)
-            rows = list(zip(keys.to_pylist(), (x or "" for x in batch.column(1).to_pylist())))
-            if not rows:
-                continue
-            if schema is None:
-                schema = pa.schema([("key", keys.type), ("edge", pa.bool_()), ("text", pa.string()), *_types(result)])
-                yield pa.RecordBatch.from_pylist([edge(rows[0], False)], schema)
+            schema = schema or pa.schema([("key", batch.column(0).type), *_types(result)])
+            rows = list(zip(*(column.to_pylist() for column in batch.columns)))
             for at in range(0, len(rows), 500):
                 part = held + rows[at : at + 500]
-                found = compare([x for _, x in part])
-                yield pa.RecordBatch.from_pylist([{"key": k, **f} for (k, _), f in zip(part, found)], schema)
+                found = compare([x for _, x, _ in part])
+                # A borrowed text ends its range: it only follows.
+                yield pa.RecordBatch.from_pylist([{"key": k, **f} for (k, _, borrowed), f in zip(part, found) if not borrowed], schema)
                 held = part[-1:]
-        if held:
-            yield pa.RecordBatch.from_pylist([edge(held[0], True)], schema)
-
-    def pair(own: pa.Array, following: pa.Array) -> pa.Array:
-        return pa.array([compare([a, b])[0] for a, b in zip(own.to_pylist(), following.to_pylist())], pa.struct(_types(result)))
 
-    kind = docs.schema[key].dataType.simpleString()
-    ordered = (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-               .repartitionByRange(F.desc("key")).sortWithinPartitions(F.desc("key"), F.xxhash64("text")))
-    rows = restartable(ordered.mapInArrow(run, f"key {kind}, edge boolean, text string, {result}"))
-    borders = Window.orderBy(F.desc("key"), "edge")  # two rows a range
-    everything = borders.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    following = F.coalesce(F.lead("text").over(borders), F.first("text").over(everything))
-    across = (rows.where("edge is not null").select("key", "edge", "text", following.alias("following")).where("edge")
-              .select("key", F.arrow_udf(pair, f"struct<{result.replace(' ', ':')}>".replace(",:", ","))("text", "following").alias("r")).select("key", "r.*"))
-    return rows.where("edge is null").select("key", *fields).unionByName(across).withColumnRenamed("key", key)
+    number = F.col("key").cast("double")
+    rows = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    rows = rows.withColumn("range", F.when(number.isNull(), 0).otherwise(place(F.coalesce(number, F.lit(0.0)))))
+    # One row a range, so the broadcast is bounded.
+    heads = rows.groupBy("range").agg(F.max("key").alias("head"))
+    first = (rows.join(F.broadcast(heads.withColumnRenamed("range", "of")), (F.col("range") == F.col("of")) & F.col("key").eqNullSafe(F.col("head")))
+             .groupBy("range").agg(F.min_by("text", F.xxhash64("text")).alias("text")))
+    order = Window.orderBy(F.desc("range"))
+    lowest = F.min("range").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    borrowed = first.select(F.lit(None).cast(kind).alias("key"), "text", F.coalesce(F.lag("range").over(order), lowest).alias("range"), F.lit(True).alias("borrowed"))
+    return (rows.withColumn("borrowed", F.lit(False)).unionByName(borrowed).repartitionById(ranges, F.col("range"))
+            .sortWithinPartitions("range", "borrowed", F.desc("key"), F.xxhash64("text")).select("key", "text", "borrowed")
+            .mapInArrow(run, f"key {kind}, {result}").withColumnRenamed("key", key))
 
 
 def _types(result: str) -> list[tuple[str, pa.DataType]]:
