@@ -89,8 +89,11 @@ def combined_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_price_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor closes that disagree with the current clean close."""
-    vendor_bars = vendor.bars_from_wide(src.read_vendor_frames(spark, data_dir))
-    return cleaning.vendor_price_mismatches(vendor_bars, _clean(spark, data_dir))
+    frames = src.read_vendor_frames(spark, data_dir)
+    # A frame has one column per symbol, so the list is short and the filter reaches the scan.
+    symbols = [vendor.symbol_for_column(c) for c in frames.columns if c not in vendor.KEY_COLUMNS]
+    raw = src.read_bar_loads(spark, data_dir).where(F.col("ticker").isin(symbols))
+    return cleaning.vendor_price_mismatches(vendor.bars_from_wide(frames), cleaning.clean_bars(raw))
 
 
 # Published tables --------------------------------------------------------------
@@ -208,9 +211,12 @@ def rsi_series(
     return indicators.with_rsi(_all_series(spark, data_dir, as_of), window).select("date", "ticker", "rsi_14")
 
 
-def macd_series(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
+def macd_series(
+    spark: SparkSession, data_dir: str, fast: int = config.MACD_FAST, slow: int = config.MACD_SLOW,
+    signal: int = config.MACD_SIGNAL, as_of: _dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
     """MACD line, signal line and histogram."""
-    return indicators.with_macd(_all_series(spark, data_dir, as_of)).select(
+    return indicators.with_macd(_all_series(spark, data_dir, as_of), fast, slow, signal).select(
         "date", "ticker", "macd", "macd_signal", "macd_hist"
     )
 
@@ -411,11 +417,11 @@ def band_series(
     Without a ticker the chart shows the first stock of the picker (the
     smallest symbol), as a dashboard opens on its first entry.
     """
-    technicals = tables.technicals_table(_prices(spark, data_dir, as_of=as_of))
-    if ticker is not None:
-        return reports.band_series(technicals, ticker)
-    first = technicals.agg(F.min("ticker").alias("ticker"))
-    return technicals.join(first, "ticker").select("date", "bb_upper", "bb_lower", "ma_50", "ma_200")
+    prices = _prices(spark, data_dir, as_of=as_of)
+    if ticker is None:
+        ticker = prices.where(F.col("ticker") != config.DEFAULT_BENCHMARK).agg(F.min("ticker")).first()[0]
+    chosen = prices.where(F.col("ticker") == ticker)
+    return reports.band_series(tables.technicals_table(chosen), ticker)
 
 
 def technicals_date_slice(
@@ -588,7 +594,7 @@ def watchlist_alpha_stats(spark: SparkSession, data_dir: str, as_of: _dt.date =
         .select("watchlist_id", "ticker", "benchmark")
     )
     distinct_pairs = pairs.select("ticker", "benchmark").distinct()
-    bench = returns.select(
+    bench = returns.join(wl.select(F.col("benchmark").alias("ticker")).distinct(), "ticker", "left_semi").select(
         F.col("ticker").alias("benchmark"), "date", F.col("daily_return").alias("benchmark_return")
     )
     alphas = (

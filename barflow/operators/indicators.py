@@ -11,11 +11,12 @@ JVM and inside the same ticker-partitioned plan as the other indicators:
 * Bars are cut into blocks of ``B`` rows (``j`` is the row inside its block).
   Inside a block, ``z_j = a * d^j * sum_{m<=j} y_m * d^(-m)`` is a running sum
   over the (series, block) window, and ``f_j = z_j + d^(j+1) * carry`` where
-  ``carry`` is the previous block's last ``z``.
-* ``B`` is chosen so that ``d^B < 1e-17``: the part of ``carry`` that comes
-  from still older blocks is below double precision and is dropped.  The
-  scaled terms ``d^(-m)`` never exceed about ``d^(-B)``, far from overflow,
-  and the scale cancels in ``z``, so the absolute error stays near one ulp of
+  ``carry`` is the average at the end of the previous block.  It is folded from
+  the last ``z`` of every earlier block, so a stalled series keeps the true
+  ratio of its gains to its losses however small both have become.
+* ``B`` is long enough that few blocks are needed, and short enough that the
+  scaled terms ``d^(-m)`` stay far from overflow for every average that shares
+  it.  The scale cancels in ``z``, so the absolute error stays near one ulp of
   the input's range.
 
 Each series is one task, as for every per-ticker window; a series is at
@@ -33,24 +34,20 @@ from pyspark.sql import functions as F
 from barflow import config
 from barflow.operators.series import KEYS, series_window
 
-# Weight below which older blocks are dropped, and the largest exponent of
-# the in-block scale factor that is still comfortably inside a double.
-_NEGLIGIBLE_LOG = 17 * math.log(10)
-_MAX_SCALE_LOG = 690.0
+# A block spans about this many powers of e of the slowest average, and at most
+# so many of the fastest that its scale factor is still comfortably inside a double.
+_SPAN_LOG = 17 * math.log(10)
+_MAX_SCALE_LOG = 600.0
 
 BAR, BLOCK, IN_BLOCK = "_bar", "_blk", "_j"
 
 
 def block_size(alphas: Sequence[float]) -> int:
-    """Rows per block so that every ``(1 - alpha)^B`` is negligible and ``(1 - alpha)^-B`` finite."""
-    decays = [1.0 - a for a in alphas if a < 1.0]
-    if not decays:
+    """Rows per block: long for the slowest average, with ``(1 - alpha)^-B`` finite for the fastest."""
+    rates = [-math.log1p(-a) for a in alphas if a < 1.0]
+    if not rates:
         return 1
-    size = max(math.ceil(_NEGLIGIBLE_LOG / -math.log(d)) for d in decays)
-    worst = max(size * -math.log(d) for d in decays)
-    if worst > _MAX_SCALE_LOG:
-        raise ValueError(f"smoothing factors {alphas} are too far apart to share one block size")
-    return size
+    return max(1, min(math.ceil(_SPAN_LOG / min(rates)), int(_MAX_SCALE_LOG / max(rates))))
 
 
 def with_bar_number(df: DataFrame, keys: Sequence[str] = KEYS, out: str = BAR) -> DataFrame:
@@ -104,12 +101,13 @@ def with_emas(
         sums[f"{out}__z"] = F.lit(alpha) * F.pow(F.lit(d), j) * F.sum(scaled).over(w_block)
     df = df.withColumns(sums)
 
-    carries = {
-        f"{out}__c": F.last(F.when(j == size - 1, F.col(f"{out}__z")), ignorenulls=True).over(w_before)
+    # One value for each earlier block; a block without inputs adds nothing but still ages the others.
+    ends = {
+        f"{out}__c": F.collect_list(F.when(j == size - 1, F.coalesce(f"{out}__z", F.lit(0.0)))).over(w_before)
         for _, alpha, out in specs
         if alpha < 1.0
     }
-    df = df.withColumns(carries)
+    df = df.withColumns(ends)
 
     results = {}
     for x, alpha, out in specs:
@@ -117,8 +115,9 @@ def with_emas(
             results[out] = F.when(F.col(f"{out}__x0").isNotNull(), F.col(x))
             continue
         d = 1.0 - alpha
-        carry = F.coalesce(F.col(f"{out}__c"), F.lit(0.0)) * F.pow(F.lit(d), j + F.lit(1))
-        results[out] = F.col(f"{out}__x0") + F.col(f"{out}__z") + carry
+        aged = F.lit(d**size)
+        carry = F.aggregate(f"{out}__c", F.lit(0.0), lambda before, end: before * aged + end)
+        results[out] = F.col(f"{out}__x0") + F.col(f"{out}__z") + carry * F.pow(F.lit(d), j + F.lit(1))
     df = df.withColumns(results)
     temp = [c for _, _, out in specs for c in (f"{out}__x0", f"{out}__z", f"{out}__c")]
     return df.drop(*[c for c in temp if c in df.columns])

@@ -27,7 +27,7 @@ MEMBERSHIPS_PER_TASK = 64
 
 def resolve(ticker_col: str = "ticker"):
     """Vendor symbol of a typed ticker: trimmed and upper-cased."""
-    return F.upper(F.trim(F.col(ticker_col)))
+    return F.upper(F.regexp_replace(ticker_col, r"(?U)^\s+|\s+$", ""))
 
 
 def members(watchlist_members: DataFrame) -> DataFrame:
