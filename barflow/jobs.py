@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from barflow import config
 from barflow.functions import labels
 from barflow.functions.numeric import round_half_even
-from barflow.operators import cleaning, correlation, indicators, metrics, reports, series, watchlists
+from barflow.operators import cleaning, correlation, indicators, metrics, reports, series, signals, watchlists
 from barflow.plans import tables
 from barflow.sources import tables as src
 from barflow.sources import vendor
@@ -71,6 +71,11 @@ def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.bar_revisions(src.read_bar_loads(spark, data_dir))
 
 
+def reload_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date ranges to request again: the sessions each ticker lacks between its bars."""
+    return cleaning.reload_plan(src.read_bar_loads(spark, data_dir))
+
+
 def load_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load attempt's delivered rows against its requested sessions."""
     return cleaning.load_run_audit(src.read_load_runs(spark, data_dir), src.read_bar_loads(spark, data_dir))
@@ -464,6 +469,19 @@ def rsi_zones(
     return reports.rsi_zones(indicators.with_rsi(_all_series(spark, data_dir, as_of)), low, high)
 
 
+def signal_forward_returns(
+    spark: SparkSession, data_dir: str, horizons: Sequence[int] = (5, 20, 60), as_of: _dt.date = config.DEFAULT_AS_OF
+) -> DataFrame:
+    """How stocks did after each scorecard, MACD trend and RSI zone."""
+    df = tables.stocks_of(_prices(spark, data_dir, as_of=as_of)).select("ticker", "date", "close")
+    df = indicators.with_technicals(series.with_moving_averages(df, windows=(50,)))
+    bars = df.select(
+        "ticker", "date", "close",
+        labels.scorecard().alias("scorecard"), labels.macd_trend().alias("macd_trend"), labels.rsi_zone().alias("rsi_zone"),
+    )
+    return signals.signal_forward_returns(bars, horizons)
+
+
 def metric_lines(
     spark: SparkSession, data_dir: str, currency: str = config.DEFAULT_CURRENCY, as_of: _dt.date = config.DEFAULT_AS_OF
 ) -> DataFrame:
@@ -580,12 +598,8 @@ def watchlist_rebased_overview(spark: SparkSession, data_dir: str, as_of: _dt.da
     )
 
 
-def watchlist_alpha_stats(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
-    """Each watchlist stock against the watchlist's benchmark: days, mean excess return, win share.
-
-    Alphas are computed once per distinct (stock, benchmark) pair, not per
-    watchlist, and then joined to the members.
-    """
+def _against_benchmarks(spark: SparkSession, data_dir: str, as_of: _dt.date) -> tuple[DataFrame, DataFrame]:
+    """Watchlist members with their benchmark, and the returns of each distinct (ticker, benchmark) next to each other."""
     wl, wm = _watch(spark, data_dir)
     returns = series.with_daily_return(_all_series(spark, data_dir, as_of)).select("ticker", "date", "daily_return")
     pairs = (
@@ -597,11 +611,30 @@ def watchlist_alpha_stats(spark: SparkSession, data_dir: str, as_of: _dt.date =
     bench = returns.join(wl.select(F.col("benchmark").alias("ticker")).distinct(), "ticker", "left_semi").select(
         F.col("ticker").alias("benchmark"), "date", F.col("daily_return").alias("benchmark_return")
     )
-    alphas = (
-        returns.join(distinct_pairs, "ticker")
-        .join(bench, ["benchmark", "date"], "left")
-        .withColumn("alpha", F.col("daily_return") - F.col("benchmark_return"))
+    return pairs, returns.join(distinct_pairs, "ticker").join(bench, ["benchmark", "date"], "left")
+
+
+def watchlist_rolling_beta(
+    spark: SparkSession, data_dir: str, window: int = 60, as_of: _dt.date = config.DEFAULT_AS_OF
+) -> DataFrame:
+    """Rolling beta of each watchlist stock against the watchlist's own benchmark, on the dates both have a return."""
+    pairs, returns = _against_benchmarks(spark, data_dir, as_of)
+    common = returns.where("daily_return IS NOT NULL AND benchmark_return IS NOT NULL")
+    pair = F.struct("ticker", "benchmark").alias("pair")
+    betas = metrics.rolling_beta(common, window, keys=["ticker", "benchmark"]).select(pair, "date", "beta")
+    return watchlists.fan_out_join(pairs.select("watchlist_id", pair), betas, "pair").select(
+        "watchlist_id", "pair.ticker", "date", "beta"
     )
+
+
+def watchlist_alpha_stats(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
+    """Each watchlist stock against the watchlist's benchmark: days, mean excess return, win share.
+
+    Alphas are computed once per distinct (stock, benchmark) pair, not per
+    watchlist, and then joined to the members.
+    """
+    pairs, returns = _against_benchmarks(spark, data_dir, as_of)
+    alphas = returns.withColumn("alpha", F.col("daily_return") - F.col("benchmark_return"))
     stats = alphas.groupBy("ticker", "benchmark").agg(
         F.count("alpha").alias("alpha_days"),
         F.avg("alpha").alias("mean_alpha"),

@@ -11,7 +11,7 @@ arrives with every load) never gathers in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.functions.numeric import nan_to_null, ratio_minus_one, whole_number
@@ -230,3 +230,40 @@ def vendor_price_mismatches(vendor_bars: DataFrame, bars: DataFrame) -> DataFram
         .where(F.abs(diff) > tolerance)
         .select("request_id", "ticker", "date", "vendor_close", "clean_close", diff.alias("diff"))
     )
+
+
+def reload_plan(raw: DataFrame) -> DataFrame:
+    """Runs of sessions that a ticker lacks between its first and last bar, as ranges to request again.
+
+    Sessions are the dates on which any ticker has a bar.  ``end_date`` is the
+    day after the run's last session, as requests exclude their end, and
+    ``without_close`` counts its sessions that were delivered, but with no close.
+
+    Deliveries are combined per ticker and date before they are shuffled.  The
+    list of sessions is no longer than the calendar, so one task numbers it.
+    """
+    days = raw.groupBy(*KEY).agg(F.max(has_close()).alias("has_bar"))
+    calendar = Window.orderBy("date")
+    sessions = days.where("has_bar").select("date").distinct().select(
+        "date",
+        F.row_number().over(calendar).alias("number"),
+        F.lag("date").over(calendar).alias("previous"),
+        F.lead("date").over(calendar).alias("following"),
+    )
+    by_date = Window.partitionBy("ticker").orderBy("date")
+    # Each bar starts a stretch that reaches to the ticker's next bar.
+    stretches = (
+        days.join(sessions, "date")
+        .withColumn("stretch", F.count_if("has_bar").over(by_date))
+        .where("stretch > 0")
+        .groupBy("ticker", "stretch")
+        .agg(F.min(F.struct("number", "previous", "following")).alias("bar"), F.count_if(~F.col("has_bar")).alias("without_close"))
+        .withColumn("next", F.lead("bar").over(Window.partitionBy("ticker").orderBy("stretch")))
+    )
+    return stretches.where("next.number - bar.number > 1").select(
+        "ticker",
+        F.col("bar.following").alias("start_date"),
+        F.date_add("next.previous", 1).alias("end_date"),
+        (F.col("next.number") - F.col("bar.number") - 1).cast("bigint").alias("sessions"),
+        "without_close",
+    )

@@ -116,51 +116,27 @@ def sharpe_rank(partition: Sequence[str] = ()) -> Column:
     return F.rank().over(w).cast("bigint")
 
 
-def sharpe_ranking(
-    points: DataFrame, top: int | None = None, partition: Sequence[str] = (), ranges: int = 64
-) -> DataFrame:
+def sharpe_ranking(points: DataFrame, top: int | None = None, partition: Sequence[str] = ()) -> DataFrame:
     """Rank by Sharpe ratio, best first; ``top`` keeps ranks up to k, ties at the edge included.
 
     With a ``partition`` (such as a watchlist) the rank is a window per
-    partition.  Over the whole universe it is computed without gathering all
-    stocks in one task: approximate quantiles cut the ratios into up to
-    ``ranges`` value ranges, each range is ranked in its own task, and the
-    number of stocks in higher ranges (a few dozen counts) is added.  Equal
-    ratios always fall in the same range, so the ranks are exact.
+    partition.  Over the whole universe stocks are counted per distinct ratio:
+    ratios have two decimals, so there are few, and only these counts are
+    ordered in one task.
     """
     cols = [*partition, "ticker", *[c for c in points.columns if c not in (*partition, "ticker")]]
     points = points.select(*cols)
     if partition:
         ranked = points.withColumn("rank", sharpe_rank(partition))
     else:
-        ranked = _global_sharpe_rank(points, ranges)
+        better = Window.orderBy(F.col("sharpe_ratio").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+        ranks = points.groupBy("sharpe_ratio").agg(F.count(F.lit(1)).alias("_stocks")).select(
+            F.col("sharpe_ratio").alias("_ratio"), (F.coalesce(F.sum("_stocks").over(better), F.lit(0)) + 1).alias("rank")
+        )
+        ranked = points.join(ranks, F.col("sharpe_ratio").eqNullSafe(F.col("_ratio"))).drop("_ratio")
     return ranked.where(F.col("rank") <= top) if top is not None else ranked
 
 
-def _global_sharpe_rank(points: DataFrame, ranges: int) -> DataFrame:
-    ratio = F.col("sharpe_ratio")
-    known = points.where(ratio.isNotNull())
-    probs = [i / ranges for i in range(1, ranges)]
-    cuts = sorted(set(known.approxQuantile("sharpe_ratio", probs, 0.001))) if ranges > 1 else []
-    # Range index: how many cut points lie below the ratio (higher ratios, higher index).
-    index = F.size(F.filter(F.array(*[F.lit(float(c)) for c in cuts]), lambda c: c < ratio)) if cuts else F.lit(0)
-    with_range = points.withColumn("_range", F.when(ratio.isNotNull(), index))
-    counts = {r["_range"]: r["count"] for r in with_range.where(ratio.isNotNull()).groupBy("_range").count().collect()}
-    above = {}
-    running_total = 0
-    for r in sorted(counts, reverse=True):
-        above[r] = running_total
-        running_total += counts[r]
-    offset = F.create_map(*[x for r, a in above.items() for x in (F.lit(r), F.lit(a))]) if above else None
-    inside = F.rank().over(Window.partitionBy("_range").orderBy(ratio.desc()))
-    rank = (
-        F.when(ratio.isNull(), F.lit(running_total + 1))
-        .otherwise(inside + (offset[F.col("_range")] if offset is not None else F.lit(0)))
-        .cast("bigint")
-    )
-    return with_range.withColumn("rank", rank).drop("_range")
-
-
 def summary_rows(enriched: DataFrame, risk_free: Column | float, keys: Sequence[str] = KEYS) -> DataFrame:
     """One row per series with the summary scorecard, from the fully windowed bar frame."""
     last_fields = ["close", "_close_year_ago", "rsi_14", "macd", "macd_signal", "ma_50"]

@@ -84,3 +84,14 @@ def test_revisions(raw):
 def test_order_and_copies_do_not_matter(raw):
     doubled = raw.unionByName(raw).repartition(5)
     assert sorted(cleaning.clean_bars(doubled).collect()) == sorted(cleaning.clean_bars(raw).collect())
+
+
+def test_reload_plan(spark):
+    day = lambda n: dt.date(2025, 1, n)
+    bar = lambda ticker, n, close: (1, T1, day(n), ticker, close, close, close, close, 1.0)
+    # Made-up bars: the 4th and 5th are no sessions; A misses 2, 3 and 6 (3 was delivered without a close), then 8.
+    rows = [bar("FULL", n, 1.0) for n in (1, 2, 3, 6, 7, 8, 9)] + [bar("A", n, 1.0) for n in (1, 7, 9)] + [bar("A", 3, NAN), bar("A", 4, NAN)]
+    rows += [bar("LATE", 7, 1.0), bar("LATE", 2, None)]
+    got = cleaning.reload_plan(spark.createDataFrame(rows, BAR_LOADS_SCHEMA)).collect()
+    assert sorted(map(tuple, got)) == [("A", day(2), day(7), 3, 1), ("A", day(8), day(9), 1, 0)]
+    assert cleaning.reload_plan(spark.createDataFrame([], BAR_LOADS_SCHEMA)).count() == 0

@@ -99,10 +99,10 @@ def test_global_sharpe_rank_matches_the_definition(spark):
     rows = [(f"T{i}", v) for i, v in enumerate(values)]
     points = spark.createDataFrame(rows, "ticker string, sharpe_ratio double")
     known = [v for v in values if v is not None]
-    for ranges in (1, 8, 64):
-        got = {r.ticker: r.rank for r in metrics.sharpe_ranking(points, ranges=ranges).collect()}
-        for ticker, v in rows:
-            want = len(known) + 1 if v is None else 1 + sum(1 for k in known if k > v)
-            assert got[ticker] == want, (ranges, ticker)
+    got = {r.ticker: r.rank for r in metrics.sharpe_ranking(points).collect()}
+    assert len(got) == len(rows)
+    for ticker, v in rows:
+        want = len(known) + 1 if v is None else 1 + sum(1 for k in known if k > v)
+        assert got[ticker] == want, ticker
     top = metrics.sharpe_ranking(points, top=3).collect()
     assert all(r.rank <= 3 for r in top) and len(top) >= 3
