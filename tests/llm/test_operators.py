@@ -152,3 +152,16 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
     found = {r.path: (r.license, r.inherited_from) for r in licenses.file_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
     assert found["a/x.py"] == ("MIT", "a/") and found["a/b/c/y.py"] == ("GPL-3.0", "a/b/")
     assert found["a/b/z.py"] == ("Apache-2.0", None) and found["q/w.py"] == (None, None)
+
+
+def test_licences_of_full_texts_and_of_notices_within_paragraphs(spark):
+    texts = dict(licenses.full_texts())
+    prose = "This long paragraph tells how the version under review was made. "
+    files = [(f"{name}/LICENSE", f"Copyright 2020 A. Maker\n\n{text}") for name, text in texts.items()]
+    files += [("MIT/x.py", ""), ("p/a", prose + "Released under the MIT License. " + prose),
+              ("p/b", prose + "It is under the GNU Lesser General Public License, version 3. " + prose),
+              ("p/c", "# Copyright 2020 A. Maker\n# " + texts["MIT"].replace("\n", "\n# ") + "\nimport os" * 500),
+              ("p/d", prose + "A driving license is required. " + prose)]
+    found = {r.path: r.license for r in licenses.file_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert {name: found[f"{name}/LICENSE"] for name in texts} == {name: name for name in texts}
+    assert [found[path] for path in ("MIT/x.py", "p/a", "p/b", "p/c", "p/d")] == ["MIT", "MIT", "LGPL-3.0", "MIT", None]
