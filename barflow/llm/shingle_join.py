@@ -155,7 +155,7 @@ def divide_skip(values: np.ndarray, offsets: np.ndarray, percent: int) -> np.nda
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80,
-                   of_text: Sets | None = None, agreement: float = 0.05) -> DataFrame:
+                   of_text: Sets | None = None, agreement: float = 0) -> DataFrame:
     """Rows (key, n_shingles, component_id): documents connected by ``100 * shared >= percent * union``.
 
     A document's set holds its distinct shingles of ``words`` words, lower-cased
@@ -164,11 +164,9 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     group.  Equal sets are joined by their 64-bit id before any search.
     ``of_text`` makes other sets than shingles from the bytes of texts.
 
-    ``agreement`` is the share of a set's segments in which it must agree with
-    those it is gathered with.  With 0 every link is found.  Sets at the
-    least similarity agree in about a third of their segments, so the default
-    loses none in practice, and it keeps apart texts that merely quote the same
-    passage, of which there are many at low similarities.
+    Every link is found.  A positive ``agreement`` saves shuffled texts but
+    loses links: it is the share of a set's segments in which it must agree
+    with the first set of each gathering, which need not be its near copy.
     """
     of_text = of_text or (lambda data, offsets: texts.shingles(data, offsets, words))
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))

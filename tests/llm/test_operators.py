@@ -8,11 +8,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from barflow.llm import (byte_bpe, components, context_tree, identifiers, language, licenses, packing, quality,
-                         shingle_join, spot_signatures, vector_links, word_counts)
+                         shingle_join, spot_signatures, texts, vector_links, word_counts)
 
 PROSE = "the cat sat on the mat and the dog lay by the door of a house in the old town " * 4
 TEXTS = [None, "", " \n ", "one", "123 !!", PROSE, PROSE, PROSE + "today", "Ünï 漢字 🙂 " * 30, "word " * 20000]
@@ -44,6 +45,26 @@ def test_near_copies_match_brute_force(docs, nothing):
     assert shingle_join.similar_groups(nothing).isEmpty()
 
 
+def test_near_copies_meet_though_others_share_each_of_their_segments(spark):
+    chance = np.random.default_rng(5)
+    words = np.array([f"w{k}" for k in range(4000)])
+    value = np.array([texts.shingles(*texts.utf8(pa.array([word])), 1)[0][0] for word in words])
+    segment = texts.mix(value + np.uint64(1)) % np.uint64(39)  # sets of 94 to 140 words have 39 segments
+    name = lambda chosen: int(texts.mix(texts.mix(value[chosen]).sum(keepdims=True) + np.uint64(len(chosen))).view(np.int64)[0])
+    while True:  # two near copies that come late in the order of sets
+        copy = chance.permutation(4000)[:105]
+        if min(name(copy), name(copy[:100])) > 0.6 * 2**63:
+            break
+    sets = [copy, copy[:100]]
+    for k in range(39 * 8):
+        own = copy[segment[copy] == k % 39]
+        others = chance.permutation(np.flatnonzero(segment != k % 39))
+        sets.append(np.concatenate([own, others[: 100 - len(own)]]))
+    rows = [(k, " ".join(words[chosen])) for k, chosen in enumerate(sets)]
+    found = shingle_join.similar_groups(spark.createDataFrame(rows, "doc_id bigint, text string"), words=1, percent=80)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {k: max(0, k - (k == 1)) for k in range(len(sets))}
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(9)] + [(20, 21), (21, 20)], "a bigint, b bigint")
     found = {r.node: r.component for r in components.connected(links, "a", "b").collect()}
