@@ -19,6 +19,7 @@ from barflow.llm.texts import restartable
 
 BUCKET = 512  # vectors that one comparison holds at most
 BLOCK = 2048
+DRAWN = 16_384  # vectors that one draw of the audit holds at most
 
 
 def _matrix(column) -> np.ndarray:
@@ -117,24 +118,44 @@ def _neighbours_meet(graph: DataFrame, units: DataFrame, keep: int) -> DataFrame
     return meeting.select("id", "other", "unit").mapInArrow(compare, "id bigint, other bigint, near double").where("id != other and near > 0")
 
 
-def recall(graph: DataFrame, units: DataFrame, threshold: float, keep: int, sample: int) -> float:
-    """Share of the links of about ``sample`` vectors, at most ``keep`` each, that the graph holds."""
-    number = max(1, units.count())
-    chosen = units.where(F.pmod(F.xxhash64(F.lit("audit"), "id"), F.lit(1_000_003)) < int(1_000_003 * min(1.0, sample / number)) + 1)
-    asked = chosen.toPandas()
-    if not len(asked):
-        return 1.0
-    shared = SparkContext.getOrCreate().broadcast((asked["id"].to_numpy(), np.stack(asked["unit"])))
+def true_links(units: DataFrame, number: int, threshold: float, keep: int, sample: int) -> DataFrame:
+    """Rows (id, links): vectors drawn at random and their links among all vectors, at most ``keep`` each.
 
-    def count(batches):
-        ids, x = shared.value
-        for batch in batches:
-            near = _matrix(batch.column(1)) @ x.T >= threshold
-            near &= batch.column(0).to_numpy()[:, None] != ids
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(near.sum(0))], ["id", "links"])
-
-    true = units.mapInArrow(count, "id bigint, links bigint").groupBy("id").agg(F.least(F.sum("links"), F.lit(keep)).alias("links"))
-    held = graph.where(F.col("near") >= threshold).groupBy("id").agg(F.least(F.count("*"), F.lit(keep)).alias("held"))
+    Draws of ``sample`` vectors and more go on until they have that many links
+    together, or until every vector was drawn; those without a link are left out.
+    """
+    place, places = F.pmod(F.xxhash64(F.lit("audit"), "id"), F.lit(1_000_003)), 1_000_003
+    found, seen, start, size = [], 0, 0, sample
+    while seen < sample and start < places:
+        stop = start + int(places * min(1.0, size / max(1, number))) + 1
+        asked = units.where((place >= start) & (place < stop)).toPandas()
+        start, size = stop, min(4 * size, DRAWN)
+        if not len(asked):
+            continue
+        shared = SparkContext.getOrCreate().broadcast((asked["id"].to_numpy(), np.stack(asked["unit"])))
+
+        def count(batches, shared=shared):
+            ids, x = shared.value
+            links = np.zeros(len(ids), np.int64)
+            for batch in batches:
+                own, units = batch.column(0).to_numpy(), _matrix(batch.column(1))
+                for k in range(0, len(own), 256):
+                    near = units[k : k + 256] @ x.T >= threshold
+                    row, column = np.nonzero(near)
+                    links += np.bincount(column[own[k + row] != ids[column]], minlength=len(ids))
+            some = links > 0
+            yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(links[some])], ["id", "links"])
+
+        linked = units.mapInArrow(count, "id bigint, links bigint").groupBy("id").agg(F.least(F.sum("links"), F.lit(keep)).alias("links")).collect()
+        found += [(row["id"], row["links"]) for row in linked]
+        seen += sum(row["links"] for row in linked)
+        shared.unpersist()
+    return units.sparkSession.createDataFrame(found, "id bigint, links bigint")
+
+
+def recall(graph: DataFrame, true: DataFrame, threshold: float) -> float:
+    """Share of the ``true`` links that the graph holds; 1 if there are none."""
+    held = graph.where(F.col("near") >= threshold).join(F.broadcast(true.select("id")), "id").groupBy("id").agg(F.countDistinct("other").alias("held"))
     row = true.join(held, "id", "left").agg(F.sum(F.least("links", F.coalesce("held", F.lit(0)))), F.sum("links")).first()
     return row[0] / row[1] if row[1] else 1.0
 
@@ -160,26 +181,34 @@ def _links_within(groups: DataFrame, threshold: float) -> DataFrame:
 
 
 def linked_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding", threshold: float = 0.95, keep: int = 10,
-                   tables: int = 10, least_recall: float = 0.99, rounds: int = 6, audit: int = 300) -> DataFrame:
+                   tables: int = 10, least_recall: float = 0.99, rounds: int = 30, audit: int = 300) -> DataFrame:
     """Rows (key, n_links, component_id, kept): groups of vectors with a cosine of at least ``threshold``.
 
     A vector that is null, zero, of another length than most, or holds null or
     non-finite values has no links and stays alone.  ``n_links`` counts direct
     links, ``component_id`` is the smallest key of the group, and ``kept`` marks
     the row that bears it.
+
+    The search goes on until the graph holds ``least_recall`` of about ``audit``
+    links that a comparison with all vectors finds, and fails if ``rounds`` do
+    not suffice.
     """
     rows = rows.select(F.col(key).alias("id"), F.col(vector).alias("vector"))
     size = rows.where("vector is not null").agg(F.mode(F.size("vector"))).first()[0] or 0
     units = restartable(_valid(rows, "vector", size))
     number = units.count()
-    graph = None
+    true = true_links(units, number, threshold, keep, audit)
+    graph, held = None, 0.0
     for turn in range(rounds):
         found = _first_neighbours(units, number, keep, threshold, range(turn * tables, (turn + 1) * tables))
         graph = restartable(found if graph is None else found.unionByName(graph))
         lists = restartable(_nearest(graph, keep))
         graph = restartable(graph.where(F.col("near") >= threshold).unionByName(lists).unionByName(_neighbours_meet(lists, units, keep)).distinct())
-        if recall(graph, units, threshold, keep, audit) >= least_recall:
+        held = recall(graph, true, threshold)
+        if held >= least_recall:
             break
+    else:
+        raise RuntimeError(f"after {rounds} rounds the graph holds {held:.3f} of the links, fewer than {least_recall}")
     groups = restartable(connected(graph.where(F.col("near") >= threshold), "id", "other").withColumnRenamed("node", "id"))
     links = _links_within(groups.join(units, "id"), threshold)
     component = F.coalesce("component", "id")

@@ -167,6 +167,22 @@ def test_vectors_match_brute_force(spark):
     assert all(found[k].n_links == 0 and found[k].kept for k in range(len(x), len(rows)))
 
 
+def test_rare_vector_links_are_audited(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(3000, 32))
+    x[-4:] = x[:4] + rng.normal(0, 0.02, (4, 32))
+    rows = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id bigint, embedding array<double>")
+    found = {r.vec_id: r.component_id for r in vector_links.linked_vectors(rows, audit=20).collect()}
+    assert found == {k: k if k < 2996 else k - 2996 for k in range(3000)}
+    units = vector_links._valid(rows.withColumnRenamed("vec_id", "id"), "embedding", 32)
+    true = vector_links.true_links(units, 3000, 0.95, keep=10, sample=20)
+    assert sorted(map(tuple, true.collect())) == [(k, 1) for k in (0, 1, 2, 3, 2996, 2997, 2998, 2999)]
+    nothing = spark.createDataFrame([], "id bigint, other bigint, near double")
+    assert vector_links.recall(nothing, true, 0.95) == 0
+    with pytest.raises(RuntimeError, match="of the links"):
+        vector_links.linked_vectors(rows, audit=20, rounds=1, least_recall=1.1)
+
+
 def test_licences_are_inherited_from_the_nearest_folder(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/COPYING", "Licensed under the GNU General Public License, version 3"),
              ("a/x.py", ""), ("a/b/c/y.py", None), ("a/b/z.py", "# Licensed under the Apache License, Version 2.0"), ("q/w.py", "plain")]
