@@ -17,51 +17,59 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from barflow.llm import texts, word_ids
 from barflow.llm.texts import restartable
 
-# Words whose ids a worker remembers before it starts afresh.
-CACHED_WORDS = 400_000
 _workers: dict = {}
 
+# Kinds of neighbouring bytes between which the tokenizer always cuts.  It takes digits one by one and keeps
+# letters and signs apart, but an apostrophe may belong to the letters after it.
+_CUTS = np.zeros((7, 7), bool)
+_CUTS[word_ids.DIGIT, :] = _CUTS[:, word_ids.DIGIT] = True
+_CUTS[word_ids.LETTER, [word_ids.QUOTE, word_ids.SIGN]] = _CUTS[word_ids.SIGN, word_ids.LETTER] = True
 
-def _parts(word: bytes) -> tuple[bytes, ...]:
-    """A word as parts with the same ids: small letters, and a final comma or full stop after a letter by itself.
 
-    The tokenizer puts everything in lower case and keeps letters and signs
-    apart.  Only plain ASCII is lowered here, as accents may compose differently.
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Texts in small letters, and start, end and row of parts that the tokenizer treats by themselves.
+
+    Only parts in plain ASCII are lowered here, as accents may compose differently.
     """
-    if word[-1:] in b".," and word[-2:-1].isalpha():
-        return (*_parts(word[:-1]), word[-1:])
-    return (word.lower() if word.isascii() else word,)
+    starts, ends, _ = texts.words(data, offsets)
+    kind = word_ids.KIND[data]
+    inside = np.flatnonzero(_CUTS[kind[:-1], kind[1:]]) + 1
+    edge = np.zeros(len(data) + 1, bool)
+    edge[inside] = edge[starts] = True
+    edge[:-1] &= kind > word_ids.BLANK
+    last = np.zeros(len(data) + 1, bool)
+    last[inside] = last[ends] = True
+    last[1:] &= kind > word_ids.BLANK
+    starts, ends = np.flatnonzero(edge), np.flatnonzero(last)
+    wide = np.concatenate([[0], np.cumsum(kind == word_ids.WIDE)])
+    lowered = texts.LOWER[data]
+    kept = np.flatnonzero(wide[ends] > wide[starts])
+    kept = word_ids.picked(starts[kept], (ends - starts)[kept])
+    lowered[kept] = data[kept]
+    return lowered, starts, ends, np.searchsorted(offsets, starts, "right") - 1
 
 
 def _token_bytes(tokenizer: str, column: pa.Array, end_id: int):
-    """Little-endian 32-bit ids of each text, then ``end_id``.
-
-    The tokenizer drops white space and never looks across it, so each distinct
-    word is encoded once and its ids are remembered.
-    """
-    state = _workers.get(tokenizer)
-    if state is None:
+    """Little-endian 32-bit ids of each text, then ``end_id``."""
+    words = _workers.get(tokenizer)
+    if words is None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        state = _workers[tokenizer] = (Tokenizer.from_str(tokenizer), {})
-    model, known = state
-    end = np.uint32(end_id).tobytes()
-    texts = column.cast(pa.large_binary()).to_pylist()
-    for start in range(0, len(texts), 256):
-        split = [(text or b"").split() for text in texts[start : start + 256]]
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        new = {word: _parts(word) for words in split for word in words if word not in known}
-        parts = list({part for parts in new.values() for part in parts if part not in known})
-        for part, found in zip(parts, model.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)):
-            known[part] = np.array(found.ids, "<u4").tobytes()
-        for word, parts in new.items():
-            known[word] = b"".join([known[part] for part in parts])
-        for words in split:
-            yield b"".join([known[word] for word in words]) + end
+        words = _workers[tokenizer] = word_ids.WordIds(word_ids.encoder(Tokenizer.from_str(tokenizer)))
+    for start, stop in texts.slices(column):
+        data, starts, ends, row = _words(*texts.utf8(column[start:stop]))
+        ids, size = words.of(data, starts, ends)
+        number = np.bincount(row, size, stop - start).astype(np.int64) + 1
+        until = np.cumsum(number)
+        whole = np.full(until[-1], end_id, "<u4")
+        whole[np.delete(np.arange(len(whole)), until - 1)] = ids
+        whole = memoryview(whole).cast("B")
+        for last, count in zip(until.tolist(), number.tolist()):
+            yield whole[4 * (last - count) : 4 * last]
 
 
 def pieces(tokenizer: str, text: str | Column, window: int, end_id: int) -> Column:

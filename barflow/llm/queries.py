@@ -8,7 +8,7 @@ import os
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from barflow.llm import (byte_bpe, context_tree, identifiers, language, neighbours, packing, quality, shingle_join,
+from barflow.llm import (alignment, byte_bpe, context_tree, identifiers, language, neighbours, packing, quality, ranked_search, shingle_join,
                          spot_signatures, texts, vector_links, word_counts)
 
 
@@ -103,3 +103,14 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of at least 0.95."""
     return vector_links.linked_vectors(_read(spark, data_dir, "embeddings"))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer line up in every document."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return alignment.link_statistics(_read(spark, data_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best."""
+    return ranked_search.ranked(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))

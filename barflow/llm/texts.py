@@ -69,10 +69,10 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and row of every run of non-space bytes; words never span two rows."""
+def words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and row of every run of bytes that are not ``between`` words; words never span two rows."""
     inside = np.zeros(len(data) + 2, bool)
-    np.logical_not(SPACES[data], out=inside[1:-1])
+    np.logical_not(between[data], out=inside[1:-1])
     first = inside[1:-1] & ~inside[:-2]
     last = inside[1:-1] & ~inside[2:]
     heads = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -84,7 +84,20 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte range, all from one running polynomial sum."""
+    """A 64-bit hash of each byte range, from running polynomial sums; ranges are in order and do not overlap.
+
+    A hash does not depend on where its range stands, so a long text is summed piece by piece.
+    """
+    result, at = np.empty(len(starts), np.uint64), 0
+    while at < len(starts):
+        stop = max(at + 1, int(np.searchsorted(ends, starts[at] + 2 * SLICE_BYTES, "right")))
+        first = starts[at]
+        result[at:stop] = _hashes(data[first : ends[stop - 1]], starts[at:stop] - first, ends[at:stop] - first)
+        at = stop
+    return result
+
+
+def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     global _powers, _inverses
     if len(_powers) <= len(data):
         size = len(data) + 1
