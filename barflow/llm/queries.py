@@ -8,8 +8,8 @@ import os
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from barflow.llm import (alignment, byte_bpe, context_tree, identifiers, language, neighbours, packing, quality, ranked_search, shingle_join,
-                         spot_signatures, texts, vector_links, word_counts)
+from barflow.llm import (alignment, byte_bpe, context_tree, identifiers, language, neighbours, packing, quality, ranked_search,
+                         repeated_passages, shingle_join, spot_signatures, texts, vector_links, word_counts)
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -114,3 +114,10 @@ def aligned_documents(spark: SparkSession, data_dir: str, tokenizers: str | None
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that answer each benchmark item best."""
     return ranked_search.ranked(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
+def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document keeps when all passages of 200 bytes that stand more than once in the corpus are removed."""
+    found = repeated_passages.without_repeats(_read(spark, data_dir, "documents"), keep_first=False)
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))

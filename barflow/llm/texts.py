@@ -7,11 +7,12 @@ longer than a slice is handled alone.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, functions as F
 
 from barflow.session import ensure_checkpoint_dir
@@ -42,6 +43,32 @@ def restartable(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def sieve(rows: DataFrame, name: str, bits: int = 26) -> Callable[[Column], Column]:
+    """A test for hashes that lets all in column ``name`` pass, and few others while these are fewer than ``2 ** bits``.
+
+    It keeps rows out of a shuffle that the join behind it would drop; its size does not depend on the input.
+    """
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(1 << bits, bool)
+        for batch in batches:
+            seen[batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64) >> np.uint64(64 - bits)] = True
+        words = np.packbits(seen).view(np.int64)
+        at = np.flatnonzero(words)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(words[at])], ["at", "bits"])
+
+    found = rows.select(name).mapInArrow(collect, "at bigint, bits bigint").groupBy("at").agg(F.bit_or("bits").alias("bits")).toPandas()
+    words = np.zeros(1 << bits - 6, np.int64)
+    words[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    shared = SparkContext.getOrCreate().broadcast(words)
+
+    @F.arrow_udf("boolean")
+    def passes(column: pa.Array) -> pa.Array:
+        at = column.to_numpy(zero_copy_only=False).view(np.uint64) >> np.uint64(64 - bits)
+        return pa.array(shared.value.view(np.uint8)[at >> np.uint64(3)] >> (np.uint64(7) - (at & np.uint64(7))).astype(np.uint8) & 1 == 1)
+
+    return passes
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A string column as one byte array and the row offsets into it; null counts as empty."""
     column = pc.fill_null(column, "").cast(pa.large_binary())
@@ -97,7 +124,8 @@ def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     return result
 
 
-def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def running(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Polynomial sums up to each place, and the factors that make the sum of a range independent of where it starts."""
     global _powers, _inverses
     if len(_powers) <= len(data):
         size = len(data) + 1
@@ -105,7 +133,12 @@ def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
         _inverses = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(size, _INVERSE)]))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _inverses[starts])
+    return sums, _inverses
+
+
+def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    sums, inverses = running(data)
+    return mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
