@@ -118,10 +118,11 @@ def suffix_order(data: np.ndarray, places: np.ndarray, depth: int) -> tuple[np.n
     word = np.zeros(len(data) - 7, np.uint64)
     for k in range(8):
         word = (word << np.uint64(8)) | data[k : len(data) - 7 + k]
-    ranks, reach = [np.unique(word, return_inverse=True)[1]], 8
+    ranks, reach = [np.unique(word, return_inverse=True)[1].astype(np.int32)], 8
     while 2 * reach <= depth:
         last = ranks[-1]
-        ranks.append(np.unique(last[:-reach] * (int(last.max()) + 1) + last[reach:], return_inverse=True)[1])
+        pair = (last[:-reach].astype(np.int64) << 32) | last[reach:]
+        ranks.append(np.unique(pair, return_inverse=True)[1].astype(np.int32))
         reach *= 2
     order = places[np.lexsort((places, ranks[-1][places + depth - reach], ranks[-1][places]))]
     common = np.zeros(len(order), np.int64)
