@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -150,6 +151,35 @@ def _ragged(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return column.values.to_numpy(zero_copy_only=False)[offsets[0] : offsets[-1]], (offsets - offsets[0]).astype(np.int64)
 
 
+def _slices(files: tuple[str, bytes], column: pa.Array) -> Iterator[pa.StructArray]:
+    """Aligned tokens of texts that have a space before them, a few megabytes of text at a time."""
+    both = _tokenizers(*files)
+    for start, stop in texts.slices(column):
+        data, offsets = texts.utf8(column[start:stop])
+        a, a_first, a_bytes = _tokens(both.a, both.a_size, data, offsets, _byte_level_words)
+        b, b_first, b_bytes = _tokens(both.b, both.b_size, data, offsets, _piece_words)
+        good = (a_bytes == np.diff(offsets)) & (b_bytes == np.diff(offsets))
+        if not good.all():
+            a, b = a[np.repeat(good, np.diff(a_first))], b[np.repeat(good, np.diff(b_first))]
+            a_first, b_first = (np.concatenate([[0], np.cumsum(np.diff(x) * good)]) for x in (a_first, b_first))
+        i, j = lockstep(np.cumsum(both.a_size[a]), a_first, np.cumsum(both.b_size[b]), b_first)
+        groups = np.searchsorted(i, a_first)
+        own = np.repeat(np.arange(stop - start), np.diff(groups))
+        yield pa.StructArray.from_arrays([_lists(a, a_first), _lists(b, b_first), _lists(i + 1 - a_first[own], groups),
+                                          _lists(j + 1 - b_first[own], groups)], ["a", "b", "a_cuts", "b_cuts"])
+
+
+def _files(byte_level_file: str, piece_file: str):
+    """Both tokenizers' files, sent to the executors."""
+    with open(byte_level_file, encoding="utf-8") as byte_level, open(piece_file, "rb") as pieces:
+        return SparkContext.getOrCreate().broadcast((byte_level.read(), pieces.read()))
+
+
+def _spaced(text: str | Column) -> Column:
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(F.length(text) > 0, F.concat(F.lit(" "), text))
+
+
 def aligned(text: str | Column, byte_level_file: str, piece_file: str) -> Column:
     """Struct (a, b, a_cuts, b_cuts): both token lists of a space and the text, and where they are cut into groups.
 
@@ -159,31 +189,14 @@ def aligned(text: str | Column, byte_level_file: str, piece_file: str) -> Column
     are plain text.  A null or empty text, and one that the tokens of either
     side do not spell, has no tokens.
     """
-    with open(byte_level_file, encoding="utf-8") as file:
-        byte_level = file.read()
-    with open(piece_file, "rb") as file:
-        shared = SparkContext.getOrCreate().broadcast((byte_level, file.read()))
-    text = F.col(text) if isinstance(text, str) else text
+    files = _files(byte_level_file, piece_file)
 
     @F.arrow_udf(_ALIGNED)
     def align(column: pa.Array) -> pa.Array:
-        both, parts = _tokenizers(*shared.value), []
-        for start, stop in texts.slices(column):
-            data, offsets = texts.utf8(column[start:stop])
-            a, a_first, a_bytes = _tokens(both.a, both.a_size, data, offsets, _byte_level_words)
-            b, b_first, b_bytes = _tokens(both.b, both.b_size, data, offsets, _piece_words)
-            good = (a_bytes == np.diff(offsets)) & (b_bytes == np.diff(offsets))
-            if not good.all():
-                a, b = a[np.repeat(good, np.diff(a_first))], b[np.repeat(good, np.diff(b_first))]
-                a_first, b_first = (np.concatenate([[0], np.cumsum(np.diff(x) * good)]) for x in (a_first, b_first))
-            i, j = lockstep(np.cumsum(both.a_size[a]), a_first, np.cumsum(both.b_size[b]), b_first)
-            groups = np.searchsorted(i, a_first)
-            own = np.repeat(np.arange(stop - start), np.diff(groups))
-            parts.append(pa.StructArray.from_arrays([_lists(a, a_first), _lists(b, b_first), _lists(i + 1 - a_first[own], groups),
-                                                     _lists(j + 1 - b_first[own], groups)], ["a", "b", "a_cuts", "b_cuts"]))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([(k, pa.list_(pa.int32())) for k in ("a", "b", "a_cuts", "b_cuts")]))
-
-    return align(F.when(F.length(text) > 0, F.concat(F.lit(" "), text)))
+        kind = pa.struct([(k, pa.list_(pa.int32())) for k in ("a", "b", "a_cuts", "b_cuts")])
+        return pa.concat_arrays([*_slices(files.value, column), pa.array([], kind)])
+
+    return align(_spaced(text))
 
 
 def written(a: np.ndarray, a_first: np.ndarray, b: np.ndarray, b_first: np.ndarray, i: np.ndarray, j: np.ndarray) -> list[str]:
@@ -214,17 +227,23 @@ def link_statistics(docs: DataFrame, byte_level_file: str, piece_file: str, key:
     Texts are tokenised once.  The commonest pairs, a bounded number, are
     looked up where texts are read; no other pair is hot, and they are joined.
     """
+    files = _files(byte_level_file, piece_file)
+
     @F.arrow_udf("struct<n_a:bigint,n_b:bigint,n_groups:bigint,groups_sha256:string,pairs:array<bigint>>")
     def described(column: pa.Array) -> pa.Array:
-        (a, a_first), (b, b_first), (i, groups), (j, _) = (_ragged(column.field(k)) for k in ("a", "b", "a_cuts", "b_cuts"))
-        own = np.repeat(np.arange(len(column)), np.diff(groups))
-        i, j = i + a_first[own] - 1, j + b_first[own] - 1
-        digests = [hashlib.sha256(x.encode()).hexdigest() if x else "" for x in written(a, a_first, b, b_first, i, j)]
-        pairs = pa.ListArray.from_arrays(pa.array(groups.astype(np.int32)), pa.array((a[i].astype(np.int64) << 32) | b[j]))
-        return pa.StructArray.from_arrays([pa.array(np.diff(a_first)), pa.array(np.diff(b_first)), pa.array(np.diff(groups)), pa.array(digests, pa.string()), pairs],
-                                          ["n_a", "n_b", "n_groups", "groups_sha256", "pairs"])
-
-    rows = docs.select(F.col(key).alias("key"), described(aligned(text, byte_level_file, piece_file)).alias("d"))
+        parts = []
+        for part in _slices(files.value, column):
+            (a, a_first), (b, b_first), (i, groups), (j, _) = map(_ragged, part.flatten())
+            own = np.repeat(np.arange(len(part)), np.diff(groups))
+            i, j = i + a_first[own] - 1, j + b_first[own] - 1
+            digests = [hashlib.sha256(x.encode()).hexdigest() if x else "" for x in written(a, a_first, b, b_first, i, j)]
+            pairs = pa.ListArray.from_arrays(pa.array(groups.astype(np.int32)), pa.array((a[i].astype(np.int64) << 32) | b[j]))
+            parts.append([*(pa.array(np.diff(x)) for x in (a_first, b_first, groups)), pa.array(digests, pa.string()), pairs])
+        kinds = [pa.int64()] * 3 + [pa.string(), pa.list_(pa.int64())]
+        columns = [pa.concat_arrays([*(part[k] for part in parts), pa.array([], kind)]) for k, kind in enumerate(kinds)]
+        return pa.StructArray.from_arrays(columns, ["n_a", "n_b", "n_groups", "groups_sha256", "pairs"])
+
+    rows = docs.select(F.col(key).alias("key"), described(_spaced(text)).alias("d"))
     rows = texts.restartable(rows.select("key", "d.*", F.monotonically_increasing_id().alias("row")))
     counts = rows.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count("*").alias("count"))
     of_b = F.col("pair").bitwiseAND(0xFFFFFFFF)
