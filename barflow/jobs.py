@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from barflow import config
 from barflow.functions import labels
 from barflow.functions.numeric import round_half_even
-from barflow.operators import cleaning, correlation, indicators, metrics, reports, series, signals, watchlists
-from barflow.plans import tables
+from barflow.operators import adjustments, cleaning, correlation, history, indicators, metrics, portfolio, reports, series, signals, watchlists
+from barflow.plans import commentary, dated, tables, watchlist_tables
 from barflow.sources import tables as src
 from barflow.sources import vendor
 
@@ -71,6 +71,25 @@ def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.bar_revisions(src.read_bar_loads(spark, data_dir))
 
 
+def bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each bar with the time over which it was the current one."""
+    return history.bar_history(src.read_bar_loads(spark, data_dir))
+
+
+def rescaled_bars(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
+    """The current bars on one price scale, splits and dividends before ``as_of`` included."""
+    return adjustments.rescaled_bars(*_with_actions(spark, data_dir), as_of)
+
+
+def revision_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each revised close was rescaled by a split or dividend, or corrected."""
+    return adjustments.revision_causes(*_with_actions(spark, data_dir))
+
+
+def _with_actions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return src.read_bar_loads(spark, data_dir), src.read_load_runs(spark, data_dir), src.read_corporate_actions(spark, data_dir)
+
+
 def reload_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date ranges to request again: the sessions each ticker lacks between its bars."""
     return cleaning.reload_plan(src.read_bar_loads(spark, data_dir))
@@ -524,39 +543,9 @@ def ingest_report(spark: SparkSession, data_dir: str, as_of: _dt.date = config.D
     return watchlists.ingest_report(_prices(spark, data_dir, as_of=as_of), wl, wm)
 
 
-def _ticker_summaries(prices: DataFrame) -> DataFrame:
-    """Summary figures of every ticker, with the Sharpe inputs kept apart for per-watchlist rates."""
-    enriched = tables.summary_inputs(prices, benchmark="")
-    return enriched.groupBy("ticker").agg(
-        metrics.last_bar(["close", "_close_year_ago", "rsi_14", "macd", "macd_signal", "ma_50"]).alias("last"),
-        metrics.annualised_volatility_pct().alias("annualised_volatility_pct"),
-        metrics.annualised_return_pct().alias("annualised_return_pct"),
-        F.min("drawdown").alias("_min_drawdown"),
-    )
-
-
 def watchlist_summary(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """The scorecard of each watchlist's stocks, in display order, at the watchlist's own rate."""
-    wl, wm = _watch(spark, data_dir)
-    figures = _ticker_summaries(_prices(spark, data_dir, as_of=as_of))
-    rows = watchlists.members(wm).join(watchlists.risk_free_of(wl), "watchlist_id").join(figures, "ticker")
-    return rows.select(
-        "watchlist_id",
-        "position",
-        "ticker",
-        round_half_even("last.close", 2).alias("current_price"),
-        metrics.one_year_return_pct(F.col("last.close"), F.col("last._close_year_ago")).alias("return_1y_pct"),
-        "annualised_volatility_pct",
-        metrics.sharpe_ratio("annualised_return_pct", "annualised_volatility_pct", F.col("risk_free")).alias(
-            "sharpe_ratio"
-        ),
-        round_half_even(F.col("_min_drawdown") * F.lit(100.0), 2).alias("max_drawdown_pct"),
-        round_half_even("last.rsi_14", 1).alias("current_rsi"),
-        labels.macd_trend("last.macd", "last.macd_signal").alias("macd_signal"),
-        labels.scorecard("last.rsi_14", "last.macd", "last.macd_signal", "last.close", "last.ma_50").alias(
-            "signal_scorecard"
-        ),
-    )
+    return watchlist_tables.summary(_prices(spark, data_dir, as_of=as_of), *_watch(spark, data_dir))
 
 
 def watchlist_sharpe_ranking(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
@@ -582,10 +571,13 @@ def watchlist_sharpe_ranking(spark: SparkSession, data_dir: str, as_of: _dt.date
 
 def watchlist_correlation(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """Return correlations among each watchlist's stocks, listwise per watchlist."""
-    wm = src.read_watchlist_members(spark, data_dir)
-    targets = watchlists.members(wm).select("watchlist_id", "ticker")
-    bars = watchlists.fan_out_join(targets, _all_series(spark, data_dir, as_of))
-    return correlation.return_correlation(bars, None, "forward", group=["watchlist_id"])
+    return watchlist_tables.correlations(_all_series(spark, data_dir, as_of), src.read_watchlist_members(spark, data_dir))
+
+
+def watchlist_portfolio_report(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
+    """Return, risk and drawdown of each watchlist as one equally weighted portfolio."""
+    returns = series.with_daily_return(_all_series(spark, data_dir, as_of))
+    return portfolio.watchlist_portfolio_report(returns, *_watch(spark, data_dir))
 
 
 def watchlist_rebased_overview(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
@@ -668,7 +660,7 @@ def commentary_requests(spark: SparkSession, data_dir: str, as_of: _dt.date = co
 
 
 # Layout of the folders the writing jobs keep; a new layout never reads an older one's state.
-STATE_LAYOUT = 6
+STATE_LAYOUT = 7
 
 
 def _work_root(spark: SparkSession, job: str, raw: DataFrame) -> str:
@@ -706,6 +698,48 @@ def daily_refresh(
     return refresh.refresh(spark, raw, root, _params(as_of, benchmark, risk_free, universe))
 
 
+def watchlist_refresh(
+    spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
+    """Publish the seven tables of every watchlist and report each one's row count, zero included."""
+    raw = src.read_bar_loads(spark, data_dir)
+    root = root or _work_root(spark, "watchlists", raw)
+    version = f"as_of={as_of.isoformat()}-{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+    return watchlist_tables.refresh(tables.prices_table(raw, as_of), *_watch(spark, data_dir), root, version)
+
+
+def summary_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    start: _dt.date = _dt.date(2025, 1, 1),
+    end: _dt.date = config.DEFAULT_AS_OF,
+    benchmark: str = config.DEFAULT_BENCHMARK,
+    risk_free: float = config.DEFAULT_RISK_FREE,
+    root: str | None = None,
+) -> DataFrame:
+    """The daily summary of each past session with ``start <= as_of < end``, stored by date.
+
+    A date that is run again replaces its former summary; other dates stay.
+    """
+    raw = src.read_bar_loads(spark, data_dir)
+    root = root or _work_root(spark, "summaries", raw)
+    bars = cleaning.clean_bars(raw.where((F.col("date") >= F.lit(start - _dt.timedelta(days=config.LOOKBACK_DAYS))) & (F.col("date") < F.lit(end))))
+    dates = history.sessions(bars, start, end)
+    rows = history.summary_backfill(bars, dates, benchmark, risk_free)
+    dated.replace_dates(rows, root, "summaries", dates)
+    return dated.read_dates(spark, root, "summaries", rows.schema, dates)
+
+
+def market_commentary_offline(
+    spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
+    """Store each watchlist's commentary request for ``as_of``; replies come from outside (:mod:`barflow.plans.commentary`)."""
+    root = root or _work_root(spark, "commentary", src.read_bar_loads(spark, data_dir))
+    digests = watchlist_digests(spark, data_dir, as_of=as_of)
+    commentary.store_requests(reports.commentary_requests(digests, as_of, "digest"), root, as_of)
+    return commentary.stored(spark, root, as_of)
+
+
 def refresh_restart(
     spark: SparkSession,
     data_dir: str,
@@ -779,6 +813,33 @@ def stream_bar_loads(
     return _stream(spark, data_dir, root, stream.STORED, {"as_of": as_of})
 
 
+def stream_bar_loads_partial(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    stop_at: _dt.datetime = _dt.datetime(2025, 9, 1, tzinfo=_dt.timezone.utc),
+    as_of: _dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
+    """The stored bars of a delivery stream that was stopped at a load time and resumed, at both moments.
+
+    The stream takes in what was loaded before ``stop_at`` and stops.  Started
+    again, it goes on from its saved progress with everything else.
+    """
+    from barflow.plans import publish
+    from barflow.streaming import bars as stream
+
+    root = root or f"{_work_root(spark, 'stream', src.read_bar_loads(spark, data_dir))}/stopped-{stop_at:%Y%m%dT%H%M%S}-{as_of}"
+    source, files = stream.table_source(spark, data_dir, "bar_loads.parquet")
+    if publish.entry(spark, root, "bars_at_stop") is None:
+        stream.run_until_caught_up(spark, source, root, files=files, as_of=as_of, until=stop_at)
+        publish.publish(stream.current(spark, root, stream.STORED), root, "bars_at_stop", f"{stop_at:%Y%m%dT%H%M%S}")
+    stream.release(spark, root, as_of)
+    stream.run_until_caught_up(spark, source, root, files=files, as_of=as_of)
+    stages = {"stopped": publish.read_published(spark, root, "bars_at_stop", schema=src.BARS_SCHEMA), "final": stream.current(spark, root, stream.STORED)}
+    stopped, final = (bars.select(F.lit(stage).alias("stage"), *tables.BAR_COLUMNS) for stage, bars in stages.items())
+    return stopped.unionByName(final)
+
+
 def stream_daily_returns(
     spark: SparkSession, data_dir: str, root: str | None = None, as_of: _dt.date = config.DEFAULT_AS_OF
 ) -> DataFrame:

@@ -45,8 +45,8 @@ def current_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def to_bars(rows: DataFrame) -> DataFrame:
-    """Bars schema from raw-shaped rows: NaN prices become NULL, volume a whole number."""
+def to_bars(rows: DataFrame, *more: str) -> DataFrame:
+    """Bars schema from raw-shaped rows: NaN prices become NULL, volume a whole number; ``more`` columns stay."""
     return rows.select(
         "date",
         "ticker",
@@ -55,6 +55,7 @@ def to_bars(rows: DataFrame) -> DataFrame:
         nan_to_null("low").alias("low"),
         nan_to_null("close").alias("close"),
         whole_number("volume").alias("volume"),
+        *more,
     )
 
 

@@ -123,8 +123,8 @@ REQUEST = (
 )
 
 
-def commentary_requests(digest_rows: DataFrame, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
-    """One language-model request per digest: title, system and user text, and sampling settings."""
+def commentary_requests(digest_rows: DataFrame, as_of: _dt.date = config.DEFAULT_AS_OF, *more: str) -> DataFrame:
+    """One language-model request per digest: title, system and user text, and sampling settings; ``more`` columns stay."""
     day = F.date_format(F.lit(as_of), "dd MMM yyyy")
     return digest_rows.select(
         "watchlist_id",
@@ -133,6 +133,7 @@ def commentary_requests(digest_rows: DataFrame, as_of: _dt.date = config.DEFAULT
         F.concat(F.lit(REQUEST), F.col("digest")).alias("user_text"),
         F.lit(400).cast("int").alias("max_tokens"),
         F.lit(0.3).alias("temperature"),
+        *more,
     )
 
 

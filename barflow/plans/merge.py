@@ -8,8 +8,8 @@ whatever order loads arrive in and however often one is merged.
 
 The table is kept in ticker-hash buckets (:mod:`barflow.plans.buckets`):
 a merge rewrites only the buckets its loads touch, records the loads it
-merged with their row counts, and becomes visible with one commit entry.  A
-load recorded with all its rows is skipped, and a merge that stopped part way is
+merged with a hash of their rows, and becomes visible with one commit entry.  A
+load whose rows have not changed since is skipped, and a merge that stopped part way is
 never visible.
 """
 
@@ -34,7 +34,7 @@ STORED_SCHEMA = T.StructType(
         T.StructField("pick", T.StructType([BAR_LOADS_SCHEMA[c] for c in PICK_ORDER])),
     ]
 )
-MERGED_SCHEMA = T.StructType([T.StructField("load_id", T.LongType()), T.StructField("rows", T.LongType())])
+MERGED_SCHEMA = T.StructType([T.StructField("load_id", T.LongType()), T.StructField("content", T.LongType())])
 
 
 def stored_form(rows: DataFrame) -> DataFrame:
@@ -61,8 +61,8 @@ def _latest_version(spark: SparkSession, root: str) -> int:
 
 
 def merged_loads(spark: SparkSession, root: str) -> DataFrame:
-    """Every load merged so far, with the number of rows it had then."""
-    return buckets.read_current(spark, root, MERGED, MERGED_SCHEMA).groupBy("load_id").agg(F.max("rows").alias("rows"))
+    """(load_id, content) of every load as it was merged."""
+    return buckets.read_current(spark, root, MERGED, MERGED_SCHEMA)
 
 
 def merge_loads(
@@ -70,14 +70,18 @@ def merge_loads(
 ) -> int:
     """Merge the loads of ``raw`` not merged yet (or only ``load_ids``); return the new version.
 
-    A load that has more rows than when it was merged is merged again.  Returns the current version unchanged when every load was merged before.
+    A load whose rows have changed since it was merged is merged again: more
+    rows, or other values.  Returns the current version unchanged when every
+    load was merged before.
     """
     current = _latest_version(spark, root)
-    candidates = raw.groupBy("load_id").agg(F.count(F.lit(1)).alias("rows"))
+    # A sum of row hashes does not depend on their order, and copies of a row count.
+    row = F.xxhash64(*[F.col(c) for c in (*KEY, *PICK_ORDER)])
+    candidates = raw.groupBy("load_id").agg(F.sum(F.shiftright(row, 24)).alias("content"))
     if load_ids is not None:
         candidates = candidates.join(load_ids.select("load_id").distinct(), "load_id")
     known = merged_loads(spark, root)
-    pending = candidates.join(known, (candidates["load_id"] == known["load_id"]) & (candidates["rows"] <= known["rows"]), "left_anti")
+    pending = candidates.join(known, ["load_id", "content"], "left_anti")
     if pending.isEmpty():
         return current
     version = current + 1

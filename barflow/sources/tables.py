@@ -73,6 +73,16 @@ WATCHLIST_MEMBERS_SCHEMA = T.StructType(
     ]
 )
 
+# Splits and dividends: prices before ex_date are multiplied by the factor.
+CORPORATE_ACTIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("ex_date", T.DateType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("factor", T.DoubleType()),
+    ]
+)
+
 OHLCV_STRUCT = T.StructType(
     [
         T.StructField("open", T.DoubleType()),
@@ -88,6 +98,7 @@ SCHEMAS = {
     "load_runs": LOAD_RUNS_SCHEMA,
     "watchlists": WATCHLISTS_SCHEMA,
     "watchlist_members": WATCHLIST_MEMBERS_SCHEMA,
+    "corporate_actions": CORPORATE_ACTIONS_SCHEMA,
 }
 
 
@@ -120,6 +131,10 @@ def read_watchlist_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "watchlist_members")
 
 
+def read_corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "corporate_actions")
+
+
 def read_vendor_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "vendor_frames")
 

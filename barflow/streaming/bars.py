@@ -24,18 +24,20 @@ import datetime as _dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from barflow import config
 from barflow.operators import series
 from barflow.operators.cleaning import has_close
-from barflow.plans import buckets, merge, tables
+from barflow.plans import buckets, merge, publish, tables
 from barflow.sources.tables import BAR_LOADS_SCHEMA
 
 STORED = merge.STORED
 RETURNS = "stream_daily_returns"
 SUMMARY = "stream_summary"
+HELD = "held_deliveries"
 OUTPUTS = (STORED, RETURNS, SUMMARY)
 BUCKETS = 64
 
@@ -75,21 +77,55 @@ def upsert_batch(
     benchmark: str = config.DEFAULT_BENCHMARK,
     risk_free: float = config.DEFAULT_RISK_FREE,
     bucket_count: int = BUCKETS,
+    until: _dt.datetime | None = None,
 ) -> None:
-    """Merge one micro-batch of raw deliveries into the buckets it touches and refresh them."""
+    """Merge one micro-batch of raw deliveries into the buckets it touches and refresh them.
+
+    With ``until``, deliveries loaded at that time or later are laid aside for
+    :func:`release`, whatever files they came in.
+    """
     spark = batch.sparkSession
+    if until is not None:
+        late = batch.where(F.col("loaded_at") >= F.lit(until))
+        publish.publish_once(late.select(*BAR_LOADS_SCHEMA.names), root, HELD, str(batch_id))
+        batch = batch.where(F.col("loaded_at") < F.lit(until))
     if batch_id in buckets.committed_versions(spark, root, STORED):
         return  # replay of a batch whose tables are already committed
+    _upsert(batch, batch_id, _latest_committed(spark, root, before=batch_id), root, as_of, benchmark, risk_free, bucket_count)
+
+
+def release(
+    spark: SparkSession,
+    root: str,
+    as_of: _dt.date = config.DEFAULT_AS_OF,
+    benchmark: str = config.DEFAULT_BENCHMARK,
+    risk_free: float = config.DEFAULT_RISK_FREE,
+    bucket_count: int = BUCKETS,
+) -> None:
+    """Merge all deliveries that a stopped stream laid aside; doing so again changes nothing.
+
+    They become part of the newest batch, so the stream goes on after it.
+    """
+    entries = publish.catalog(spark, root).where((F.col("name") == HELD) & (F.col("row_count") > 0)).select("path").collect()
+    if entries:
+        rows = spark.read.schema(BAR_LOADS_SCHEMA).parquet(*[r["path"] for r in entries])
+        last = _latest_committed(spark, root)
+        _upsert(rows, -1 if last is None else last, last, root, as_of, benchmark, risk_free, bucket_count)
+
+
+def _upsert(
+    batch: DataFrame, version: int, prev: int | None, root: str, as_of: _dt.date, benchmark: str, risk_free: float, bucket_count: int
+) -> None:
+    spark = batch.sparkSession
     rows = batch.where(has_close()).withColumn(buckets.BUCKET, buckets.bucket_of("ticker", bucket_count))
     touched = sorted(r[buckets.BUCKET] for r in rows.select(buckets.BUCKET).distinct().collect())
     if not touched:
         return
-    prev = _latest_committed(spark, root, before=batch_id)
     old = buckets.read_current(spark, root, STORED, STORED_SCHEMA, up_to=prev, parts=touched) if prev is not None else None
 
     merged = merge.merge_rows(old, rows.drop(buckets.BUCKET))
     merged = merged.withColumn(buckets.BUCKET, buckets.bucket_of("ticker", bucket_count))
-    entries = buckets.write_buckets(merged, root, STORED, batch_id, touched)
+    entries = buckets.write_buckets(merged, root, STORED, version, touched)
     new_paths = [e[2] for e in entries if e[2]]
     bars = merge.bars_of(spark.read.schema(STORED_SCHEMA).parquet(*new_paths)).select(*tables.BAR_COLUMNS)
 
@@ -99,8 +135,8 @@ def upsert_batch(
     fresh_summary = tables.summary_table(tables.lookback(bars, as_of), benchmark, risk_free)
     for name, fresh in ((RETURNS, fresh_returns), (SUMMARY, fresh_summary)):
         keyed = fresh.withColumn(buckets.BUCKET, buckets.bucket_of("ticker", bucket_count))
-        entries += buckets.write_buckets(keyed, root, name, batch_id, touched)
-    buckets.commit(spark, root, list(OUTPUTS), batch_id, entries)
+        entries += buckets.write_buckets(keyed, root, name, version, touched)
+    buckets.commit(spark, root, list(OUTPUTS), version, entries)
 
 
 def start(
@@ -143,8 +179,6 @@ def run_until_caught_up(spark: SparkSession, source: str, root: str, **kwargs) -
 
 
 def current(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A maintained table as of the newest committed batch."""
-    if _latest_committed(spark, root) is None:
-        raise LookupError(f"the stream under {root} has not committed a batch")
+    """A maintained table as of the newest committed batch; empty while no delivery with a close has arrived."""
     table = buckets.read_current(spark, root, name, SCHEMAS[name])
     return merge.bars_of(table) if name == STORED else table
