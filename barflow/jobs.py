@@ -411,8 +411,9 @@ def universe_correlation(
     spark: SparkSession, data_dir: str, benchmark: str = config.DEFAULT_BENCHMARK, fill: str = "forward",
     as_of: _dt.date = config.DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Pairwise return correlations between all stocks."""
-    return correlation.return_correlation(tables.stocks_of(_prices(spark, data_dir, as_of=as_of), benchmark), None, fill)
+    """Pairwise return correlations between all stocks; every pair has a row, even if the stocks share no date."""
+    stocks = tables.stocks_of(_prices(spark, data_dir, as_of=as_of), benchmark)
+    return correlation.return_correlation(stocks, None, fill, every=stocks.select("ticker").distinct())
 
 
 # Reports -------------------------------------------------------------------------------

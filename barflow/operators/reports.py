@@ -37,22 +37,6 @@ def date_slice(table: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
     return table.where(F.col("date").between(F.lit(start), F.lit(end)))
 
 
-def signal_history(
-    technicals: DataFrame,
-    prices: DataFrame,
-    buy_rsi: float = config.BUY_RSI,
-    sell_rsi: float = config.SELL_RSI,
-) -> DataFrame:
-    """MACD trend and scorecard on every stock bar, from unrounded values."""
-    closes = prices.select("ticker", "date", "close")
-    return technicals.join(closes, ["ticker", "date"]).select(
-        "date",
-        "ticker",
-        macd_trend().alias("macd_trend"),
-        scorecard(buy_rsi=buy_rsi, sell_rsi=sell_rsi).alias("scorecard"),
-    )
-
-
 def rsi_zones(rsi: DataFrame, low: float = config.OVERSOLD_RSI, high: float = config.OVERBOUGHT_RSI) -> DataFrame:
     return rsi.select("date", "ticker", "rsi_14", rsi_zone("rsi_14", low, high).alias("zone"))
 

@@ -102,11 +102,6 @@ def period_volatility(
     return F.stddev_samp(ret).over(whole(keys)) * F.lit(math.sqrt(periods))
 
 
-def moving_average(n: int, keys: Sequence[str] = KEYS, x: str = "close") -> Column:
-    """Mean of the last ``n`` values; NULL until the window is full."""
-    return full_window(n, F.col(x), F.avg(x), keys)
-
-
 def with_moving_averages(
     df: DataFrame, windows: Sequence[int] = config.SMA_WINDOWS, keys: Sequence[str] = KEYS, x: str = "close"
 ) -> DataFrame:
@@ -155,28 +150,6 @@ def with_bollinger(
     )
 
 
-def select_tickers(df: DataFrame, tickers: Sequence[str] | None = None, exclude: Sequence[str] | None = None) -> DataFrame:
-    """Rows of the listed tickers (all when None), without the excluded ones (such as the benchmark)."""
-    if tickers is not None:
-        df = df.where(F.col("ticker").isin(list(tickers)))
-    if exclude:
-        df = df.where(~F.col("ticker").isin(list(exclude)))
-    return df
-
-
-def sort_bars(df: DataFrame) -> DataFrame:
-    """Bars in (ticker, date) order, for output; windows sort for themselves."""
-    return df.orderBy("ticker", "date")
-
-
-def combine_bars(*frames: DataFrame) -> DataFrame:
-    """Append bar frames with the same columns, keeping duplicates."""
-    out = frames[0]
-    for other in frames[1:]:
-        out = out.unionByName(other)
-    return out
-
-
 def drawdown_episodes(bars: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Each fall below a running peak, with its trough and the bar that recovered it.
 

@@ -80,7 +80,7 @@ def refresh(spark: SparkSession, raw: DataFrame, root: str, params: RefreshParam
         long = correlation.return_correlation(tables.stocks_of(prices, params.benchmark), universe)
         path, rows = publish.write_attempt(long, root, "correlation_pairs", version)
         written.append(("correlation_pairs", version, path, rows, None))
-        return correlation.to_matrix(spark.read.parquet(path))
+        return correlation.to_matrix(spark.read.parquet(path), universe)
 
     # Tables are independent once their inputs exist, so they are written side
     # by side, each into its own attempt folder, and registered from this thread

@@ -188,4 +188,4 @@ def correlation_table(
     pairs = correlation.return_correlation(stocks, universe, fill)
     # Cut the lineage so that naming the columns and filling them read the
     # pairs once; the checkpoint goes to the session's shared folder.
-    return correlation.to_matrix(pairs.checkpoint(eager=True))
+    return correlation.to_matrix(pairs.checkpoint(eager=True), universe)

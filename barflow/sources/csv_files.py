@@ -30,8 +30,3 @@ def read_bars_csv(spark: SparkSession, target: str) -> DataFrame:
     if found is None:
         raise LookupError(f"no CSV export under {target}")
     return spark.read.schema(BARS_SCHEMA).options(**CSV_OPTIONS).csv(found["path"])
-
-
-def read_prices_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Bars from any CSV file or folder with a header, read with the declared schema."""
-    return spark.read.schema(BARS_SCHEMA).options(**CSV_OPTIONS).csv(path)

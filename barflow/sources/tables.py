@@ -137,18 +137,3 @@ def read_corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_vendor_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "vendor_frames")
-
-
-def read_bars(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Clean-shaped bars (date, ticker, open, high, low, close, volume) from Parquet or CSV.
-
-    CSV needs a header line; volume may be written as ``123.0`` and is
-    read as a double, then truncated to a whole number.
-    """
-    from pyspark.sql import functions as F
-
-    if fmt == "csv":
-        schema = T.StructType([f if f.name != "volume" else T.StructField("volume", T.DoubleType()) for f in BARS_SCHEMA.fields])
-        df = spark.read.schema(schema).options(header="true", dateFormat="yyyy-MM-dd").csv(path)
-        return df.withColumn("volume", F.when(~F.isnan("volume"), F.col("volume").cast("bigint")))
-    return spark.read.schema(BARS_SCHEMA).format(fmt).load(path)

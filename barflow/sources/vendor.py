@@ -1,4 +1,4 @@
-"""Long bars from the vendor's wide grouped frame.
+"""Long bars from the vendor's wide grouped frame and from its exported CSV files.
 
 The vendor answers a request with one row per session and one struct
 column per requested symbol.  A symbol the request did not include has a
@@ -7,8 +7,9 @@ NULL struct; a symbol with no session that day has NaN in every field.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barflow.functions.numeric import nan_to_null, whole_number
 
@@ -111,3 +112,33 @@ def normalize_bars(frame: DataFrame) -> DataFrame:
         nan_to_null("close").alias("close"),
         whole_number("volume").alias("volume"),
     )
+
+
+def _headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files under ``path`` by their header line; files have few different headers, and Spark lists the files anyway."""
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value")
+    # Lines are read in order, so the first of a file's first part is its header.
+    first = lines.where("start = 0").groupBy("file").agg(F.first("value").alias("header"))
+    return {r["header"]: r["files"] for r in first.groupBy("header").agg(F.collect_list("file").alias("files")).collect()}
+
+
+def import_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Bars from all vendor CSV files under ``path``, one row per line with a close; repeated lines stay.
+
+    Each file's fields are found by the names in its own header, so their order
+    and any further fields do not matter.  ``date`` is the calendar date as
+    written.  Fails when a file lacks a field, and when no line has a close.
+    """
+    bars = None
+    for header, files in _headers(spark, path).items():
+        names = [name.strip().strip('"') for name in header.lstrip("\ufeff").split(",")]
+        if missing := sorted(set(VENDOR_FIELDS) - set(names)):
+            raise NoVendorRows(f"{files[0]} has no field {', '.join(missing)}")
+        kinds = {"Date": T.StringType(), "Ticker": T.StringType()}
+        fields = [T.StructField(name, kinds.get(name, T.DoubleType() if name in VENDOR_FIELDS else T.StringType())) for name in names]
+        frame = spark.read.schema(T.StructType(fields)).csv(files, header=True, mode="FAILFAST").select(*VENDOR_FIELDS)
+        own = normalize_bars(frame.withColumn("Date", F.substring("Date", 1, 10))).where(F.col("close").isNotNull())
+        bars = own if bars is None else bars.unionByName(own)
+    if bars is None:
+        raise NoVendorRows(f"no vendor file under {path}")
+    return require_rows(bars)
