@@ -1,109 +1,118 @@
 """Groups of documents whose word shingles overlap: an exact Jaccard join by T-occurrence search.
 
-Two sets with similarity of at least p differ in few shingles.  Cut into one
-more segment than they can differ in, they agree in at least one whole segment.
-Spark brings the sets that agree in a segment together, and a DivideSkip search
-over inverted lists finds the links among them: short lists are merged, and
-only documents that occur in them often enough are looked up in the long ones.
+Order all shingles of the corpus in one way, rare ones first.  Two sets with
+similarity of at least p then have a shingle in common among the first few of
+each, as they differ in few.  Spark brings the sets that share such a shingle
+together, and a DivideSkip search over inverted lists finds the links among
+them: short lists are merged, and only documents that occur in them often
+enough are looked up in the long ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame, functions as F
 
 from barflow.llm import texts
 from barflow.llm.components import connected
 
 # Shingles that one task searches among; larger gatherings are split over several tasks.
 TASK_SHINGLES = 1_000_000
+COMMON_SHINGLES = 1_000_000
 
 # From the bytes and row offsets of texts to sorted hashes and the row offsets of the sets.
 Sets = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-def size_classes(largest: int) -> np.ndarray:
-    """Lower bounds of the ranges of set sizes that share their segments: each half as large again."""
-    bounds = [1]
-    while bounds[-1] <= largest:
-        bounds.append(max(bounds[-1] + 1, bounds[-1] * 3 // 2))
-    return np.array(bounds)
+def set_names(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A 64-bit id of each set that does not depend on anything but its members."""
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(texts.mix(values))])
+    return texts.mix(sums[offsets[1:]] - sums[offsets[:-1]] + np.diff(offsets).astype(np.uint64)).view(np.int64)
 
 
-def segment_keys(values: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed segments of each set, and the offsets of the sets.
+def first_shingles(values: np.ndarray, offsets: np.ndarray, percent: int, common: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The first shingles of each set in the order of the corpus, and the offsets of the sets.
 
-    Any two different sets with ``100 * shared >= percent * union`` have a key
-    in common.  The larger set of a pair lies in some size class; the smaller
-    one is cut for that class as well.  A class whose sets can differ in ``d``
-    shingles has ``d + 1`` segments and a few spare ones: a set with no more
-    empty segments than spares shares a segment that is not empty; the rare set
-    with more keeps keys for its empty segments too.
+    Two sets with ``100 * shared >= percent * union`` have one of them in
+    common: before the first shingle that both have, a set of n can only have
+    those that the other lacks, and these are no more than n less ``percent``
+    of n.  Any order will do.  This one goes by how common a shingle is, then
+    by its hash, so that passages which many documents quote come last.
     """
-    rows = len(offsets) - 1
+    known, rank = common
     size = np.diff(offsets)
-    row = np.repeat(np.arange(rows), size)
-    bounds = size_classes(int(size.max(initial=1)) * 100 // percent + 1)
-    own = np.searchsorted(bounds, size, "right") - 1
-    reach = np.searchsorted(bounds, size * 100 // percent, "right") - 1
-    keys, owners = [], []
-    for more in range(int((reach - own).max(initial=0)) + 1):
-        group = own + more
-        differ = (bounds[np.minimum(group + 1, len(bounds) - 1)] - 1) * (100 - percent) // percent
-        live = (size > 0) & (group <= reach) & (differ > 0)  # sets that cannot differ are equal, and are one set already
-        if not live.any():
-            continue
-        spare = 2 + differ // 20
-        parts = np.where(live, differ + 1 + spare, 0)
-        base = np.cumsum(parts) - parts
-        there = live[row]
-        r, v = row[there], values[there]
-        cell = base[r] + (texts.mix(v + np.uint64(1)) % parts[r].astype(np.uint64)).astype(np.int64)
-        order = np.argsort(cell, kind="stable")
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(texts.mix(v[order] ^ np.uint64(0x5bd1e995)))])
-        count = np.bincount(cell, minlength=int(parts.sum()))
-        ends = np.cumsum(count)
-        owner = np.repeat(np.arange(rows), parts)
-        at = (np.arange(len(owner)) - base[owner]).astype(np.uint64)
-        name = texts.mix(sums[ends] - sums[ends - count] + texts.mix(at * np.uint64(4096) + group[owner].astype(np.uint64)))
-        empties = np.bincount(owner[count == 0], minlength=rows)
-        keep = (count > 0) | (empties > spare)[owner]
-        keys.append(name[keep])
-        owners.append(owner[keep])
-    if not keys:
-        return np.zeros(0, np.uint64), np.zeros(rows + 1, np.int64)
-    owner = np.concatenate(owners)
-    order = np.argsort(owner, kind="stable")
-    return np.concatenate(keys)[order], np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=rows))])
-
-
-def described(text: str, sets: Sets, percent: int) -> Column:
-    """Struct (shingles, set_id, segments) of a text; equal sets have equal ids.
-
-    Within a batch only the first of several equal sets carries its segments.
+    row = np.repeat(np.arange(len(size)), size)
+    own = np.zeros(len(values), np.int64)
+    if len(known):
+        at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+        own = np.where(known[at] == values, rank[at], 0).astype(np.int64)
+    order = np.argsort(row * 256 + own, kind="stable")
+    first = np.where(size > 0, size + (-percent * size) // 100 + 1, 0)
+    keep = np.arange(len(values)) - offsets[row] < first[row]
+    return values[order[keep]], np.concatenate([[0], np.cumsum(first)])
+
+
+def common_shingles(docs: DataFrame, sets: Sets, most: int = COMMON_SHINGLES) -> tuple[np.ndarray, np.ndarray]:
+    """The commonest shingles of the corpus, sorted, and how common each is as a step of a logarithmic scale.
+
+    All texts are counted, but shingles that a worker sees once are left out
+    before the shuffle.  The table only decides how many sets meet, never which
+    links are found, so its bound costs no link.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
+            values, times = np.unique(np.concatenate(parts), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(values[times > 1].view(np.int64)), pa.array(times[times > 1])], ["shingle", "times"])
+
+        parts: list[np.ndarray] = []
+        for batch in batches:
+            column = batch.column(0)
+            for start, stop in texts.slices(column):
+                parts.append(sets(*texts.utf8(column[start:stop]))[0])
+                if sum(map(len, parts)) > TASK_SHINGLES:
+                    yield counted(parts)
+                    parts = []
+        if parts:
+            yield counted(parts)
+
+    counts = texts.restartable(docs.select("text").mapInArrow(count, "shingle bigint, times bigint").groupBy("shingle").agg(F.sum("times").alias("times")))
+    step = F.least(F.floor(4 * F.log2("times")), F.lit(255)).alias("step")
+    steps = sorted(counts.groupBy(step).count().collect(), reverse=True)
+    kept = int(np.searchsorted(np.cumsum([r["count"] for r in steps]), most, "right"))
+    found = counts.select("shingle", step).where(F.col("step") >= (steps[kept - 1]["step"] if kept else 256)).toPandas()
+    values = found["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(values)
+    return values[order], found["step"].to_numpy(np.uint8)[order]
+
+
+def described(text: str, sets: Sets, percent: int, common: tuple[np.ndarray, np.ndarray]) -> Column:
+    """Struct (shingles, set_id, firsts) of a text; equal sets have equal ids.
+
+    Within a batch only the first of several equal sets carries its first shingles.
     """
-    @F.arrow_udf("struct<shingles:bigint,set_id:bigint,segments:array<bigint>>")
+    shared = SparkContext.getOrCreate().broadcast(common)
+
+    @F.arrow_udf("struct<shingles:bigint,set_id:bigint,firsts:array<bigint>>")
     def describe(column: pa.Array) -> pa.Array:
         sizes, ids, lists, counts, seen = [], [], [], [], set()
         for start, stop in texts.slices(column):
             values, offsets = sets(*texts.utf8(column[start:stop]))
-            size = np.diff(offsets)
-            sums = np.concatenate([[np.uint64(0)], np.cumsum(texts.mix(values))])
-            name = texts.mix(sums[offsets[1:]] - sums[offsets[:-1]] + size.astype(np.uint64)).view(np.int64)
-            keys, cuts = segment_keys(values, offsets, percent)
+            name = set_names(values, offsets)
+            keys, cuts = first_shingles(values, offsets, percent, shared.value)
             new = np.array([not (x in seen or seen.add(x)) for x in name.tolist()], bool)
             lists.append(keys[np.repeat(new, np.diff(cuts))])
             counts.append(np.where(new, np.diff(cuts), 0))
-            sizes.append(size)
+            sizes.append(np.diff(offsets))
             ids.append(name)
         join = lambda parts, kind: np.concatenate(parts).astype(kind) if parts else np.zeros(0, kind)
         offsets = np.concatenate([[0], np.cumsum(join(counts, np.int64))]).astype(np.int32)
-        segments = pa.ListArray.from_arrays(offsets, pa.array(join(lists, np.uint64).view(np.int64)))
-        return pa.StructArray.from_arrays([pa.array(join(sizes, np.int64)), pa.array(join(ids, np.int64)), segments],
-                                          ["shingles", "set_id", "segments"])
+        firsts = pa.ListArray.from_arrays(offsets, pa.array(join(lists, np.uint64).view(np.int64)))
+        return pa.StructArray.from_arrays([pa.array(join(sizes, np.int64)), pa.array(join(ids, np.int64)), firsts],
+                                          ["shingles", "set_id", "firsts"])
 
     return describe(F.col(text))
 
@@ -155,42 +164,41 @@ def divide_skip(values: np.ndarray, offsets: np.ndarray, percent: int) -> np.nda
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80,
-                   of_text: Sets | None = None, agreement: float = 0) -> DataFrame:
-    """Rows (key, n_shingles, component_id): documents connected by ``100 * shared >= percent * union``.
+                   of_text: Sets | None = None) -> DataFrame:
+    """Rows (key, n_shingles, component_id, text_hash): documents connected by ``100 * shared >= percent * union``.
 
     A document's set holds its distinct shingles of ``words`` words, lower-cased
     in A-Z; a shorter text is one shingle, and a text without words or a null
     text has none and stays alone.  ``component_id`` is the smallest key of the
     group.  Equal sets are joined by their 64-bit id before any search.
-    ``of_text`` makes other sets than shingles from the bytes of texts.
-
-    Every link is found.  A positive ``agreement`` saves shuffled texts but
-    loses links: it is the share of a set's segments in which it must agree
-    with the first set of each gathering, which need not be its near copy.
+    ``of_text`` makes other sets than shingles from the bytes of texts.  Keys
+    may repeat; each row is placed by its own text, and ``text_hash``, Spark's
+    ``xxhash64`` of it, tells such rows apart.
     """
     of_text = of_text or (lambda data, offsets: texts.shingles(data, offsets, words))
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    rows = texts.restartable(docs.select("key", described("text", of_text, percent).alias("d")).select("key", "d.*"))
-    sets = rows.where("shingles > 0").groupBy("set_id").agg(F.min("key").alias("key"), F.first("shingles").alias("shingles"),
-                                                             F.max(F.size("segments")).alias("all"))
-    together = Window.partitionBy("segment")
-    gathered = (rows.select("set_id", F.explode("segments").alias("segment"))
-                .select("set_id", F.min("set_id").over(together).alias("lead"), F.max("set_id").over(together).alias("last"))
-                .where("lead < last").groupBy("lead", "set_id").agg(F.count("*").alias("agreed")))
-    enough = (F.col("agreed") > F.floor(F.col("all") * agreement)) | (F.col("lead") == F.col("set_id"))
-    members = texts.restartable(gathered.join(sets, "set_id").where(enough).select("lead", "set_id", "key", "shingles"))
+    common = common_shingles(docs, of_text)
+    rows = texts.restartable(docs.select("key", F.xxhash64("text").alias("text_hash"), described("text", of_text, percent, common).alias("d")).select("key", "text_hash", "d.*"))
+    sets = rows.where("shingles > 0").groupBy("set_id").agg(F.min("key").alias("key"), F.first("shingles").alias("shingles"))
+    # The sets that share a first shingle gather around the smallest of them; the same sets mostly share several.
+    firsts = rows.select("set_id", F.explode("firsts").alias("first"))
+    leads = firsts.groupBy("first").agg(F.min("set_id").alias("lead"), F.max("set_id").alias("last")).where("lead < last").select("first", "lead")
+    gathered = firsts.join(leads, "first").select("lead", "set_id").distinct()
+    members = texts.restartable(gathered.join(sets, "set_id").select("lead", "set_id", "key", "shingles"))
     parts = members.groupBy("lead").agg(F.ceil(F.sum("shingles") / TASK_SHINGLES).cast("int").alias("parts"), F.count("*").alias("members")).where("members > 1")
     # A gathering too large for one task is split, and every two parts meet in a task of their own.
     part = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
     placed = (members.join(parts, "lead").select("lead", "set_id", "key", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-              .select("lead", "set_id", "key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
-    # Keys may repeat in damaged tables: keep the row whose set is meant.
-    whole = docs.join(placed, "key").select("lead", "low", "high", "set_id", "text")
+              .select("lead", "set_id", F.col("key").alias("k"), F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
+    whole = docs.join(placed, F.col("key").eqNullSafe(F.col("k"))).select("lead", "low", "high", "set_id", "text")
 
     def search(table: pa.Table) -> pa.Table:
         column = table["text"].combine_chunks()
         ids = table["set_id"].to_numpy()
         values, offsets = of_text(*texts.utf8(column))
+        meant = set_names(values, offsets) == ids  # another text may have the same key
+        if not meant.all():
+            values, offsets, ids = values[np.repeat(meant, np.diff(offsets))], np.concatenate([[0], np.cumsum(np.diff(offsets)[meant])]), ids[meant]
         full = np.diff(offsets) > 0
         label = divide_skip(values, np.append(offsets[:-1][full], offsets[-1]), percent)
         ids = ids[full]
@@ -202,6 +210,6 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     named = named.withColumn("component", F.coalesce("component", "set_id"))
     smallest = named.groupBy("component").agg(F.min("key").alias("component_id"))
     named = named.join(smallest, "component").select("set_id", "component_id")
-    alone = rows.where("shingles = 0").select("key", "shingles", F.col("key").alias("component_id"))
-    return (rows.where("shingles > 0").join(named, "set_id").select("key", "shingles", "component_id").unionByName(alone)
-            .select(F.col("key").alias(key), F.col("shingles").alias("n_shingles"), "component_id"))
+    alone = rows.where("shingles = 0").select("key", "shingles", F.col("key").alias("component_id"), "text_hash")
+    return (rows.where("shingles > 0").join(named, "set_id").select("key", "shingles", "component_id", "text_hash").unionByName(alone)
+            .select(F.col("key").alias(key), F.col("shingles").alias("n_shingles"), "component_id", "text_hash"))

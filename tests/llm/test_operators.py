@@ -38,7 +38,7 @@ def test_near_copies_match_brute_force(docs, nothing):
         return {tuple(words[k : k + 3]) for k in range(max(1, len(words) - 2))} if words else set()
 
     sets = [shingles(t) for t in TEXTS]
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.similar_groups(docs, words=3, percent=90, agreement=0).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.similar_groups(docs, words=3, percent=90).collect()}
     for k, own in enumerate(sets):
         like = [j for j, other in enumerate(sets) if own and 100 * len(own & other) >= 90 * len(own | other)]
         assert found[k] == (len(own), min(like, default=k))
