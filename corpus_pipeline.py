@@ -2,17 +2,19 @@
 
 Each stage takes ``(spark, docs, data_dir)``, works on everything the stage
 before it kept, and is written as Parquet before the next one reads it.  All
-but the last return the columns of ``documents``.
+but the last return the columns of ``documents``.  A run that was stopped goes
+on after its last finished stage.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from barflow.llm import identifiers, language, packing, quality, shingle_join
+from barflow.plans import publish
+from barflow.plans.refresh import input_fingerprint
 from barflow.session import shared_dir
 
 # With no language likelier than this, a text is in none that the corpus knows.
@@ -20,24 +22,30 @@ LEAST_LANGUAGE_SCORE = 0.3
 LEAST_QUALITY = 0.3
 
 
+def _where(docs: DataFrame, found: Column, kept: Column) -> DataFrame:
+    """The documents for which ``kept`` holds, an expression of the column ``found``; theirs may have any names."""
+    return docs.select(F.struct(*docs.columns).alias("doc"), found.alias("found")).where(kept).select("doc.*")
+
+
 def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those in no language of the corpus."""
-    net = language.train(docs)
-    scored = docs.withColumn("_language", language.language(net, "text"))
-    kept = (F.col("_language.lang") != language.UNKNOWN) & (F.col("_language.score") >= LEAST_LANGUAGE_SCORE)
-    return scored.where(kept).select(*docs.columns)
+    kept = (F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)
+    return _where(docs, language.language(language.train(docs), "text"), kept)
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that look like those labelled as poor."""
     model = quality.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return docs.withColumn("_quality", quality.quality(model, "text")).where(F.col("_quality") >= LEAST_QUALITY).select(*docs.columns)
+    return _where(docs, quality.quality(model, "text"), F.col("found") >= LEAST_QUALITY)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of every group that shares four fifths of its five-word shingles."""
     groups = shingle_join.similar_groups(docs, words=5, percent=80)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    copies = groups.where("doc_id != component_id").select("doc_id", "text_hash")
+    # Documents are told apart by their text as well, should an id repeat.
+    same = (docs["doc_id"] == copies["doc_id"]) & (F.xxhash64(docs["text"]) == copies["text_hash"])
+    return docs.join(copies, same, "left_anti")
 
 
 def without_identifiers(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -60,12 +68,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of ``data_dir``; stages are kept in the cluster's shared folder."""
+def run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of ``data_dir``.
+
+    Stages are kept under ``root``, by default in the cluster's shared folder.
+    Those that an earlier run over the same files has finished are read, not made again.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    folder = f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}"
+    version = "-".join(input_fingerprint(files) for files in (docs, spark.read.parquet(f"{data_dir}/labels.parquet")))
+    root = root or f"{shared_dir(spark).rstrip('/')}/corpus"
     for number, (name, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}-{name.replace(' ', '-')}"
-        stage(spark, docs, data_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        table = f"{number}-{name.replace(' ', '-')}"
+        if publish.entry(spark, root, table, version) is None:
+            publish.publish(stage(spark, docs, data_dir), root, table, version)
+        docs = publish.read_published(spark, root, table, version)
     return docs
