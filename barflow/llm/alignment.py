@@ -27,6 +27,7 @@ STRIDE = 512
 
 # Links of the commonest pairs are looked up where texts are read; all others are joined.
 COMMON_PAIRS = 1_000_000
+ROWS = 500  # texts whose links are looked up together
 
 # Kinds of neighbouring bytes between which the byte-level tokenizer always cuts: runs of letters, of digits and of
 # signs, each with one space before it.  An apostrophe may belong to the letters after it.
@@ -260,14 +261,18 @@ def link_statistics(docs: DataFrame, byte_level_file: str, piece_file: str, key:
     @F.arrow_udf("struct<n_best:bigint,count_sum:bigint,rare:array<bigint>>")
     def weighed(column: pa.Array) -> pa.Array:
         pairs, number, best = shared.value
-        own, first = _ragged(column)
-        row = np.repeat(np.arange(len(column)), np.diff(first))
-        at = np.minimum(np.searchsorted(pairs, own), max(0, len(pairs) - 1))
-        known = pairs[at] == own if len(pairs) else np.zeros(len(own), bool)
-        total = lambda values: np.bincount(row[known], values, len(column)).astype(np.int64)
-        left = np.concatenate([[0], np.cumsum(np.bincount(row[~known], minlength=len(column)))]).astype(np.int32)
-        return pa.StructArray.from_arrays([pa.array(total(best[at[known]])), pa.array(total(number[at[known]])),
-                                           pa.ListArray.from_arrays(pa.array(left), pa.array(own[~known]))], ["n_best", "count_sum", "rare"])
+
+        def weigh(column: pa.Array) -> pa.Array:
+            own, first = _ragged(column)
+            row = np.repeat(np.arange(len(column)), np.diff(first))
+            at = np.minimum(np.searchsorted(pairs, own), max(0, len(pairs) - 1))
+            known = pairs[at] == own if len(pairs) else np.zeros(len(own), bool)
+            total = lambda values: np.bincount(row[known], values, len(column)).astype(np.int64)
+            left = np.concatenate([[0], np.cumsum(np.bincount(row[~known], minlength=len(column)))]).astype(np.int32)
+            return pa.StructArray.from_arrays([pa.array(total(best[at[known]])), pa.array(total(number[at[known]])),
+                                               pa.ListArray.from_arrays(pa.array(left), pa.array(own[~known]))], ["n_best", "count_sum", "rare"])
+
+        return pa.concat_arrays([weigh(column[start : start + ROWS]) for start in range(0, max(1, len(column)), ROWS)])
 
     found = rows.withColumn("w", weighed("pairs")).select("row", "key", "n_a", "n_b", "n_groups", "groups_sha256", "w.*")
     rare = (found.select("row", F.explode("rare").alias("pair")).join(counts.where(size < least), "pair").groupBy("row")
