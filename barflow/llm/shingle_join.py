@@ -56,6 +56,41 @@ def first_shingles(values: np.ndarray, offsets: np.ndarray, percent: int, common
     return values[order[keep]], np.concatenate([[0], np.cumsum(first)])
 
 
+def profiles(values: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """How many shingles of each set fall into each of some hashed cells, at most 255; large sets have more cells.
+
+    Cells are numbered so that neighbours merge when the number of cells is halved.
+    """
+    size = np.diff(offsets)
+    cells = 1 << np.clip(np.floor(np.log2(np.maximum(size, 2))).astype(np.int64) - 1, 5, 20)
+    base = np.cumsum(cells) - cells
+    row = np.repeat(np.arange(len(size)), size)
+    cell = base[row] + ((texts.mix(values ^ np.uint64(0x2545F4914F6CDD1D)) >> np.uint64(32)).astype(np.int64) * cells[row] >> 32)
+    count = np.minimum(np.bincount(cell, minlength=int(cells.sum())), 255).astype(np.uint8).tobytes()
+    return [count[a : a + n] for a, n in zip(base.tolist(), cells.tolist())]
+
+
+def may_be_similar(profile: list[bytes], size: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may be linked with another, judged by their profiles; no set that is linked is left out.
+
+    Two profiles differ by no more than the sets do, and the sets of a link
+    differ in few shingles.  Their numbers of cells are equal or double.
+    """
+    cells = np.array([len(p) for p in profile])
+    found = np.zeros(len(profile), bool)
+    for n in np.unique(cells):
+        own, other = np.flatnonzero(cells == n), np.flatnonzero((cells == n) | (cells == 2 * n))
+        whole = np.stack([np.frombuffer(profile[k], np.uint8).reshape(n, -1).sum(1, dtype=np.int16) for k in other])
+        step = max(1, (8 << 20) // (len(other) * int(n)))
+        for at in range(0, len(own), step):
+            some = own[at : at + step]
+            differ = np.abs(whole[np.searchsorted(other, some)][:, None] - whole[None]).sum(2, dtype=np.int64)
+            near = (differ * (100 + percent) <= (100 - percent) * (size[some][:, None] + size[other])) & (some[:, None] != other)
+            found[some] |= near.any(1)
+            found[other] |= near.any(0)
+    return found
+
+
 def common_shingles(docs: DataFrame, sets: Sets, most: int = COMMON_SHINGLES) -> tuple[np.ndarray, np.ndarray]:
     """The commonest shingles of the corpus, sorted, and how common each is as a step of a logarithmic scale.
 
@@ -90,15 +125,15 @@ def common_shingles(docs: DataFrame, sets: Sets, most: int = COMMON_SHINGLES) ->
 
 
 def described(text: str, sets: Sets, percent: int, common: tuple[np.ndarray, np.ndarray]) -> Column:
-    """Struct (shingles, set_id, firsts) of a text; equal sets have equal ids.
+    """Struct (shingles, set_id, firsts, profile) of a text; equal sets have equal ids.
 
-    Within a batch only the first of several equal sets carries its first shingles.
+    Within a batch only the first of several equal sets carries its first shingles and its profile.
     """
     shared = SparkContext.getOrCreate().broadcast(common)
 
-    @F.arrow_udf("struct<shingles:bigint,set_id:bigint,firsts:array<bigint>>")
+    @F.arrow_udf("struct<shingles:bigint,set_id:bigint,firsts:array<bigint>,profile:binary>")
     def describe(column: pa.Array) -> pa.Array:
-        sizes, ids, lists, counts, seen = [], [], [], [], set()
+        sizes, ids, lists, counts, cells, seen = [], [], [], [], [], set()
         for start, stop in texts.slices(column):
             values, offsets = sets(*texts.utf8(column[start:stop]))
             name = set_names(values, offsets)
@@ -108,11 +143,12 @@ def described(text: str, sets: Sets, percent: int, common: tuple[np.ndarray, np.
             counts.append(np.where(new, np.diff(cuts), 0))
             sizes.append(np.diff(offsets))
             ids.append(name)
+            cells += [profile if first else None for profile, first in zip(profiles(values, offsets), new.tolist())]
         join = lambda parts, kind: np.concatenate(parts).astype(kind) if parts else np.zeros(0, kind)
         offsets = np.concatenate([[0], np.cumsum(join(counts, np.int64))]).astype(np.int32)
         firsts = pa.ListArray.from_arrays(offsets, pa.array(join(lists, np.uint64).view(np.int64)))
-        return pa.StructArray.from_arrays([pa.array(join(sizes, np.int64)), pa.array(join(ids, np.int64)), firsts],
-                                          ["shingles", "set_id", "firsts"])
+        return pa.StructArray.from_arrays([pa.array(join(sizes, np.int64)), pa.array(join(ids, np.int64)), firsts, pa.array(cells, pa.binary())],
+                                          ["shingles", "set_id", "firsts", "profile"])
 
     return describe(F.col(text))
 
@@ -179,26 +215,38 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     common = common_shingles(docs, of_text)
     rows = texts.restartable(docs.select("key", F.xxhash64("text").alias("text_hash"), described("text", of_text, percent, common).alias("d")).select("key", "text_hash", "d.*"))
-    sets = rows.where("shingles > 0").groupBy("set_id").agg(F.min("key").alias("key"), F.first("shingles").alias("shingles"))
-    # The sets that share a first shingle gather around the smallest of them; the same sets mostly share several.
+    sets = rows.where("shingles > 0").groupBy("set_id").agg(F.min(F.struct("key", "text_hash")).alias("of"), F.first("shingles").alias("shingles"),
+                                                            F.first("profile", ignorenulls=True).alias("profile"))
+    # The sets that share a first shingle gather around the smallest of them.  Most first shingles have one set only.
     firsts = rows.select("set_id", F.explode("firsts").alias("first"))
-    leads = firsts.groupBy("first").agg(F.min("set_id").alias("lead"), F.max("set_id").alias("last")).where("lead < last").select("first", "lead")
-    gathered = firsts.join(leads, "first").select("lead", "set_id").distinct()
-    members = texts.restartable(gathered.join(sets, "set_id").select("lead", "set_id", "key", "shingles"))
+    leads = texts.restartable(firsts.groupBy("first").agg(F.min("set_id").alias("lead"), F.max("set_id").alias("last")).where("lead < last").select("first", "lead"))
+    gathered = texts.restartable(firsts.where(texts.sieve(leads, "first")("first")).join(leads, "first").select("lead", "set_id").distinct())
+    # A gathering joins that of its lead, so that fewer sets are sent to several.
+    above = gathered.groupBy("set_id").agg(F.min("lead").alias("above")).select(F.col("set_id").alias("lead"), "above")
+    gathered = gathered.join(above, "lead").select(F.col("above").alias("lead"), "set_id").distinct()
+    members = texts.restartable(gathered.join(sets, "set_id").select("lead", "set_id", "of", "shingles", "profile"))
     parts = members.groupBy("lead").agg(F.ceil(F.sum("shingles") / TASK_SHINGLES).cast("int").alias("parts"), F.count("*").alias("members")).where("members > 1")
     # A gathering too large for one task is split, and every two parts meet in a task of their own.
     part = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
-    placed = (members.join(parts, "lead").select("lead", "set_id", "key", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-              .select("lead", "set_id", F.col("key").alias("k"), F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
-    whole = docs.join(placed, F.col("key").eqNullSafe(F.col("k"))).select("lead", "low", "high", "set_id", "text")
+    placed = (members.join(parts, "lead").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .select("lead", "set_id", F.col("of.key").alias("k"), F.col("of.text_hash").alias("t"), "shingles", "profile",
+                      F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
+
+    def sift(table: pa.Table) -> pa.Table:
+        near = may_be_similar(table["profile"].to_pylist(), table["shingles"].to_numpy(), percent)
+        return table.drop_columns(["shingles", "profile"]).filter(pa.array(near))
+
+    # Texts are sent only for sets that may be linked there.
+    schema = f"lead bigint, set_id bigint, k {docs.schema['key'].dataType.simpleString()}, t bigint, low int, high int"
+    placed = texts.restartable(placed.groupBy("lead", "low", "high").applyInArrow(sift, schema))
+    near = docs.withColumn("text_hash", F.xxhash64("text")).where(texts.sieve(placed, "t")("text_hash"))
+    # Keys may repeat, so the text is compared as well.
+    whole = near.join(placed, F.col("key").eqNullSafe(F.col("k")) & (F.col("text_hash") == F.col("t"))).select("lead", "low", "high", "set_id", "text")
 
     def search(table: pa.Table) -> pa.Table:
         column = table["text"].combine_chunks()
         ids = table["set_id"].to_numpy()
         values, offsets = of_text(*texts.utf8(column))
-        meant = set_names(values, offsets) == ids  # another text may have the same key
-        if not meant.all():
-            values, offsets, ids = values[np.repeat(meant, np.diff(offsets))], np.concatenate([[0], np.cumsum(np.diff(offsets)[meant])]), ids[meant]
         full = np.diff(offsets) > 0
         label = divide_skip(values, np.append(offsets[:-1][full], offsets[-1]), percent)
         ids = ids[full]
@@ -206,7 +254,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
 
     links = whole.groupBy("lead", "low", "high").applyInArrow(search, "a bigint, b bigint")
     found = connected(links, "a", "b")
-    named = sets.select("set_id", "key").join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
+    named = sets.select("set_id", "of.key").join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
     named = named.withColumn("component", F.coalesce("component", "set_id"))
     smallest = named.groupBy("component").agg(F.min("key").alias("component_id"))
     named = named.join(smallest, "component").select("set_id", "component_id")

@@ -202,3 +202,16 @@ def test_licences_of_full_texts_and_of_notices_within_paragraphs(spark):
     found = {r.path: r.license for r in licenses.file_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
     assert {name: found[f"{name}/LICENSE"] for name in texts} == {name: name for name in texts}
     assert [found[path] for path in ("MIT/x.py", "p/a", "p/b", "p/c", "p/d")] == ["MIT", "MIT", "LGPL-3.0", "MIT", None]
+
+
+def test_profiles_leave_out_no_similar_set():
+    chance = np.random.default_rng(0)
+    for size in (1, 3, 40, 130, 900, 5000):
+        sets = [np.unique(chance.integers(0, 2**63, size).astype(np.uint64))]
+        for share in (0.99, 0.95, 0.9, 0.8, 0.5, 0.9):
+            old = sets[int(chance.integers(len(sets)))]
+            sets.append(np.unique(np.append(old[chance.random(len(old)) < share], chance.integers(0, 2**63, 1 + size // 20).astype(np.uint64))))
+        offsets = np.cumsum([0, *map(len, sets)])
+        found = shingle_join.may_be_similar(shingle_join.profiles(np.concatenate(sets), offsets), np.diff(offsets), 80)
+        like = [any(i != j and 100 * len(np.intersect1d(x, y)) >= 80 * len(np.union1d(x, y)) for j, y in enumerate(sets)) for i, x in enumerate(sets)]
+        assert all(found[like]) if any(like) else True
