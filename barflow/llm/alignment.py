@@ -23,11 +23,12 @@ from barflow.llm import texts, word_ids
 from barflow.llm.word_ids import BLANK, DIGIT, LETTER, QUOTE, SIGN, SPACE, WIDE
 
 # Tokens after which a long text gets another pair of pointers, so that a step always moves many.
-STRIDE = 512
+STRIDE = 128
 
 # Links of the commonest pairs are looked up where texts are read; all others are joined.
 COMMON_PAIRS = 1_000_000
 ROWS = 500  # texts whose links are looked up together
+SLICE_BYTES = 1 << 19  # text that is aligned together
 
 # Kinds of neighbouring bytes between which the byte-level tokenizer always cuts: runs of letters, of digits and of
 # signs, each with one space before it.  An apostrophe may belong to the letters after it.
@@ -153,9 +154,9 @@ def _ragged(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _slices(files: tuple[str, bytes], column: pa.Array) -> Iterator[pa.StructArray]:
-    """Aligned tokens of texts that have a space before them, a few megabytes of text at a time."""
+    """Aligned tokens of texts that have a space before them, half a megabyte at a time."""
     both = _tokenizers(*files)
-    for start, stop in texts.slices(column):
+    for start, stop in texts.slices(column, SLICE_BYTES):
         data, offsets = texts.utf8(column[start:stop])
         a, a_first, a_bytes = _tokens(both.a, both.a_size, data, offsets, _byte_level_words)
         b, b_first, b_bytes = _tokens(both.b, both.b_size, data, offsets, _piece_words)
