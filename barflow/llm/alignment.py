@@ -29,6 +29,7 @@ STRIDE = 128
 COMMON_PAIRS = 1_000_000
 ROWS = 500  # texts whose links are looked up together
 SLICE_BYTES = 1 << 19  # text that is aligned together
+MOST_WORDS = 250_000  # that a worker remembers for each tokenizer
 
 # Kinds of neighbouring bytes between which the byte-level tokenizer always cuts: runs of letters, of digits and of
 # signs, each with one space before it.  An apostrophe may belong to the letters after it.
@@ -72,7 +73,7 @@ def _tokenizers(byte_level: str, pieces: bytes) -> Tokenizers:
             found = b.encode([word[1:] for word in words], num_threads=1)
             return [ids if len(word) > 1 else [b.piece_to_id("▁")] for ids, word in zip(found, words)]
 
-        _workers[key] = Tokenizers(word_ids.WordIds(word_ids.encoder(a, spaced="Ġ")), word_ids.WordIds(encode), a_size, b_size)
+        _workers[key] = Tokenizers(word_ids.WordIds(word_ids.encoder(a, spaced="Ġ"), MOST_WORDS), word_ids.WordIds(encode, MOST_WORDS), a_size, b_size)
     return _workers[key]
 
 
@@ -243,6 +244,7 @@ def link_statistics(docs: DataFrame, byte_level_file: str, piece_file: str, key:
             parts.append([*(pa.array(np.diff(x)) for x in (a_first, b_first, groups)), pa.array(digests, pa.string()), pairs])
         kinds = [pa.int64()] * 3 + [pa.string(), pa.list_(pa.int64())]
         columns = [pa.concat_arrays([*(part[k] for part in parts), pa.array([], kind)]) for k, kind in enumerate(kinds)]
+        pa.default_memory_pool().release_unused()
         return pa.StructArray.from_arrays(columns, ["n_a", "n_b", "n_groups", "groups_sha256", "pairs"])
 
     rows = docs.select(F.col(key).alias("key"), described(_spaced(text)).alias("d"))

@@ -9,9 +9,9 @@ import numpy as np
 
 from barflow.llm import texts
 
-# Words and ids that a worker remembers before it starts afresh, and the longest word that it remembers.
+# Words that a worker remembers before it starts afresh, their ids for each, and the longest word that it remembers.
 MOST_WORDS = 1_000_000
-MOST_IDS = 8_000_000
+IDS_PER_WORD = 8
 LONGEST = 64
 
 # Kinds of bytes: space, other white space, letter, digit, apostrophe, other sign, part of a character beyond ASCII.
@@ -43,8 +43,8 @@ def after_wide(data: np.ndarray) -> np.ndarray:
 class WordIds:
     """Remembers the ids that ``encode`` gives to words; ``encode`` takes a list of words and returns a list of ids for each."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = MOST_WORDS):
+        self.encode, self.most = encode, most
         self._forget()
 
     def _forget(self) -> None:
@@ -62,7 +62,7 @@ class WordIds:
 
     def _look_up(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, ...]:
         """A table of ids, and each word's first place in it and number there; ``names`` are sorted and distinct."""
-        if len(self.names) > MOST_WORDS or len(self.ids) > MOST_IDS:
+        if len(self.names) > self.most or len(self.ids) > self.most * IDS_PER_WORD:
             self._forget()
         at = np.searchsorted(self.names, names)
         known = np.flatnonzero(at < len(self.names))
