@@ -231,8 +231,12 @@ def link_statistics(docs: DataFrame, byte_level_file: str, piece_file: str, key:
     looked up where texts are read; no other pair is hot, and they are joined.
     """
     files = _files(byte_level_file, piece_file)
+    both = _tokenizers(*files.value)
+    # A pair is one number, which takes half the memory if the vocabularies allow it.
+    width = len(both.b_size)
+    kind, number_type = ("int", np.int32) if len(both.a_size) * width < 1 << 31 else ("bigint", np.int64)
 
-    @F.arrow_udf("struct<n_a:bigint,n_b:bigint,n_groups:bigint,groups_sha256:string,pairs:array<bigint>>")
+    @F.arrow_udf(f"struct<n_a:bigint,n_b:bigint,n_groups:bigint,groups_sha256:string,pairs:array<{kind}>>")
     def described(column: pa.Array) -> pa.Array:
         parts = []
         for part in _slices(files.value, column):
@@ -240,9 +244,9 @@ def link_statistics(docs: DataFrame, byte_level_file: str, piece_file: str, key:
             own = np.repeat(np.arange(len(part)), np.diff(groups))
             i, j = i + a_first[own] - 1, j + b_first[own] - 1
             digests = [hashlib.sha256(x.encode()).hexdigest() if x else "" for x in written(a, a_first, b, b_first, i, j)]
-            pairs = pa.ListArray.from_arrays(pa.array(groups.astype(np.int32)), pa.array((a[i].astype(np.int64) << 32) | b[j]))
+            pairs = pa.ListArray.from_arrays(pa.array(groups.astype(np.int32)), pa.array((a[i].astype(np.int64) * width + b[j]).astype(number_type)))
             parts.append([*(pa.array(np.diff(x)) for x in (a_first, b_first, groups)), pa.array(digests, pa.string()), pairs])
-        kinds = [pa.int64()] * 3 + [pa.string(), pa.list_(pa.int64())]
+        kinds = [pa.int64()] * 3 + [pa.string(), pa.list_(pa.from_numpy_dtype(number_type))]
         columns = [pa.concat_arrays([*(part[k] for part in parts), pa.array([], kind)]) for k, kind in enumerate(kinds)]
         pa.default_memory_pool().release_unused()
         return pa.StructArray.from_arrays(columns, ["n_a", "n_b", "n_groups", "groups_sha256", "pairs"])
@@ -250,7 +254,7 @@ def link_statistics(docs: DataFrame, byte_level_file: str, piece_file: str, key:
     rows = docs.select(F.col(key).alias("key"), described(_spaced(text)).alias("d"))
     rows = texts.restartable(rows.select("key", "d.*", F.monotonically_increasing_id().alias("row")))
     counts = rows.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count("*").alias("count"))
-    of_b = F.col("pair").bitwiseAND(0xFFFFFFFF)
+    of_b = F.col("pair") % width
     # One row for each id of B's vocabulary, so the broadcast is bounded.
     highest = counts.groupBy(of_b.alias("b")).agg(F.max("count").alias("highest"))
     counts = texts.restartable(counts.join(F.broadcast(highest), of_b == F.col("b")).select("pair", "count", (F.col("count") == F.col("highest")).alias("best")))
@@ -259,9 +263,9 @@ def link_statistics(docs: DataFrame, byte_level_file: str, piece_file: str, key:
     kept = int(np.searchsorted(np.cumsum([r["count"] for r in steps]), common, "right"))
     least = steps[kept - 1]["size"] if kept else 1 << 20
     frequent = counts.where(size >= least).toPandas().sort_values("pair")
-    shared = SparkContext.getOrCreate().broadcast(tuple(frequent[k].to_numpy(kind) for k, kind in (("pair", np.int64), ("count", np.int64), ("best", bool))))
+    shared = SparkContext.getOrCreate().broadcast(tuple(frequent[k].to_numpy(dtype) for k, dtype in (("pair", number_type), ("count", np.int64), ("best", bool))))
 
-    @F.arrow_udf("struct<n_best:bigint,count_sum:bigint,rare:array<bigint>>")
+    @F.arrow_udf(f"struct<n_best:bigint,count_sum:bigint,rare:array<{kind}>>")
     def weighed(column: pa.Array) -> pa.Array:
         pairs, number, best = shared.value
 
