@@ -25,6 +25,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
+_WORD = re.compile(r"[^\W\d_]+")
 # What a pattern may introduce: an address, a number written in groups, or a code with digits in it.
 _VALUE = re.compile(r"[^\s@\"'<>(),;]+@[^\s@\"'<>(),;]+|[+(]?[0-9][0-9 ().-]{3,}[0-9]|[A-Za-z0-9_-]*[0-9][A-Za-z0-9_-]{4,}")
 
@@ -68,7 +69,8 @@ def format_spans(text: str) -> list[tuple[str, int, int]]:
 def mentions(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[int, int, str, str, str | None]]:
     """Values that a context may identify: (start, end, value, pattern, kind of the seed or None).
 
-    The pattern is the two words in front, in lower case.
+    The pattern is the last two words in front, in lower case and however far
+    away; a word is a run of letters.
     """
     if not spans and not _DIGIT.search(text) and "@" not in text:
         return []
@@ -79,11 +81,13 @@ def mentions(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[int, in
             k += 1
         if k == len(taken) or taken[k][0] >= m.end():
             found.append((*m.span(), None))
-    rows = []
-    for start, end, kind in found:
-        words = text[max(0, start - 60) : start].lower().split()[-2:]
-        if len(words) == 2:
-            rows.append((start, end, text[start:end], " ".join(words), kind))
+    rows, words = [], _WORD.finditer(text)
+    before, last, word = None, None, next(words, None)
+    for start, end, kind in sorted(found, key=lambda x: x[0]):
+        while word and word.end() <= start:
+            before, last, word = last, word, next(words, None)
+        if before:
+            rows.append((start, end, text[start:end], f"{before[0]} {last[0]}".lower(), kind))
     return rows
 
 
@@ -93,30 +97,35 @@ def _find(column: pa.Array) -> pa.Array:
     for text in column.to_pylist():
         own = format_spans(text or "")
         spans.append([dict(kind=k, start=s, end=e) for k, s, e in own])
-        more.append([dict(start=s, end=e, value=v[:200], pattern=p, kind=k) for s, e, v, p, k in mentions(text or "", own)])
+        more.append([dict(start=s, end=e, value=v, pattern=p, kind=k) for s, e, v, p, k in mentions(text or "", own)])
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
     mention = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("value", pa.string()), ("pattern", pa.string()), ("kind", pa.string())])
     return pa.StructArray.from_arrays([pa.array(spans, pa.list_(span)), pa.array(more, pa.list_(mention))], ["spans", "mentions"])
 
 
-def score_patterns(seen: DataFrame, turns: int = 3, least_seeds: int = 5) -> DataFrame:
-    """Rows (pattern, confidence, kind) from mentions, scored in turns with the values they introduce.
+def score_patterns(seen: DataFrame, turns: int = 4, least_seeds: int = 5, least_confidence: float = 0.8) -> DataFrame:
+    """Rows (pattern, confidence, kind) of the patterns that introduce identifiers, scored in turns with their values.
 
-    A pattern's confidence is the mean score of its distinct values, with one
-    unknown value added; a value scores 1 as a seed, and otherwise as likely as
-    its patterns together make it.  ``kind`` is the commonest kind of its seeds.
+    Identifiers by format are the first seeds, with a score of 1.  A pattern
+    with ``least_seeds`` different seeds is judged: its confidence is the mean
+    score of its distinct values, with one unknown value added, and its kind
+    the commonest of its seeds.  Any other value scores the mean confidence of
+    its judged patterns; from ``least_confidence`` on it is a seed like the
+    others in the next turn, so patterns that no identifier by format follows are found as well.
     """
     graph = restartable(seen.groupBy("pattern", "value").agg(F.max("kind").alias("kind")))
-    scores = graph.groupBy("value").agg(F.max(F.col("kind").isNotNull().cast("double")).alias("score"))
+    values = graph.where("kind is not null").groupBy("value").agg(F.lit(1.0).alias("score"), F.max("kind").alias("seed"))
     for turn in range(turns):
-        patterns = (graph.join(scores, "value").groupBy("pattern")
-                    .agg((F.sum("score") / (F.count("*") + 1)).alias("confidence"), F.count("kind").alias("seeds"), F.mode("kind").alias("kind"))
+        patterns = (graph.select("pattern", "value").join(values, "value", "left").groupBy("pattern")
+                    .agg((F.sum(F.coalesce("score", F.lit(0.0))) / (F.count("*") + 1)).alias("confidence"), F.count("seed").alias("seeds"), F.mode("seed").alias("seed"))
                     .where(F.col("seeds") >= least_seeds))
         if turn < turns - 1:
-            doubt = F.exp(F.sum(F.log(1 - F.least(F.coalesce("confidence", F.lit(0.0)), F.lit(0.99)))))
-            scores = (graph.withColumnRenamed("kind", "seed").join(patterns, "pattern", "left").groupBy("value")
-                      .agg(F.greatest(F.max(F.col("seed").isNotNull().cast("double")), 1 - doubt).alias("score")))
-    return patterns.select("pattern", "confidence", "kind")
+            own, mean = F.max("kind"), F.avg("confidence")
+            known = own.isNotNull() | (mean >= least_confidence)
+            values = (graph.join(patterns, "pattern", "left").groupBy("value")
+                      .agg(F.when(known, 1.0).otherwise(mean).alias("score"), F.when(known, F.coalesce(own, F.max_by("seed", "confidence"))).alias("seed"))
+                      .where("score is not null"))
+    return patterns.where(F.col("confidence") >= least_confidence).select("pattern", "confidence", F.col("seed").alias("kind"))
 
 
 def identifiers(docs: DataFrame, key: str = "doc_id", text: str = "text", least_confidence: float = 0.8) -> DataFrame:
@@ -129,7 +138,7 @@ def identifiers(docs: DataFrame, key: str = "doc_id", text: str = "text", least_
     """
     rows = restartable(docs.select(F.col(key).alias("key"), F.arrow_udf(_find, _FOUND)(F.col(text)).alias("found")).select("key", "found.*"))
     seen = rows.select("key", F.inline("mentions"))
-    patterns = score_patterns(seen).where(F.col("confidence") >= least_confidence)
+    patterns = score_patterns(seen, least_confidence=least_confidence)
     added = (seen.where("kind is null").drop("kind").join(patterns, "pattern").groupBy("key")
              .agg(F.sort_array(F.collect_set(F.struct("kind", "start", "end"))).alias("added")))
     none = F.array().cast(f"array<{SPAN}>")

@@ -36,15 +36,20 @@ class Network:
 
 def fit(samples: list[tuple[str, bytes]], hidden: int = 8, window: int = 48, steps: int = 300,
         batch: int = 256, rate: float = 0.02, seed: int = 7) -> Network:
-    """Train on (language, text) pairs with Adam; each step draws windows evenly over the languages."""
+    """Train on (language, text) pairs with Adam.
+
+    Each step draws windows evenly over the languages, then over their texts,
+    then over all places of the text, so long texts do not outweigh others.
+    A window at the end of a text goes on with the next one of its language.
+    """
     rng = np.random.default_rng(seed)
     languages = sorted({name for name, _ in samples})
     if not languages:
         return Network([], *[np.zeros(0)] * 5)
     pools = []
     for name in languages:
-        data = np.frombuffer(b"\n".join(text for k, text in samples if k == name) + b"\n" * window, np.uint8)
-        pools.append(data)
+        parts = [text + b"\n" for k, text in samples if k == name]
+        pools.append((np.frombuffer(b"".join(parts) + b"\n" * window, np.uint8), np.cumsum([0, *map(len, parts)])))
     c, h = len(languages), hidden
     net = Network(languages, rng.normal(0, 0.3, (2, 256, 3 * h)), rng.normal(0, h**-0.5, (2, h, 2 * h)),
                   rng.normal(0, h**-0.5, (2, h, h)), rng.normal(0, 0.3, (2, h, c)), np.zeros(c))
@@ -54,8 +59,11 @@ def fit(samples: list[tuple[str, bytes]], hidden: int = 8, window: int = 48, ste
     second = [np.zeros_like(w) for w in net.weights()]
     for step in range(1, steps + 1):
         target = np.arange(batch) % c
-        at = [rng.integers(0, len(pools[k]) - window + 1) for k in target]
-        x = np.stack([pools[k][i : i + window] for k, i in zip(target, at)])
+        x = np.empty((batch, window), np.uint8)
+        for row, (data, offsets) in enumerate(pools[k] for k in target):
+            text = rng.integers(0, len(offsets) - 1)
+            at = rng.integers(offsets[text], offsets[text + 1])
+            x[row] = data[at : at + window]
         speed = rate * min(1, 3 * (1 - (step - 1) / steps))
         for w, g, m, v in zip(net.weights(), _gradients(net, x, target), first, second):
             m += 0.1 * (g - m)
@@ -167,12 +175,11 @@ def document_probabilities(net: Network, data: np.ndarray, offsets: np.ndarray,
     return np.where(sizes[:, None] > 0, total / np.maximum(sizes, 1)[:, None], 1 / max(1, len(net.languages)))
 
 
-def training_sample(docs: DataFrame, text: str, lang: str, key: str, per_language: int, piece: int) -> list[tuple[str, bytes]]:
-    """About ``per_language`` documents of each language, with a piece of ``piece`` characters of each.
+def training_sample(docs: DataFrame, text: str, lang: str, key: str, per_language: int) -> list[tuple[str, bytes]]:
+    """The whole texts of about ``per_language`` documents of each language.
 
     A document is taken when the hash of its key is below its language's
-    share, so the choice is made where the row is read.  The piece starts at a
-    hashed place in the text.
+    share, so the choice is made where the row is read.
     """
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     counts = {r[0]: r[1] for r in labelled.groupBy(lang).count().collect()}
@@ -180,18 +187,17 @@ def training_sample(docs: DataFrame, text: str, lang: str, key: str, per_languag
         return []
     chance = F.pmod(F.xxhash64(F.lit("language"), F.col(key)), F.lit(1_000_003)) / 1_000_003.0
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_language / n))])
-    place = F.pmod(F.xxhash64(F.col(key)), F.greatest(F.length(text) - piece, F.lit(1))).cast("int") + 1
-    rows = labelled.where(chance < share[F.col(lang)]).select(lang, F.substring(F.col(text), place, F.lit(piece)))
+    rows = labelled.where(chance < share[F.col(lang)]).select(lang, text)
     return [(r[0], r[1].encode()) for r in rows.collect()]
 
 
 def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
-          per_language: int = 1500, piece: int = 400, **options) -> Network:
+          per_language: int = 1500, **options) -> Network:
     """Fit a network on a bounded sample; ``docs`` must hold training rows only.
 
     At most about ``per_language`` documents of each language reach the driver.
     """
-    samples = training_sample(docs, text, lang, key, per_language, piece)
+    samples = training_sample(docs, text, lang, key, per_language)
     return fit(sorted(samples), **options)
 
 

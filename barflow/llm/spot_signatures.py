@@ -22,8 +22,8 @@ ANCHORS = (
     "como con del el es las los no para por se su una y"
 ).split()
 CHAIN = 2
-# In a text with fewer words, where common ones may be missing, every word starts a chain.
-SHORT = 60
+# Notes and lists may hold none of them, so in every text one of so many other words, chosen by its hash, starts a chain too.
+CHOSEN = 3
 
 # Letters in lower case; signs end a word.
 _PLAIN = texts.LOWER.copy()
@@ -49,7 +49,7 @@ def signatures(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     anchors = _anchor_hashes()
     common = anchors[np.minimum(np.searchsorted(anchors, word), len(anchors) - 1)] == word
     content = np.flatnonzero(~common)
-    at = np.flatnonzero(common | (np.bincount(row, minlength=rows) < SHORT)[row])
+    at = np.flatnonzero(common | (word % np.uint64(CHOSEN) == 0))
     first = np.searchsorted(content, at, "right")
     there = first + CHAIN <= len(content)
     at, first = at[there], first[there]

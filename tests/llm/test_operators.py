@@ -84,6 +84,25 @@ def test_identifiers_by_format_and_by_context(spark, docs, nothing):
     assert identifiers.identifiers(nothing).isEmpty()
 
 
+def test_discovered_values_are_seeds_of_further_patterns(spark):
+    """Codes follow phone numbers' pattern; a second pattern is shared with such codes only."""
+    texts = [f"you can reach me on +1 555 010 {1000 + k} any day" for k in range(60)]
+    texts += [f"you can reach me on 77-44{k} any day" for k in range(10, 20)] + [f"internal extension: 77-44{k}" for k in range(10, 20)]
+    texts += ["internal" + " " * 300 + "extension 77-4499", "it cost 77-4498 then"]
+    found = [r.added for r in identifiers.identifiers(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).orderBy("doc_id").collect()]
+    assert [[(x.kind, text[x.start : x.end]) for x in added] for text, added in zip(texts, found)][60:] == (
+        [[("phone", f"77-44{k}")] for k in [*range(10, 20), *range(10, 20), 99]] + [[]])
+    # Values that differ only far behind their start are different ones.
+    long = [f"see also {'1' * 300}{k}" for k in range(4)]
+    assert len({value for text in long for _, _, value, _, _ in identifiers.mentions(text, [])}) == 4
+
+
+def test_language_trains_on_whole_texts(spark):
+    rows = [(k, f"{'x' * 5000}{k}", "en") for k in range(3)]
+    sample = language.training_sample(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), "text", "lang", "doc_id", 10)
+    assert sorted(sample) == [("en", text.encode()) for _, text, _ in rows]
+
+
 def test_language_learns_and_rejects_texts_without_letters(spark, docs, nothing):
     samples = [("en", b"the house of the old man by the river "), ("fr", "la maison près de la rivière où il était né ".encode())] * 20
     net = language.fit(samples, steps=80)
@@ -154,6 +173,35 @@ def test_fingerprints_survive_a_new_frame(docs):
     assert spot_signatures.likeness(prints[5], prints[7]) > 0.8 > spot_signatures.likeness(prints[5], prints[9])
 
 
+def _plain_signatures(text):
+    """Chains of a text, as tuples of words."""
+    words = re.findall(r"(?:[^\x00-\x7f]|[0-9a-z])+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    starts = lambda word: word in spot_signatures.ANCHORS or texts.hashes(
+        np.frombuffer(word.encode(), np.uint8), np.array([0]), np.array([len(word.encode())]))[0] % spot_signatures.CHOSEN == 0
+    found = set()
+    for k, word in enumerate(words):
+        content = [w for w in words[k + 1 :] if w not in spot_signatures.ANCHORS][: spot_signatures.CHAIN]
+        if starts(word) and len(content) == spot_signatures.CHAIN:
+            found.add((word, *content))
+    return found or ({tuple(words)} if words else set())
+
+
+def test_groups_of_fingerprints_match_brute_force(spark):
+    chance = np.random.default_rng(4)
+    vocabulary = [*"the of and to a in is on".split(), *(f"word{k}" for k in range(300))]
+    rows = [None, "", "The", "one two"]
+    for size in (20, 59, 60, 61, 62, 200):
+        base = [vocabulary[int(k)] for k in np.where(chance.random(size) < 0.4, chance.integers(0, 8, size), chance.integers(8, 308, size))]
+        rows += [" ".join(base), " ".join(base[: size - 3]), ", ".join(base).upper(), " ".join(base[size // 2 :])]
+    sets = [_plain_signatures(text) for text in rows]
+    found = spot_signatures.similar_documents(spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string"))
+    expected = {}
+    for k, own in enumerate(sets):
+        like = [j for j, other in enumerate(sets) if own and 100 * len(own & other) >= 80 * len(own | other)]
+        expected[k] = (len(own), min([expected[j][1] for j in like if j < k], default=k))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == expected
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(60, 16))
