@@ -4,7 +4,9 @@ E-mail and IP addresses, card and phone numbers are matched by format.  They
 then serve as seeds: the words in front of them become patterns, a graph of
 patterns and the values they introduce is scored in turns, and patterns that
 almost always introduce identifiers reveal further values whose own format says
-nothing, such as an internal extension after "reach me on".
+nothing, such as an internal extension after "reach me on".  Long strings of
+mixed letters and digits are seeds for secrets such as passwords and tokens;
+as they may as well be harmless, they count as found only after such a pattern.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 from barflow.llm.texts import restartable
 
 KINDS = ("email", "ip", "card", "phone")
+SECRET = "secret"
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -25,6 +28,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
+_KEY = re.compile(r"(?=(?:[A-Za-z]*[0-9]){4})(?=(?:[0-9]*[A-Za-z]){2})[A-Za-z0-9]{16,}")
 _WORD = re.compile(r"[^\W\d_]+")
 # What a pattern may introduce: an address, a number written in groups, or a code with digits in it.
 _VALUE = re.compile(r"[^\s@\"'<>(),;]+@[^\s@\"'<>(),;]+|[+(]?[0-9][0-9 ().-]{3,}[0-9]|[A-Za-z0-9_-]*[0-9][A-Za-z0-9_-]{4,}")
@@ -70,7 +74,7 @@ def mentions(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[int, in
     """Values that a context may identify: (start, end, value, pattern, kind of the seed or None).
 
     The pattern is the last two words in front, in lower case and however far
-    away; a word is a run of letters.
+    away; a word is a run of letters outside of identifiers.
     """
     if not spans and not _DIGIT.search(text) and "@" not in text:
         return []
@@ -80,12 +84,16 @@ def mentions(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[int, in
         while k < len(taken) and taken[k][1] <= m.start():
             k += 1
         if k == len(taken) or taken[k][0] >= m.end():
-            found.append((*m.span(), None))
+            found.append((*m.span(), SECRET if _KEY.fullmatch(m[0]) else None))
     rows, words = [], _WORD.finditer(text)
     before, last, word = None, None, next(words, None)
+    passed = 0
     for start, end, kind in sorted(found, key=lambda x: x[0]):
         while word and word.end() <= start:
-            before, last, word = last, word, next(words, None)
+            if word.start() >= passed:
+                before, last = last, word
+            word = next(words, None)
+        passed = end
         if before:
             rows.append((start, end, text[start:end], f"{before[0]} {last[0]}".lower(), kind))
     return rows
@@ -132,14 +140,16 @@ def identifiers(docs: DataFrame, key: str = "doc_id", text: str = "text", least_
     """Rows (key, spans, added): identifiers by format, and those that only their context shows.
 
     Positions count characters.  A null or empty text has none.  Added spans
-    carry the kind that their pattern usually introduces and never overlap the
-    others.  Rows with the same key keep their own spans by format and share
+    carry the kind that their pattern usually introduces, or ``secret`` if they
+    look like one, and never overlap the others.  Rows with the same key keep their own spans by format and share
     the added ones.
     """
     rows = restartable(docs.select(F.col(key).alias("key"), F.arrow_udf(_find, _FOUND)(F.col(text)).alias("found")).select("key", "found.*"))
-    seen = rows.select("key", F.inline("mentions"))
+    # The last word alone is a pattern as well, such as "password".
+    seen = rows.select("key", F.inline("mentions")).withColumn("pattern", F.explode(F.array("pattern", F.substring_index("pattern", " ", -1))))
     patterns = score_patterns(seen, least_confidence=least_confidence)
-    added = (seen.where("kind is null").drop("kind").join(patterns, "pattern").groupBy("key")
+    added = (seen.where(F.col("kind").isNull() | (F.col("kind") == SECRET)).withColumnRenamed("kind", "own").join(patterns, "pattern")
+             .groupBy("key", "start", "end").agg(F.coalesce(F.max("own"), F.max_by("kind", F.struct("confidence", "kind"))).alias("kind")).groupBy("key")
              .agg(F.sort_array(F.collect_set(F.struct("kind", "start", "end"))).alias("added")))
     none = F.array().cast(f"array<{SPAN}>")
     return rows.join(added, "key", "left").select(F.col("key").alias(key), "spans", F.coalesce("added", none).alias("added"))

@@ -40,13 +40,14 @@ def document_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def listed(spans) -> Column:
         """``kind:start:end`` of each span, by kind and start."""
-        order = F.create_map(*[F.lit(x) for k, kind in enumerate(identifiers.KINDS) for x in (kind, k)])
+        order = F.create_map(*[F.lit(x) for k, kind in enumerate([*identifiers.KINDS, identifiers.SECRET]) for x in (kind, k)])
         ordered = F.array_sort(F.transform(spans, lambda s: F.struct(order[s.kind].alias("k"), s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"))))
         return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
     kinds = F.transform("spans", lambda s: s.kind)
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in identifiers.KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed(F.col("spans")), 256).alias("base_sha256"), listed(F.concat("spans", "added")).alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("spans")), 256).alias("base_sha256"), listed(F.concat("spans", "added")).alias("spans"),
+                        F.size(F.filter("added", lambda s: s.kind == identifiers.SECRET)).cast("long").alias("n_secret"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:

@@ -97,6 +97,14 @@ def test_discovered_values_are_seeds_of_further_patterns(spark):
     assert len({value for text in long for _, _, value, _, _ in identifiers.mentions(text, [])}) == 4
 
 
+def test_secrets_are_found_after_words_that_introduce_them(spark):
+    """Passwords and codes are made up."""
+    texts = [f"{'abc'[k % 3]} password={k:02}f3a9c27d5e8b1460" for k in range(12)] + ["her password: horse77battery", "see 9f3a9c27d5e8b1460aa in the log"]
+    found = [r.added for r in identifiers.identifiers(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).orderBy("doc_id").collect()]
+    assert [[(x.kind, text[x.start : x.end]) for x in added] for text, added in zip(texts, found)] == (
+        [[("secret", text[11:])] for text in texts[:12]] + [[("secret", "horse77battery")], []])
+
+
 def test_language_trains_on_whole_texts(spark):
     rows = [(k, f"{'x' * 5000}{k}", "en") for k in range(3)]
     sample = language.training_sample(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), "text", "lang", "doc_id", 10)
