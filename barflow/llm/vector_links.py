@@ -1,9 +1,9 @@
 """Near-duplicate vectors by NN-descent: a graph of nearest neighbours, refined through neighbours of neighbours.
 
-Random hyperplanes give every vector its first neighbours.  Each round lets all
-neighbours of a vector meet and keeps the nearest.  An audit on a few vectors
-compares the graph with all vectors and asks for another round until enough
-links are found.  Links above the threshold connect groups; as full neighbour
+Random hyperplanes give every vector its first neighbours.  From then on each
+round lets all neighbours of a vector meet and keeps the nearest.  An audit on a
+few vectors compares the graph with all vectors and asks for another round until
+enough links are found; new hyperplanes are drawn only where rounds add no more.  Links above the threshold connect groups; as full neighbour
 lists may hide further links, every list is then enlarged to its whole group.
 """
 
@@ -107,7 +107,7 @@ def _neighbours_meet(graph: DataFrame, units: DataFrame, keep: int) -> DataFrame
         for a, b in zip(heads, np.append(heads[1:], len(ids))):
             near = x[a:b] @ x[a:b].T
             np.fill_diagonal(near, -2)
-            for best in np.argsort(-near, 1)[:, :3].T if b - a > 1 else []:
+            for best in np.argsort(-near, 1)[:, :keep].T if b - a > 1 else []:
                 found.append(np.stack([ids[a:b], ids[a:b][best]])), scores.append(near[np.arange(b - a), best])
         if found:
             one, two = np.concatenate(found, 1)
@@ -118,6 +118,12 @@ def _neighbours_meet(graph: DataFrame, units: DataFrame, keep: int) -> DataFrame
     return meeting.select("id", "other", "unit").mapInArrow(compare, "id bigint, other bigint, near double").where("id != other and near > 0")
 
 
+def refined(graph: DataFrame, units: DataFrame, keep: int, threshold: float) -> DataFrame:
+    """The graph after one more round: its links, each vector's nearest neighbours, and the pairs found where these meet."""
+    lists = restartable(_nearest(graph, keep))
+    return restartable(graph.where(F.col("near") >= threshold).unionByName(lists).unionByName(_neighbours_meet(lists, units, keep)).distinct())
+
+
 def true_links(units: DataFrame, number: int, threshold: float, keep: int, sample: int) -> DataFrame:
     """Rows (id, links): vectors drawn at random and their links among all vectors, at most ``keep`` each.
 
@@ -181,7 +187,7 @@ def _links_within(groups: DataFrame, threshold: float) -> DataFrame:
 
 
 def linked_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding", threshold: float = 0.95, keep: int = 10,
-                   tables: int = 10, least_recall: float = 0.99, rounds: int = 30, audit: int = 300) -> DataFrame:
+                   tables: int = 4, least_recall: float = 0.99, rounds: int = 30, audit: int = 300) -> DataFrame:
     """Rows (key, n_links, component_id, kept): groups of vectors with a cosine of at least ``threshold``.
 
     A vector that is null, zero, of another length than most, or holds null or
@@ -198,15 +204,15 @@ def linked_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embeddin
     units = restartable(_valid(rows, "vector", size))
     number = units.count()
     true = true_links(units, number, threshold, keep, audit)
-    graph, held = None, 0.0
-    for turn in range(rounds):
-        found = _first_neighbours(units, number, keep, threshold, range(turn * tables, (turn + 1) * tables))
-        graph = restartable(found if graph is None else found.unionByName(graph))
-        lists = restartable(_nearest(graph, keep))
-        graph = restartable(graph.where(F.col("near") >= threshold).unionByName(lists).unionByName(_neighbours_meet(lists, units, keep)).distinct())
-        held = recall(graph, true, threshold)
+    graph = restartable(_first_neighbours(units, number, keep, threshold, range(tables)))
+    held = 0.0
+    for turn in range(1, rounds + 1):
+        graph = refined(graph, units, keep, threshold)
+        before, held = held, recall(graph, true, threshold)
         if held >= least_recall:
             break
+        if held <= before:
+            graph = graph.unionByName(_first_neighbours(units, number, keep, threshold, range(turn * tables, (turn + 1) * tables)))
     else:
         raise RuntimeError(f"after {rounds} rounds the graph holds {held:.3f} of the links, fewer than {least_recall}")
     groups = restartable(connected(graph.where(F.col("near") >= threshold), "id", "other").withColumnRenamed("node", "id"))

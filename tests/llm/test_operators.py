@@ -239,6 +239,20 @@ def test_rare_vector_links_are_audited(spark):
         vector_links.linked_vectors(rows, audit=20, rounds=1, least_recall=1.1)
 
 
+def test_rounds_through_neighbours_find_more_links(spark):
+    rng = np.random.default_rng(8)
+    centres = np.repeat(rng.normal(size=(150, 24)), 20, 0)
+    x = centres + rng.normal(0, 0.2, centres.shape)
+    rows = spark.createDataFrame(list(enumerate(x.tolist())), "id bigint, embedding array<double>")
+    units = vector_links._valid(rows, "embedding", 24).cache()
+    true = vector_links.true_links(units, len(x), 0.95, keep=10, sample=2000).cache()
+    graph, held = vector_links._first_neighbours(units, len(x), 3, 0.95, range(1)), []
+    for _ in range(3):
+        held.append(vector_links.recall(graph, true, 0.95))
+        graph = vector_links.refined(graph, units, 10, 0.95)
+    assert held[0] + 0.1 < held[1] < held[2]
+
+
 def test_licences_are_inherited_from_the_nearest_folder(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/COPYING", "Licensed under the GNU General Public License, version 3"),
              ("a/x.py", ""), ("a/b/c/y.py", None), ("a/b/z.py", "# Licensed under the Apache License, Version 2.0"), ("q/w.py", "plain")]
