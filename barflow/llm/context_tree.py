@@ -1,15 +1,19 @@
 """Language-model scoring with context-tree weighting over bytes.
 
 The next byte is predicted bit by bit.  Every bit has a Krichevsky-Trofimov
-estimate in each context of zero to ``depth`` preceding bytes, and the tree
+estimate in each context of zero to ``DEPTH`` preceding bytes, and the tree
 weighs the estimates of all depths by how well they explain the training texts.
-The weighted tree is folded into one table of log probabilities, so that
-scoring is a table read for every byte.
+
+All contexts of the corpus are kept, so the tree grows with it and stays
+distributed.  It is cut below its first ``TOP`` bytes: the subtrees are weighed
+where Spark puts them, and only what they pass up, at most one row for each bit
+after ``TOP`` bytes, is weighed centrally.  Texts are dealt into parts of a few
+megabytes; each part asks the tree once for every distinct byte in context.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +23,12 @@ from pyspark.sql import Column, DataFrame, functions as F
 from barflow.llm import texts
 
 DEPTH = 5
-MAX_CONTEXTS = 32_000
+TOP = 2
+PART_BYTES = 16 << 20
+CHUNK = 200_000  # bytes in context that are weighed at a time, more if one subtree holds more
+
+_LOG_2 = np.log(2)
+_TREE = "gram bigint, chances binary, node struct<zeros:double,ones:double,evidence:double>"
 
 
 def normal(text: bytes | None) -> bytes:
@@ -27,7 +36,7 @@ def normal(text: bytes | None) -> bytes:
     return b" ".join([*(text or b"").lower().split(), b"\n"])
 
 
-def _grams(column: pa.Array, depth: int):
+def _grams(column: pa.Array, depth: int = DEPTH) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Slices of texts as the code of each byte with its ``depth`` bytes before it, the texts' offsets with them.
 
     Before a text stand end marks.
@@ -53,130 +62,154 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (x - 0.5) * np.log(x) - x + 0.918938533204673 + 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5) - shift
 
 
-@dataclass
-class Model:
-    contexts: list[np.ndarray]  # sorted codes of the contexts of each depth
-    rows: list[np.ndarray]  # their rows in the table
-    table: np.ndarray  # log10 probability of each next byte
-
-    def score(self, code: np.ndarray) -> np.ndarray:
-        """log10 probability of each byte after the longest context that the tree holds."""
-        row = np.zeros(len(code), np.int64)
-        open_ = np.arange(len(code))
-        for depth in range(len(self.contexts) - 1, 0, -1):
-            known = self.contexts[depth]
-            if not len(known) or not len(open_):
-                continue
-            context = (code[open_] >> 8) & ((1 << 8 * depth) - 1)
-            at = np.minimum(np.searchsorted(known, context), len(known) - 1)
-            found = known[at] == context
-            row[open_[found]] = self.rows[depth][at[found]]
-            open_ = open_[~found]
-        return self.table[row, code & 255]
-
-
-def _bit_counts(context: np.ndarray, byte: np.ndarray, number: np.ndarray, size: int, column: np.ndarray) -> list[np.ndarray]:
-    """Zeros and ones seen at the nodes of the byte's binary tree (node 1 is its root), per context; ``column`` places a node."""
-    width = int(column.max()) + 1
-    found = [np.zeros(size * width), np.zeros(size * width)]
-    for k in range(8):
-        cell = context * width + column[(1 << k) | (byte >> (8 - k))]
-        for bit in range(2):
-            some = ((byte >> (7 - k)) & 1) == bit
-            found[bit] += np.bincount(cell[some], number[some], size * width)
-    return [x.reshape(size, width).astype(np.float32) for x in found]
-
-
 def _evidence(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability that the KT estimator gives to a sequence with these counts."""
-    result = np.empty(zeros.shape, np.float32)
-    for k in range(0, len(zeros), 1024):  # double precision for a few contexts at a time
-        a, b = zeros[k : k + 1024].astype(float), ones[k : k + 1024].astype(float)
-        result[k : k + 1024] = log_gamma(a + 0.5) + log_gamma(b + 0.5) - log_gamma(a + b + 1) - 1.1447298858494002
-    return result
+    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
+
+
+def _bits(gram: np.ndarray, context: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each bit of the bytes: its node, which is the ``context`` bytes before and the bits so far, and whether it is one."""
+    byte, before = gram & 255, (gram >> 8 & ((1 << 8 * context) - 1)) << 8
+    for k in range(8):
+        yield before | 1 << k | byte >> (8 - k), (byte >> (7 - k) & 1).astype(bool)
 
 
-def weigh(levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Model:
-    """Fold a tree into a table; level d holds (context code, byte, count) of its contexts of d bytes.
+def weigh(node: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None, deepest: int, first: int):
+    """Weigh the estimates of all contexts of ``first`` to ``deepest`` bytes.
 
-    A context's texts that continue into contexts too rare for the tree form
-    one more branch.  At a node that a context never reached, its shorter
-    context decides.
+    ``node`` are the distinct nodes after ``deepest`` bytes and ``below`` the
+    evidence of longer contexts, if there are any.  Returns (node, zeros, ones,
+    evidence) after ``first`` bytes, and for each given node the chance of a one
+    as ``mixed + open * (chance by longer contexts)``, or ``last`` where longer
+    contexts never reached the node; that is NaN where none reached it.
     """
-    contexts = [np.unique(c) for c, _, _ in levels]
-    if not len(contexts[0]):
-        return Model([np.zeros(1, np.int64)], [np.zeros(1, np.int64)], np.full((1, 256), -np.log10(256)))
-    byte = np.arange(256)
-    reached = np.unique([(1 << k) | (levels[0][1] >> (8 - k)) for k in range(8)])
-    column = np.zeros(256, np.int64)  # nodes that no text reaches share the first column, which stays empty
-    column[reached] = 1 + np.arange(len(reached))
-    counts = [_bit_counts(np.searchsorted(known, c), b, n, len(known), column) for known, (c, b, n) in zip(contexts, levels)]
-    parents = [None, *(np.searchsorted(short, long & ((1 << 8 * d) - 1)) for d, (short, long) in enumerate(zip(contexts, contexts[1:])))]
-    weights: list = [None] * len(levels)
-    below = None
-    for d in reversed(range(len(levels))):
-        whole = own = _evidence(*counts[d])
+    levels, parents, weights = [(node, zeros, ones)], [], []
+    for d in reversed(range(first, deepest)):
+        shorter = (node >> 8 & ((1 << 8 * d) - 1)) << 8 | node & 255
+        node, up = np.unique(shorter, return_inverse=True)
+        zeros, ones = (np.bincount(up, x, len(node)) for x in (zeros, ones))
+        levels.append((node, zeros, ones))
+        parents.append(up)
+    for at, (_, zeros, ones) in enumerate(levels):
+        whole = own = _evidence(zeros, ones)
         if below is not None:
-            rest = [x.copy() for x in counts[d]]
-            for part, longer in zip(rest, counts[d + 1]):
-                np.subtract.at(part, parents[d + 1], longer)
-                np.maximum(part, 0, out=part)
-            split = _evidence(*rest)
-            np.add.at(split, parents[d + 1], below)
-            whole = np.logaddexp(own, split) - np.float32(np.log(2))
-        weights[d] = np.exp(own - np.float32(np.log(2)) * (below is not None) - whole)
-        below = whole
-    size = sum(map(len, contexts))
-    table, rows, first = np.zeros((size, 256), np.float32), [], 0
-    mixed = open_ = final = None
-    for d, (zeros, ones) in enumerate(counts):
-        one = (ones + 0.5) / (zeros + ones + 1)
-        up = parents[d]
-        before = (0 * one, 1 + 0 * one, 0.5 + 0 * one) if up is None else (mixed[up], open_[up], final[up])
-        seen = zeros + ones > 0
-        mixed = np.where(seen, before[0] + before[1] * weights[d] * one, before[0])
-        open_ = np.where(seen, before[1] * (1 - weights[d]), before[1])
-        final = np.where(seen, before[0] + before[1] * one, before[2])
-        part = table[first : first + len(one)]
-        bits = np.log10(np.clip(np.stack([1 - final, final]), 1e-9, 1))
-        for k in range(8):
-            part += bits[(byte >> (7 - k)) & 1, :, column[(1 << k) | (byte >> (8 - k))]].T
-        rows.append(first + np.arange(len(one)))
-        first += len(one)
-    return Model(contexts, rows, table)
-
-
-def train(docs: DataFrame, text: str = "text", depth: int = DEPTH, max_contexts: int = MAX_CONTEXTS) -> Model:
-    """Count all bytes of all texts after ``depth`` others, and weigh the commonest ``max_contexts`` contexts.
-
-    Counts are added up where texts are read and again by Spark; the driver
-    sees the chosen contexts only, which bounds the model.
+            whole = np.logaddexp(own, below) - _LOG_2
+        weights.append(np.exp(own - _LOG_2 - whole) if below is not None else np.ones(len(own)))
+        if at < len(parents):
+            below = np.bincount(parents[at], whole, len(levels[at + 1][0]))
+    size = len(levels[-1][0])
+    mixed, open_, last = np.zeros(size), np.ones(size), np.full(size, np.nan)
+    for at in reversed(range(len(levels))):
+        if at < len(parents):
+            mixed, open_, last = (x[parents[at]] for x in (mixed, open_, last))
+        _, zeros, ones = levels[at]
+        one, seen = (ones + 0.5) / (zeros + ones + 1), zeros + ones > 0
+        last = np.where(seen, mixed + open_ * one, last)
+        mixed = np.where(seen, mixed + open_ * weights[at] * one, mixed)
+        open_ = np.where(seen, open_ * (1 - weights[at]), open_)
+    return (*levels[-1], whole), (mixed, open_, last)
+
+
+def _subtrees(gram: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Weigh whole subtrees: the chance of each bit of every gram, and what the subtrees pass up."""
+    nodes, taken = zip(*_bits(gram, DEPTH))
+    node, at = np.unique(np.concatenate(nodes), return_inverse=True)
+    taken, n = np.concatenate(taken), np.tile(n, 8)
+    ones = np.bincount(at, n * taken, len(node))
+    zeros = np.bincount(at, n, len(node)) - ones
+    (root, *passed), (_, _, one) = weigh(node, zeros, ones, None, DEPTH, TOP + 1)
+    chances = np.where(taken, one[at], 1 - one[at]).reshape(8, -1).T.astype(np.float32)
+    upper, up = np.unique((root >> 8 & ((1 << 8 * TOP) - 1)) << 8 | root & 255, return_inverse=True)
+    passed = pa.StructArray.from_arrays([pa.array(np.bincount(up, x, len(upper))) for x in passed], ["zeros", "ones", "evidence"])
+    offsets = pa.py_buffer(np.arange(0, 32 * len(gram) + 1, 32, dtype=np.int32))
+    chances = pa.Array.from_buffers(pa.binary(), len(gram), [None, offsets, pa.py_buffer(np.ascontiguousarray(chances))])
+    names = ["gram", "chances", "node"]
+    yield pa.RecordBatch.from_arrays([pa.array(gram), chances, pa.nulls(len(gram), passed.type)], names)
+    yield pa.RecordBatch.from_arrays([pa.array(upper), pa.nulls(len(upper), pa.binary()), passed], names)
+
+
+def _weigh_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Weigh rows (root, gram, n) that come subtree by subtree."""
+    root, gram, n = (np.zeros(0, np.int64) for _ in range(3))
+    for batch in batches:
+        root, gram, n = (np.concatenate([x, y.to_numpy()]) for x, y in zip((root, gram, n), batch.columns))
+        whole = int(np.searchsorted(root, root[-1])) if len(root) else 0  # the last subtree may go on
+        if whole >= CHUNK:
+            yield from _subtrees(gram[:whole], n[:whole])
+            root, gram, n = root[whole:], gram[whole:], n[whole:]
+    if len(gram):
+        yield from _subtrees(gram, n)
+
+
+def _sums(gram: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(gram, kind="stable")
+    gram, n = gram[order], n[order]
+    heads = np.flatnonzero(np.concatenate([[True], gram[1:] != gram[:-1]]))
+    return gram[heads], np.add.reduceat(n, heads)
+
+
+def _distinct(part: pa.Table) -> pa.Table:
+    """The distinct grams of a part's texts, with how often the texts to learn from hold them."""
+    found = []
+    for batch in part.to_batches():
+        learned, row = batch["learned"].to_numpy(zero_copy_only=False).astype(np.int64), 0
+        for code, offsets in _grams(batch["text"]):
+            rows = len(offsets) - 1
+            marked, n = np.unique(code << 1 | np.repeat(learned[row : row + rows], np.diff(offsets)), return_counts=True)
+            found.append(_sums(marked >> 1, n * (marked & 1)))
+            row += rows
+    gram, n = _sums(*map(np.concatenate, zip(*found)))
+    lists = [pa.array([x]) for x in (gram, n.astype(np.int32))]
+    return pa.table([part["part"][:1], *lists], ["part", "gram", "n"])
+
+
+def _scored(part: pa.Table, chances: pa.Table) -> pa.Table:
+    """Sum up the log chances of each text's bytes."""
+    known, value = (chances[name].to_numpy() for name in ("gram", "chance"))
+    order = np.argsort(known)
+    known, value = known[order], value[order].astype(float)
+    sums = [np.add.reduceat(value[np.searchsorted(known, code)], offsets[:-1])
+            for batch in part.to_batches() for code, offsets in _grams(batch["text"])]
+    return pa.table([part["key"], pa.array(np.concatenate(sums))], ["key", "score"])
+
+
+def _chance(tree: DataFrame) -> Column:
+    """log10 chance of a gram's byte, from the chances of its bits in its subtree and the contexts above."""
+    upper = (tree.where("node is not null").groupBy("gram")
+             .agg(*[F.sum(f"node.{name}").alias(name) for name in ("zeros", "ones", "evidence")]).toPandas().sort_values("gram"))
+    node, *counts = (upper[name].to_numpy() for name in ("gram", "zeros", "ones", "evidence"))
+    mixed, open_, last = weigh(node, *counts, TOP, 0)[1]
+    shared = SparkContext.getOrCreate().broadcast((node, mixed, open_, np.where(np.isnan(last), 0.5, last)))
+
+    @F.arrow_udf("float")
+    def chance(gram: pa.Array, chances: pa.Array) -> pa.Array:
+        node, mixed, open_, last = shared.value
+        below = np.frombuffer(b"".join(chances.to_pylist()), np.float32).reshape(-1, 8).astype(float)
+        total = np.zeros(len(gram))
+        for k, (wanted, one) in enumerate(_bits(gram.to_numpy(), TOP)):
+            at = np.searchsorted(node, wanted)
+            above = np.where(one, mixed[at], 1 - open_[at] - mixed[at])
+            only = np.where(one, last[at], 1 - last[at])
+            total += np.log10(np.where(np.isnan(below[:, k]), only, above + open_[at] * below[:, k]))
+        return pa.array(total.astype(np.float32))
+
+    return chance("gram", "chances")
+
+
+def log_probabilities(docs: DataFrame, learned: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Rows (key, score): log10 probability of each whole text and its end, by a tree of the texts for which ``learned`` holds.
+
+    A null text counts as empty.  Every row is scored on its own, so repeated
+    and null keys stay.  Without texts to learn from, all bytes are equally likely.
     """
-    def count(batches):
-        for batch in batches:
-            for code, _ in _grams(batch.column(0), depth):
-                values, number = np.unique(code, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(number.astype(np.int64))], ["gram", "n"])
-
-    grams = docs.select(text).mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-    levels = F.explode(F.array(*[F.struct(F.lit(d).alias("d"), F.col("gram").bitwiseAND((1 << 8 * (d + 1)) - 1).alias("gram")) for d in range(depth + 1)]))
-    rows = texts.restartable(grams.select(levels.alias("x"), "n").groupBy("x.d", "x.gram").agg(F.sum("n").alias("n")))
-    rows = rows.withColumn("context", F.shiftright("gram", 8))
-    totals = rows.groupBy("d", "context").agg(F.sum("n").alias("total"))
-    sizes = sorted(totals.groupBy(F.floor(8 * F.log2("total")).alias("size")).count().collect(), reverse=True)
-    kept = np.searchsorted(np.cumsum([r["count"] for r in sizes]), max_contexts, "right")
-    chosen = totals.where((F.floor(8 * F.log2("total")) >= (sizes[kept - 1]["size"] if kept else 0)) | (F.col("d") == 0))
-    found = rows.join(chosen, ["d", "context"]).select("d", "context", F.col("gram").bitwiseAND(255).alias("byte"), "n").toPandas()
-    return weigh([tuple(found.loc[found.d == d, k].to_numpy() for k in ("context", "byte", "n")) for d in range(depth + 1)])
-
-
-def log_probability(model: Model, text: str | Column, depth: int = DEPTH) -> Column:
-    """log10 probability of a whole text and its end; a null text counts as empty."""
-    shared = SparkContext.getOrCreate().broadcast(model)
-
-    @F.arrow_udf("double")
-    def score(column: pa.Array) -> pa.Array:
-        parts = [np.add.reduceat(shared.value.score(code).astype(float), offsets[:-1]) for code, offsets in _grams(column, depth)]
-        return pa.array(np.concatenate(parts) if parts else np.zeros(0))
-
-    return score(F.col(text) if isinstance(text, str) else text)
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    part = F.pmod(F.xxhash64(key, text), F.lit(size // PART_BYTES + 1))
+    dealt = docs.select(part.alias("part"), F.col(key).alias("key"), F.coalesce(learned, F.lit(False)).alias("learned"), F.col(text).alias("text"))
+    lists = texts.restartable(dealt.drop("key").groupBy("part").applyInArrow(_distinct, "part bigint, gram array<bigint>, n array<int>"))
+    counts = lists.select(F.inline(F.arrays_zip("gram", "n"))).groupBy("gram").agg(F.sum("n").alias("n"))
+    root = F.shiftright("gram", 8).bitwiseAND((1 << 8 * (TOP + 1)) - 1)
+    tree = texts.restartable(counts.select(root.alias("root"), "gram", "n").repartition("root").sortWithinPartitions("root").mapInArrow(_weigh_sorted, _TREE))
+    chances = tree.where("node is null").select("gram", _chance(tree).alias("chance"))
+    asked = lists.select("part", F.explode("gram").alias("gram")).join(chances, "gram")
+    result = f"key {docs.schema[key].dataType.simpleString()}, score double"
+    return dealt.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(_scored, result).withColumnRenamed("key", key)

@@ -95,10 +95,9 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _read(spark, data_dir, "documents")
     held_out = texts.remainder("doc_id", 7) == 2
     training = docs.where(~held_out)
-    model = context_tree.train(training)
     words = word_counts.unigram_scores(docs, training)
-    scores = docs.select("doc_id", held_out.alias("held_out"), context_tree.log_probability(model, "text").alias("score"))
-    return scores.join(words, "doc_id").select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    scores = context_tree.log_probabilities(docs, ~held_out)
+    return scores.join(words, "doc_id").select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,12 @@
 The texts, addresses and numbers are made up for these tests.
 """
 
+import functools
+import math
 import os
 import re
 import zlib
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -158,13 +161,58 @@ def test_packed_pieces_cover_every_document(docs, nothing):
     assert packing.packed(nothing, path).isEmpty()
 
 
-def test_context_tree_is_a_distribution_and_learns(spark, docs, nothing):
-    model = context_tree.train(docs.where("doc_id in (5, 8)"))
-    assert np.allclose((10.0 ** model.table.astype(float)).sum(1), 1, atol=1e-3)
-    plain = context_tree.train(nothing)
-    score = lambda m: docs.where("doc_id = 7").select(context_tree.log_probability(m, "text")).first()[0]
-    assert score(model) > 0.2 * score(plain)
-    assert docs.select(context_tree.log_probability(model, "text").alias("s")).where("s is null or s > 0").isEmpty()
+def _plain_tree_score(training, text, depth):
+    """A text's log10 probability by a tree that is walked recursively, bit by bit."""
+    def steps(raw):
+        data = b"\n" * depth + context_tree.normal(raw.encode())
+        for at in range(depth, len(data)):
+            bits = f"{data[at]:08b}"
+            for k in range(8):
+                yield data[at - depth : at][::-1], bits[:k], int(bits[k])
+
+    counts = defaultdict(lambda: [0, 0])
+    longer = defaultdict(set)
+    for raw in training:
+        for before, bits, bit in steps(raw):
+            for d in range(depth + 1):
+                counts[before[:d], bits][bit] += 1
+                if d:
+                    longer[before[: d - 1], bits].add(before[:d])
+
+    @functools.cache
+    def evidence(context, bits):
+        """Log probabilities of the bits seen here: by this context alone, and weighted with all longer ones."""
+        zeros, ones = counts[context, bits]
+        own = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+        if len(context) == depth:
+            return own, own
+        return own, np.logaddexp(own, sum(evidence(x, bits)[1] for x in longer[context, bits])) - math.log(2)
+
+    def chance(before, bits, bit, d=0):
+        seen = counts.get((before[:d], bits))
+        if not seen:
+            return 0.5
+        own = (seen[bit] + 0.5) / (sum(seen) + 1)
+        if d == depth or (before[: d + 1], bits) not in counts:
+            return own
+        alone, whole = evidence(before[:d], bits)
+        weight = math.exp(alone - math.log(2) - whole)
+        return weight * own + (1 - weight) * chance(before, bits, bit, d + 1)
+
+    return sum(math.log10(chance(*step)) for step in steps(text or ""))
+
+
+def test_context_tree_equals_a_recursive_one(spark, docs, nothing, monkeypatch):
+    monkeypatch.setattr(context_tree, "PART_BYTES", 20_000)
+    score = lambda rows, learned: {r.doc_id: r.score for r in context_tree.log_probabilities(rows, learned).collect()}
+    learned = score(docs, F.expr("doc_id in (2, 4, 5, 8)"))
+    assert len(learned) == len(TEXTS)
+    for key, text in enumerate(TEXTS[:9]):
+        assert learned[key] == pytest.approx(_plain_tree_score([TEXTS[k] for k in (2, 4, 5, 8)], text, context_tree.DEPTH), rel=1e-5)
+    assert score(docs, F.lit(None).cast("boolean"))[3] == pytest.approx(4 * 8 * math.log10(0.5) + 8 * math.log10(0.5), rel=1e-5)
+    assert score(nothing, F.lit(True)) == {}
+    repeated = docs.select(F.lit(None).cast("bigint").alias("doc_id"), "text")
+    assert context_tree.log_probabilities(repeated.union(repeated), F.lit(True)).count() == 2 * len(TEXTS)
 
 
 def test_unigram_scores_with_few_common_words(docs):
