@@ -81,6 +81,11 @@ def rescaled_bars(spark: SparkSession, data_dir: str, as_of: _dt.date = config.D
     return adjustments.rescaled_bars(*_with_actions(spark, data_dir), as_of)
 
 
+def repaired_bars(spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
+    """Bars without zero closes, gaps in their fields or swapped high and low, on one price scale."""
+    return adjustments.repaired_bars(*_with_actions(spark, data_dir), as_of)
+
+
 def revision_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each revised close was rescaled by a split or dividend, or corrected."""
     return adjustments.revision_causes(*_with_actions(spark, data_dir))
@@ -502,6 +507,17 @@ def signal_forward_returns(
     return signals.signal_forward_returns(bars, horizons)
 
 
+def signal_backtest(
+    spark: SparkSession, data_dir: str, benchmark: str = config.DEFAULT_BENCHMARK, as_of: _dt.date = config.DEFAULT_AS_OF
+) -> DataFrame:
+    """What trading each stock by the dashboard's signals would have earned, on repaired bars."""
+    prices = tables.lookback(repaired_bars(spark, data_dir, as_of), as_of)
+    df = tables.stocks_of(prices, benchmark).select("ticker", "date", "close")
+    df = indicators.with_technicals(series.with_moving_averages(df, windows=(50,)))
+    return signals.signal_backtest(df.select(
+        "ticker", "date", "close", labels.scorecard().alias("scorecard"), labels.macd_trend().alias("macd_trend"), labels.rsi_zone().alias("rsi_zone")))
+
+
 def metric_lines(
     spark: SparkSession, data_dir: str, currency: str = config.DEFAULT_CURRENCY, as_of: _dt.date = config.DEFAULT_AS_OF
 ) -> DataFrame:

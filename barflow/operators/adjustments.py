@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow import config
-from barflow.functions.numeric import round_half_even
+from barflow.functions.numeric import nan_to_null, round_half_even, whole_number
 from barflow.operators.cleaning import KEY, PICK_ORDER, current_rows, has_close, to_bars
 
 # Relative difference up to which two closes are the same but for their scale.
 SAME_CLOSE = 0.000001
+PRICES = ("open", "high", "low", "close")
 
 
 def actions_by_ticker(actions: DataFrame) -> DataFrame:
@@ -36,6 +37,17 @@ def _product(actions: Column) -> Column:
     return F.aggregate(actions, F.lit(1.0), lambda total, a: total * a.factor)
 
 
+def _missing_factors(load_end: Column, as_of: _dt.date) -> tuple[Column, Column]:
+    """Products of the later actions, and of the splits among them, that a load ending at ``load_end`` does not include."""
+    later = lambda a: (a.ex_date > F.col("date")) & (a.ex_date >= load_end) & (a.ex_date < F.lit(as_of))
+    missing = F.filter("actions", later)
+    return tuple(F.coalesce(_product(x), F.lit(1.0)) for x in (missing, F.filter(missing, lambda a: a.kind == "split")))
+
+
+def _split_volume(volume: Column, splits: Column) -> Column:
+    return F.when(splits == 1, volume).otherwise(F.round(volume / splits).cast("bigint"))
+
+
 def rescaled_bars(raw: DataFrame, runs: DataFrame, actions: DataFrame, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """The current bars with all prices on the scale of the last action before ``as_of``.
 
@@ -44,14 +56,37 @@ def rescaled_bars(raw: DataFrame, runs: DataFrame, actions: DataFrame, as_of: _d
     """
     kept = with_load_end(current_rows(raw), runs)
     kept = kept.join(actions_by_ticker(actions), "ticker", "left")
-    later = lambda a: (a.ex_date > F.col("date")) & (a.ex_date >= F.col("load_end")) & (a.ex_date < F.lit(as_of))
-    missing = F.filter("actions", later)
-    factor = F.coalesce(_product(missing), F.lit(1.0)).alias("factor")
-    splits = F.coalesce(_product(F.filter(missing, lambda a: a.kind == "split")), F.lit(1.0)).alias("splits")
-    bars = to_bars(kept.select(*KEY, *PICK_ORDER, factor, splits), "factor", "splits")
-    scaled = [(F.col(c) * F.col("factor")).alias(c) for c in ("open", "high", "low", "close")]
-    volume = F.when(F.col("splits") == 1, F.col("volume")).otherwise(F.round(F.col("volume") / F.col("splits")).cast("bigint"))
-    return bars.select("date", "ticker", *scaled, volume.alias("volume"), "factor")
+    factor, splits = _missing_factors(F.col("load_end"), as_of)
+    bars = to_bars(kept.select(*KEY, *PICK_ORDER, factor.alias("factor"), splits.alias("splits")), "factor", "splits")
+    scaled = [(F.col(c) * F.col("factor")).alias(c) for c in PRICES]
+    return bars.select("date", "ticker", *scaled, _split_volume(F.col("volume"), F.col("splits")).alias("volume"), "factor")
+
+
+def repaired_bars(raw: DataFrame, runs: DataFrame, actions: DataFrame, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
+    """Bars whose every field comes from the latest delivery that holds a usable value, on one price scale.
+
+    Deliveries without a finite close above 0 count for nothing; a session that
+    has no other is left out.  Open, high and low must be finite and above 0,
+    volume finite and not negative; where no delivery has such a value the field
+    is NULL.  Fields of one bar may come from different loads, so each is
+    rescaled by the actions that its own load lacks.  High and low delivered the
+    wrong way round are exchanged.  ``close_replaced`` tells that the current
+    close was unusable and an earlier one stands in for it.
+
+    All fields are picked by one aggregate, combined before the shuffle.
+    """
+    usable = lambda c: F.col(c).isNotNull() & ~F.isnan(c) & (F.col(c) < float("inf")) & (F.col(c) > 0)
+    valid = {c: usable(c) for c in PRICES} | {"volume": usable("volume") | (F.col("volume") == 0)}
+    order = ("loaded_at", "load_id", "close", nan_to_null("volume").alias("ranked_volume"))
+    picks = [F.max(F.when(usable("close") & known, F.struct(*order, F.col(c).alias("value"), "load_end"))).alias(c) for c, known in valid.items()]
+    current = F.max(F.when(has_close(), F.struct("loaded_at", "load_id", "close"))).alias("current")
+    kept = with_load_end(raw, runs).groupBy(*KEY).agg(*picks, current).where("close IS NOT NULL").join(actions_by_ticker(actions), "ticker", "left")
+    scaled = {c: F.col(f"{c}.value") * _missing_factors(F.col(f"{c}.load_end"), as_of)[0] for c in PRICES}
+    volume = _split_volume(whole_number("volume.value"), _missing_factors(F.col("volume.load_end"), as_of)[1])
+    bars = kept.select(*KEY, *[x.alias(c) for c, x in scaled.items()], volume.alias("volume"), (F.col("current.close") != F.col("close.value")).alias("close_replaced"))
+    swapped = F.col("high") < F.col("low")
+    high, low = (F.when(swapped, F.col(b)).otherwise(F.col(a)).alias(a) for a, b in (("high", "low"), ("low", "high")))
+    return bars.select("date", "ticker", "open", high, low, "close", "volume", "close_replaced")
 
 
 def revision_causes(raw: DataFrame, runs: DataFrame, actions: DataFrame) -> DataFrame:
