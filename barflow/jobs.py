@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from barflow import config
 from barflow.functions import labels
 from barflow.functions.numeric import round_half_even
-from barflow.operators import adjustments, cleaning, correlation, history, indicators, metrics, portfolio, reports, series, signals, watchlists
+from barflow.operators import adjustments, alerts, cleaning, correlation, history, indicators, metrics, portfolio, reports, series, signals, watchlists
 from barflow.plans import commentary, dated, tables, watchlist_tables
 from barflow.sources import tables as src
 from barflow.sources import vendor
@@ -715,6 +715,29 @@ def daily_refresh(
     return refresh.refresh(spark, raw, root, _params(as_of, benchmark, risk_free, universe))
 
 
+def incremental_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    since: _dt.datetime = _dt.datetime(2025, 12, 1, tzinfo=_dt.timezone.utc),
+    as_of: _dt.date = config.DEFAULT_AS_OF,
+    benchmark: str = config.DEFAULT_BENCHMARK,
+    risk_free: float = config.DEFAULT_RISK_FREE,
+    universe: Sequence[str] | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """Publish the seven tables as known at ``since``, bring them up to date, and report whose closes that changed.
+
+    With a ``root`` that is up to date already, only loads that arrived since are taken in.
+    """
+    from barflow.plans import incremental
+
+    raw = src.read_bar_loads(spark, data_dir)
+    root = root or f"{_work_root(spark, 'incremental', raw)}/{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+    params = _params(as_of, benchmark, risk_free, universe)
+    incremental.refresh(spark, raw, root, params, until=since)
+    return incremental.changed_tickers(incremental.refresh(spark, raw, root, params))
+
+
 def watchlist_refresh(
     spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF, root: str | None = None
 ) -> DataFrame:
@@ -747,6 +770,14 @@ def summary_backfill(
     return dated.read_dates(spark, root, "summaries", rows.schema, dates)
 
 
+def signal_alerts(spark: SparkSession, data_dir: str, benchmark: str = config.DEFAULT_BENCHMARK, root: str | None = None) -> DataFrame:
+    """Every change of a stock's signals at the load that brought it, each stored once."""
+    raw = src.read_bar_loads(spark, data_dir)
+    root = f"{root or _work_root(spark, 'alerts', raw)}/{_params(config.DEFAULT_AS_OF, benchmark, 0.0, None).tag()}"
+    found = alerts.signal_alerts(raw, benchmark).withColumn(dated.DATE, F.to_date("loaded_at"))
+    return dated.store_new(found, root, "signal_alerts", ["loaded_at", "load_id", "ticker"]).drop(dated.DATE)
+
+
 def market_commentary_offline(
     spark: SparkSession, data_dir: str, as_of: _dt.date = config.DEFAULT_AS_OF, root: str | None = None
 ) -> DataFrame:

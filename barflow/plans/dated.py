@@ -35,3 +35,19 @@ def replace_dates(rows: DataFrame, root: str, name: str, dates: Iterable[_dt.dat
 def read_dates(spark: SparkSession, root: str, name: str, schema, dates: Iterable[_dt.date] | None = None) -> DataFrame:
     """The stored rows of ``dates``, or of every date."""
     return buckets.read_current(spark, root, name, schema, parts=None if dates is None else [_part(date) for date in dates])
+
+
+def store_new(rows: DataFrame, root: str, name: str, key: list[str]) -> DataFrame:
+    """Store the ``rows`` whose key is not in table ``name`` yet, and return the whole table.
+
+    Stored rows stay as they are, so running a job again stores nothing twice.
+    """
+    spark = rows.sparkSession
+    before = read_dates(spark, root, name, rows.schema)
+    new = rows.join(before, key, "left_anti").persist()
+    try:
+        dates = [r[DATE] for r in new.select(DATE).distinct().collect()]
+        replace_dates(new.unionByName(before.where(F.col(DATE).isin(dates))) if dates else new, root, name, dates)
+    finally:
+        new.unpersist()
+    return read_dates(spark, root, name, rows.schema)
