@@ -176,7 +176,7 @@ def _scored(part: pa.Table, chances: pa.Table) -> pa.Table:
 def _chance(tree: DataFrame) -> Column:
     """log10 chance of a gram's byte, from the chances of its bits in its subtree and the contexts above."""
     upper = (tree.where("node is not null").groupBy("gram")
-             .agg(*[F.sum(f"node.{name}").alias(name) for name in ("zeros", "ones", "evidence")]).toPandas().sort_values("gram"))
+             .agg(*[F.sum(f"node.{name}").alias(name) for name in ("zeros", "ones", "evidence")]).toArrow().sort_by("gram"))
     node, *counts = (upper[name].to_numpy() for name in ("gram", "zeros", "ones", "evidence"))
     mixed, open_, last = weigh(node, *counts, TOP, 0)[1]
     shared = SparkContext.getOrCreate().broadcast((node, mixed, open_, np.where(np.isnan(last), 0.5, last)))

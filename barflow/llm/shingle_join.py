@@ -118,10 +118,10 @@ def common_shingles(docs: DataFrame, sets: Sets, most: int = COMMON_SHINGLES) ->
     step = F.least(F.floor(4 * F.log2("times")), F.lit(255)).alias("step")
     steps = sorted(counts.groupBy(step).count().collect(), reverse=True)
     kept = int(np.searchsorted(np.cumsum([r["count"] for r in steps]), most, "right"))
-    found = counts.select("shingle", step).where(F.col("step") >= (steps[kept - 1]["step"] if kept else 256)).toPandas()
-    values = found["shingle"].to_numpy(np.int64).view(np.uint64)
+    found = counts.select("shingle", step).where(F.col("step") >= (steps[kept - 1]["step"] if kept else 256)).toArrow()
+    values = found["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(values)
-    return values[order], found["step"].to_numpy(np.uint8)[order]
+    return values[order], found["step"].to_numpy().astype(np.uint8)[order]
 
 
 def described(text: str, sets: Sets, percent: int, common: tuple[np.ndarray, np.ndarray]) -> Column:

@@ -56,9 +56,9 @@ def sieve(rows: DataFrame, name: str, bits: int = 26) -> Callable[[Column], Colu
         at = np.flatnonzero(words)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(words[at])], ["at", "bits"])
 
-    found = rows.select(name).mapInArrow(collect, "at bigint, bits bigint").groupBy("at").agg(F.bit_or("bits").alias("bits")).toPandas()
+    found = rows.select(name).mapInArrow(collect, "at bigint, bits bigint").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
     words = np.zeros(1 << bits - 6, np.int64)
-    words[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    words[found["at"].to_numpy()] = found["bits"].to_numpy()
     shared = SparkContext.getOrCreate().broadcast(words)
 
     @F.arrow_udf("boolean")

@@ -60,8 +60,8 @@ def unigram_scores(docs: DataFrame, training: DataFrame, key: str = "doc_id", te
     steps = sorted(counts.groupBy(F.floor(16 * F.log2("count")).alias("size")).count().collect(), reverse=True)
     kept = int(np.searchsorted(np.cumsum([r["count"] for r in steps]), common, "right"))
     least = steps[kept - 1]["size"] if kept else 1 << 20
-    frequent = counts.where(F.floor(16 * F.log2("count")) >= least).toPandas().sort_values("word")
-    shared = SparkContext.getOrCreate().broadcast((frequent["word"].to_numpy(np.int64), frequent["count"].to_numpy(np.int64)))
+    frequent = counts.where(F.floor(16 * F.log2("count")) >= least).toArrow().sort_by("word")
+    shared = SparkContext.getOrCreate().broadcast((frequent["word"].to_numpy(), frequent["count"].to_numpy()))
 
     @F.arrow_udf(f"struct<tokens:bigint,known:bigint,logs:double,rare:{_WORD}>")
     def look_up(column: pa.Array) -> pa.Array:
