@@ -1,9 +1,9 @@
 """Groups of documents whose word shingles overlap: an exact Jaccard join by T-occurrence search.
 
-Order all shingles of the corpus in one way, rare ones first.  Two sets with
-similarity of at least p then have a shingle in common among the first few of
-each, as they differ in few.  Spark brings the sets that share such a shingle
-together, and a DivideSkip search over inverted lists finds the links among
+Deal the shingles of each set into cells, more of them than similar sets have
+differences.  Two sets with similarity of at least p then have a whole cell in
+common, and one of the first few if all cells of the corpus are ordered in one
+way.  Spark brings the sets that share such a cell together, and a DivideSkip search over inverted lists finds the links among
 them: short lists are merged, and only documents that occur in them often
 enough are looked up in the long ones.
 """
@@ -34,26 +34,56 @@ def set_names(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return texts.mix(sums[offsets[1:]] - sums[offsets[:-1]] + np.diff(offsets).astype(np.uint64)).view(np.int64)
 
 
-def first_shingles(values: np.ndarray, offsets: np.ndarray, percent: int, common: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The first shingles of each set in the order of the corpus, and the offsets of the sets.
+def first_cells(values: np.ndarray, offsets: np.ndarray, percent: int, common: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the first cells of each set in the order of the corpus, and the offsets of the sets.
 
-    Two sets with ``100 * shared >= percent * union`` have one of them in
-    common: before the first shingle that both have, a set of n can only have
-    those that the other lacks, and these are no more than n less ``percent``
-    of n.  Any order will do.  This one goes by how common a shingle is, then
-    by its hash, so that passages which many documents quote come last.
+    Sets of like size deal their shingles into equally many hashed cells; a
+    cell's key stands for all that it holds.  Two sets with
+    ``100 * shared >= percent * union`` differ in no more shingles than
+    ``100 - percent`` hundredths of the union, and each of these changes one
+    cell.  So they have one of their first cells in common if each gives one
+    more than that.  Any order will do.  This one takes cells with many rare
+    shingles first, so that hardly any others agree, and passages which many
+    documents quote come last.
     """
     known, rank = common
     size = np.diff(offsets)
-    row = np.repeat(np.arange(len(size)), size)
-    own = np.zeros(len(values), np.int64)
+    weight = np.ones(len(values), np.int64)
     if len(known):
         at = np.minimum(np.searchsorted(known, values), len(known) - 1)
-        own = np.where(known[at] == values, rank[at], 0).astype(np.int64)
-    order = np.argsort(row * 256 + own, kind="stable")
-    first = np.where(size > 0, size + (-percent * size) // 100 + 1, 0)
-    keep = np.arange(len(values)) - offsets[row] < first[row]
-    return values[order[keep]], np.concatenate([[0], np.cumsum(first)])
+        weight += int(rank.max()) - np.where(known[at] == values, rank[at], 0)
+    content = texts.mix(values ^ np.uint64(0x9FB21C651E98DF25))
+    place = (texts.mix(values ^ np.uint64(0x2545F4914F6CDD1D)) >> np.uint64(32)).astype(np.int64)
+    level = np.floor(np.log2(np.maximum(size, 1))).astype(np.int64)
+    keys, rows = [], []
+    # Two sets meet at the level of the smaller one, so sets also give cells at lower levels that a partner may have.
+    for down in range(1 + int(np.ceil(np.log2(100 / percent)))):
+        at = level - down
+        there = (size > 0) & (at >= 0) & (percent * size <= 100 * ((2 << np.maximum(at, 0)) - 1))
+        if not there.any():
+            continue
+        own, at = np.flatnonzero(there), at[there]
+        most = ((2 << at) - 1) * (100 - percent) // percent
+        cells = most + 1 + most // 4
+        first = np.minimum(size[own] * (100 - percent) // percent, most) + 1
+        base = np.cumsum(cells) - cells
+        member = np.repeat(there, size)
+        row = np.repeat(np.arange(len(own)), size[own])
+        cell = base[row] + (place[member] * cells[row] >> 32)
+        total = lambda x: np.bincount(cell, x, int(cells.sum())).astype(np.uint64)
+        row = np.repeat(np.arange(len(own)), cells)
+        name = (np.arange(len(row)) - base[row] << 6 | at[row]).astype(np.uint64)
+        held = total(content[member] >> np.uint64(32)) << np.uint64(32) ^ total(content[member] & np.uint64(0xFFFFFFFF))
+        key = texts.mix(held + texts.mix(name + np.uint64(1)))
+        light = np.uint64(0xFFFF) - np.minimum(total(weight[member]), np.uint64(0xFFFF))
+        order = np.lexsort((light << np.uint64(48) | key >> np.uint64(16), row))
+        order = order[np.arange(len(row)) - base[row] < first[row]]
+        keys.append(key[order])
+        rows.append(own[row[order]])
+    if not keys:
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    key, row = np.concatenate(keys), np.concatenate(rows)
+    return key[np.argsort(row, kind="stable")], np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(size)))])
 
 
 def profiles(values: np.ndarray, offsets: np.ndarray) -> list[bytes]:
@@ -127,7 +157,7 @@ def common_shingles(docs: DataFrame, sets: Sets, most: int = COMMON_SHINGLES) ->
 def described(text: str, sets: Sets, percent: int, common: tuple[np.ndarray, np.ndarray]) -> Column:
     """Struct (shingles, set_id, firsts, profile) of a text; equal sets have equal ids.
 
-    Within a batch only the first of several equal sets carries its first shingles and its profile.
+    Within a batch only the first of several equal sets carries its first cells and its profile.
     """
     shared = SparkContext.getOrCreate().broadcast(common)
 
@@ -137,7 +167,7 @@ def described(text: str, sets: Sets, percent: int, common: tuple[np.ndarray, np.
         for start, stop in texts.slices(column):
             values, offsets = sets(*texts.utf8(column[start:stop]))
             name = set_names(values, offsets)
-            keys, cuts = first_shingles(values, offsets, percent, shared.value)
+            keys, cuts = first_cells(values, offsets, percent, shared.value)
             new = np.array([not (x in seen or seen.add(x)) for x in name.tolist()], bool)
             lists.append(keys[np.repeat(new, np.diff(cuts))])
             counts.append(np.where(new, np.diff(cuts), 0))
@@ -217,7 +247,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     rows = texts.restartable(docs.select("key", F.xxhash64("text").alias("text_hash"), described("text", of_text, percent, common).alias("d")).select("key", "text_hash", "d.*"))
     sets = rows.where("shingles > 0").groupBy("set_id").agg(F.min(F.struct("key", "text_hash")).alias("of"), F.first("shingles").alias("shingles"),
                                                             F.first("profile", ignorenulls=True).alias("profile"))
-    # The sets that share a first shingle gather around the smallest of them.  Most first shingles have one set only.
+    # The sets that share a first cell gather around the smallest of them.  Most first cells have one set only.
     firsts = rows.select("set_id", F.explode("firsts").alias("first"))
     leads = texts.restartable(firsts.groupBy("first").agg(F.min("set_id").alias("lead"), F.max("set_id").alias("last")).where("lead < last").select("first", "lead"))
     gathered = texts.restartable(firsts.where(texts.sieve(leads, "first")("first")).join(leads, "first").select("lead", "set_id").distinct())

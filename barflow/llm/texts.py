@@ -160,8 +160,9 @@ def shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarr
         total[there] = mix(total[there] * np.uint64(3) + word[there + k])
     keep = np.arange(len(word)) + take[row] <= last
     total, row = total[keep], row[keep]
-    order = np.lexsort((total, row))
-    total, row = total[order], row[order]
+    ends = np.cumsum(np.bincount(row, minlength=rows)).tolist()
+    for start, end in zip([0, *ends], ends):
+        total[start:end].sort()
     if len(total):
         new = np.ones(len(total), bool)
         new[1:] = (total[1:] != total[:-1]) | (row[1:] != row[:-1])

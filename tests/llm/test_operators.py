@@ -322,6 +322,28 @@ def test_licences_of_full_texts_and_of_notices_within_paragraphs(spark):
     assert [found[path] for path in ("MIT/x.py", "p/a", "p/b", "p/c", "p/d")] == ["MIT", "MIT", "LGPL-3.0", "MIT", None]
 
 
+def test_similar_sets_share_a_first_cell_and_others_with_common_shingles_do_not():
+    chance = np.random.default_rng(3)
+    none = np.zeros(0, np.uint64), np.zeros(0, np.uint8)
+    for percent in (40, 80, 90, 100):
+        for size in (1, 2, 9, 10, 31, 64, 130, 1000):
+            base = np.unique(chance.integers(0, 2**63, size).astype(np.uint64))
+            sets = [base]
+            for lost, added in [(0, 0), (0, 1), (1, 0), (1, 1), (size // 10, 0), (0, size // 9), (size // 20, size // 20), (size // 5, 0), (0, size // 4), (size // 2, 0), (0, size)]:
+                sets.append(np.unique(np.append(chance.permutation(base)[lost:], chance.integers(0, 2**63, added).astype(np.uint64))))
+            keys, cuts = shingle_join.first_cells(np.concatenate(sets), np.cumsum([0, *map(len, sets)]), percent, none)
+            first = [set(keys[a:b].tolist()) for a, b in zip(cuts, cuts[1:])]
+            for i, x in enumerate(sets):
+                for j, y in enumerate(sets):
+                    if len(x) and 100 * len(np.intersect1d(x, y)) >= percent * len(np.union1d(x, y)):
+                        assert first[i] & first[j], (percent, size, i, j)
+    # Half of all shingles are shared, yet nobody meets.
+    shared = chance.integers(0, 2**63, 150).astype(np.uint64)
+    sets = [np.unique(np.append(shared, chance.integers(0, 2**63, 150).astype(np.uint64))) for _ in range(20)]
+    keys, _ = shingle_join.first_cells(np.concatenate(sets), np.cumsum([0, *map(len, sets)]), 90, (np.sort(shared), np.full(150, 20, np.uint8)))
+    assert len(np.unique(keys)) > 0.99 * len(keys)
+
+
 def test_profiles_leave_out_no_similar_set():
     chance = np.random.default_rng(0)
     for size in (1, 3, 40, 130, 900, 5000):
