@@ -61,6 +61,12 @@ def test_rejected_rows_account_for_every_raw_row(raw):
     assert all(r.close is None for r in rejected if r.reason == "missing_close")
 
 
+def test_rejected_rows_are_shuffled_once(raw):
+    plan = cleaning.rejected_bar_rows(raw)._jdf.queryExecution().sparkPlan().toString()
+    executed = cleaning.rejected_bar_rows(raw)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and executed.count("Exchange hashpartitioning") == 1
+
+
 def test_duplicate_keys_inside_loads(raw):
     got = {(r.load_id, r.ticker, str(r.date)): (r.copies, r.identical) for r in cleaning.load_duplicate_keys(raw).collect()}
     assert got == {(1, "A", str(D1)): (2, True), (2, "A", str(D2)): (2, False)}
