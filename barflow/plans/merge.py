@@ -43,8 +43,12 @@ def stored_form(rows: DataFrame) -> DataFrame:
 
 
 def merge_rows(stored: DataFrame | None, loads: DataFrame) -> DataFrame:
-    """The stored rows after upserting ``loads`` (raw bar rows) into them."""
-    incoming = stored_form(current_rows(loads))
+    """The stored rows after upserting ``loads`` (raw bar rows) into them.
+
+    Loads are dealt by key before they are sorted for the pick, so that a task
+    sorts its share of the keys and not all rows of a large input file.
+    """
+    incoming = stored_form(current_rows(loads.repartition(*KEY)))
     if stored is None:
         return incoming
     return stored.select(*KEY, "pick").unionByName(incoming).groupBy(*KEY).agg(F.max("pick").alias("pick"))

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from barflow.operators import cleaning
+from barflow.plans import merge
 from barflow.sources.tables import BAR_LOADS_SCHEMA
 
 NAN = float("nan")
@@ -67,6 +68,11 @@ def test_rejected_rows_are_shuffled_once(raw):
     assert "Join" not in plan and executed.count("Exchange hashpartitioning") == 1
 
 
+def test_merged_loads_are_dealt_by_key_before_they_are_sorted(raw):
+    plan = merge.merge_rows(None, raw)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.rindex("Aggregate") < plan.index("Exchange hashpartitioning")
+
+
 def test_duplicate_keys_inside_loads(raw):
     got = {(r.load_id, r.ticker, str(r.date)): (r.copies, r.identical) for r in cleaning.load_duplicate_keys(raw).collect()}
     assert got == {(1, "A", str(D1)): (2, True), (2, "A", str(D2)): (2, False)}
