@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 
 from barflow.functions import labels
 from barflow.functions.numeric import round_half_even
-from barflow.operators import correlation, metrics, series, watchlists
+from barflow.operators import correlation, metrics, watchlists
 from barflow.plans import publish, tables
 from barflow.plans.refresh import PARALLEL_WRITES, TABLE_NAMES
 
 
-def summary(prices: DataFrame, lists: DataFrame, list_members: DataFrame) -> DataFrame:
-    """The scorecard of each watchlist's stocks, in display order, at the watchlist's own rate."""
-    figures = tables.summary_inputs(prices, benchmark="").groupBy("ticker").agg(
+def summary(bars: DataFrame, lists: DataFrame, list_members: DataFrame) -> DataFrame:
+    """The scorecard of each watchlist's stocks, in display order, at the watchlist's own rate.
+
+    ``bars`` holds all tickers, as :func:`tables.summary_inputs` or :func:`tables.enriched_stocks` gives them.
+    """
+    figures = bars.groupBy("ticker").agg(
         metrics.last_bar(["close", "_close_year_ago", "rsi_14", "macd", "macd_signal", "ma_50"]).alias("last"),
         metrics.annualised_volatility_pct().alias("annualised_volatility_pct"),
         metrics.annualised_return_pct().alias("annualised_return_pct"),
@@ -46,13 +49,12 @@ def summary(prices: DataFrame, lists: DataFrame, list_members: DataFrame) -> Dat
 def correlations(prices: DataFrame, list_members: DataFrame) -> DataFrame:
     """Return correlations among each watchlist's stocks, listwise per watchlist."""
     targets = watchlists.members(list_members).select("watchlist_id", "ticker")
-    bars = watchlists.fan_out_join(targets, prices.select("ticker", "date", "close"))
-    return correlation.return_correlation(bars, None, "forward", group=["watchlist_id"])
+    copies = watchlists.fan_out_join(targets, correlation.close_series(prices))
+    return correlation.series_correlation(copies, "forward", group=["watchlist_id"])
 
 
-def returns(prices: DataFrame, lists: DataFrame, list_members: DataFrame) -> DataFrame:
+def returns(stocks: DataFrame, lists: DataFrame, list_members: DataFrame) -> DataFrame:
     """Daily and cumulative returns of each watchlist's stocks, next to its benchmark's; made once per stock and benchmark."""
-    stocks = series.with_cumulative_return(series.with_daily_return(prices.select("ticker", "date", "close")))
     members = watchlists.members(list_members).join(lists.select("watchlist_id", "benchmark"), "watchlist_id").where("ticker <> benchmark")
     bench = stocks.join(lists.select(F.col("benchmark").alias("ticker")).distinct(), "ticker", "left_semi").select(
         F.col("ticker").alias("benchmark"), "date", F.col("daily_return").alias("benchmark_return"))
@@ -72,7 +74,7 @@ def refresh(prices: DataFrame, lists: DataFrame, list_members: DataFrame, root:
     spark = prices.sparkSession
     path, _ = publish.write_attempt(prices, root, "shared_prices", version)
     prices = spark.read.schema(prices.schema).parquet(path)
-    path, _ = publish.write_attempt(tables.enriched_stocks(prices, benchmark=""), root, "enriched_bars", version)
+    path, _ = publish.write_attempt(tables.enriched_stocks(prices.select("ticker", "date", "close"), benchmark=""), root, "enriched_bars", version)
     enriched = spark.read.parquet(path)
     stocks = watchlists.members(list_members).join(lists.select("watchlist_id", "benchmark"), "watchlist_id").where("ticker <> benchmark")
 
@@ -81,10 +83,10 @@ def refresh(prices: DataFrame, lists: DataFrame, list_members: DataFrame, root:
 
     builders = {
         "prices": lambda: watchlists.fan_out_join(watchlists.watchlist_tickers(lists, list_members), prices).select("watchlist_id", *tables.BAR_COLUMNS, "is_benchmark"),
-        "returns": lambda: returns(prices, lists, list_members),
+        "returns": lambda: returns(enriched.select("ticker", "date", "daily_return", "cumulative_return"), lists, list_members),
         "technicals": lambda: per_stock(enriched, tables.TECHNICALS_COLUMNS),
         "risk": lambda: per_stock(enriched, tables.RISK_COLUMNS),
-        "summary": lambda: summary(prices, lists, list_members),
+        "summary": lambda: summary(enriched, lists, list_members),
         "correlation": lambda: correlations(prices, list_members),
         "anomalies": lambda: per_stock(metrics.anomalies(enriched.select("ticker", "date", "close", "daily_return")), tables.ANOMALY_COLUMNS),
     }
