@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from bisect import bisect_right
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,6 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from barflow.llm import texts, word_ids
 from barflow.llm.texts import restartable
 
-_workers: dict = {}
-
 # Kinds of neighbouring bytes between which the tokenizer always cuts.  It takes digits one by one and keeps
 # letters and signs apart, but an apostrophe may belong to the letters after it.
 _CUTS = np.zeros((7, 7), bool)
@@ -52,14 +51,22 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return lowered, starts, ends, np.searchsorted(offsets, starts, "right") - 1
 
 
-def _token_bytes(tokenizer: str, column: pa.Array, end_id: int):
-    """Little-endian 32-bit ids of each text, then ``end_id``."""
-    words = _workers.get(tokenizer)
-    if words is None:
+class Tokenizer:
+    """A tokenizer to broadcast.  A worker builds it at its first text and frees it, and all remembered words, with the broadcast."""
+
+    def __init__(self, definition: str):
+        self.definition = definition
+
+    @cached_property
+    def words(self) -> word_ids.WordIds:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        import tokenizers
 
-        words = _workers[tokenizer] = word_ids.WordIds(word_ids.encoder(Tokenizer.from_str(tokenizer)))
+        return word_ids.WordIds(word_ids.encoder(tokenizers.Tokenizer.from_str(self.definition)))
+
+
+def _token_bytes(words: word_ids.WordIds, column: pa.Array, end_id: int):
+    """Little-endian 32-bit ids of each text, then ``end_id``."""
     for start, stop in texts.slices(column):
         data, starts, ends, row = _words(*texts.utf8(column[start:stop]))
         ids, size = words.of(data, starts, ends)
@@ -74,12 +81,12 @@ def _token_bytes(tokenizer: str, column: pa.Array, end_id: int):
 
 def pieces(tokenizer: str, text: str | Column, window: int, end_id: int) -> Column:
     """Array column of a document's pieces: (start, length, ids_crc32, doc_tokens); a null text is only its end."""
-    shared = _context().broadcast(tokenizer)
+    shared = _context().broadcast(Tokenizer(tokenizer))
 
     @F.arrow_udf("array<struct<start:bigint,length:bigint,ids_crc32:bigint,doc_tokens:bigint>>")
     def cut(column: pa.Array) -> pa.Array:
         offsets, rows = [0], []
-        for ids in _token_bytes(shared.value, column, end_id):
+        for ids in _token_bytes(shared.value.words, column, end_id):
             total = len(ids) // 4
             for start in range(0, total, window):
                 part = ids[4 * start : 4 * (start + window)]

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from barflow.session import ensure_checkpoint_dir
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 # Bytes that end a word: space and the controls from tab to carriage return.
 SPACES = np.zeros(256, bool)

@@ -161,6 +161,19 @@ def test_packed_pieces_cover_every_document(docs, nothing):
     assert packing.packed(nothing, path).isEmpty()
 
 
+def test_workers_free_the_tokenizer_once_no_task_uses_it(spark):
+    docs = spark.createDataFrame([(k, f"text {k}") for k in range(64)], "doc_id bigint, text string").repartition(16)
+    assert packing.packed(docs, f"{TOKENIZERS}/word_bpe_49k.json").count() == 64
+
+    def held(batches):
+        import gc
+
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"held": [sum(type(x) is packing.Tokenizer for x in gc.get_objects())]})
+
+    assert {r.held for r in docs.mapInArrow(held, "held bigint").collect()} == {0}
+
+
 def _plain_tree_score(training, text, depth):
     """A text's log10 probability by a tree that is walked recursively, bit by bit."""
     def steps(raw):
